@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Special texts that name non-finite values.
-NAN_TEXTS = ("NaN", "+NaN", "-NaN")
-POS_INF_TEXTS = ("Infinity", "+Infinity")
+NAN_TEXTS = ("NaN",)
+POS_INF_TEXTS = ("Infinity",)
 NEG_INF_TEXTS = ("-Infinity",)
 
 
