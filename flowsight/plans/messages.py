@@ -165,27 +165,27 @@ FROM flow_records WHERE ts IS NOT NULL
 
 # --- DuckDB statements of the message jobs -------------------------------------
 
-def _duck_path(name: str) -> str:
+def duck_path(name: str) -> str:
     return "'$.\"" + name + "\"'"
 
 
-def _duck_kind(name: str) -> str:
-    t = f"json_type(jv, {_duck_path(name)})"
+def duck_kind(name: str) -> str:
+    t = f"json_type(jv, {duck_path(name)})"
     return (f"(CASE WHEN NOT is_obj THEN NULL WHEN {t} IS NULL THEN 'absent' WHEN {t} = 'NULL' THEN 'null' "
             f"WHEN {t} IN ('BIGINT', 'UBIGINT') THEN 'integer' WHEN {t} IN ('DOUBLE', 'HUGEINT') THEN 'number' "
             f"WHEN {t} = 'VARCHAR' THEN 'string' ELSE lower({t}) END)")
 
 
-def _duck_string(name: str) -> str:
-    return f"(CASE WHEN {_duck_kind(name)} = 'string' THEN json_extract_string(jv, {_duck_path(name)}) END)"
+def duck_string(name: str) -> str:
+    return f"(CASE WHEN {duck_kind(name)} = 'string' THEN json_extract_string(jv, {duck_path(name)}) END)"
 
 
-def _duck_number(name: str) -> str:
-    return (f"(CASE WHEN {_duck_kind(name)} IN ('integer', 'number') "
-            f"THEN CAST(json_extract(jv, {_duck_path(name)}) AS DOUBLE) END)")
+def duck_number(name: str) -> str:
+    return (f"(CASE WHEN {duck_kind(name)} IN ('integer', 'number') "
+            f"THEN CAST(json_extract(jv, {duck_path(name)}) AS DOUBLE) END)")
 
 
-_DUCK_CLASSIFIED = f"""
+DUCK_CLASSIFIED = f"""
 WITH valid AS (
   SELECT "partition", "offset", arrival_ts, value,
          CASE WHEN coalesce(json_valid(value), false) THEN value ELSE '{{}}' END AS jv,
@@ -193,43 +193,43 @@ WITH valid AS (
   FROM flow_messages),
 parsed AS (SELECT *, is_valid AND json_type(jv) = 'OBJECT' AS is_obj FROM valid),
 classified AS (
-  SELECT *, coalesce(is_obj AND {_duck_kind('Src IP')} = 'string' AND {_duck_kind('Timestamp')} = 'integer', false) AS good
+  SELECT *, coalesce(is_obj AND {duck_kind('Src IP')} = 'string' AND {duck_kind('Timestamp')} = 'integer', false) AS good
   FROM parsed)
 """
 
-DECODE_FLOW_MESSAGES_SQL = _DUCK_CLASSIFIED + f"""
-SELECT "partition", "offset", arrival_ts, {_duck_string('Src IP')} AS src_ip, {_duck_string('Dst IP')} AS dst_ip,
+DECODE_FLOW_MESSAGES_SQL = DUCK_CLASSIFIED + f"""
+SELECT "partition", "offset", arrival_ts, {duck_string('Src IP')} AS src_ip, {duck_string('Dst IP')} AS dst_ip,
        to_timestamp(CAST(json_extract(jv, '$."Timestamp"') AS BIGINT)) AS ts,
-       {_duck_number(RAW_MEASURE)} AS total_fwd_packet, {_duck_number('Flow Bytes/s')} AS flow_bytes_s,
-       {_duck_string('Label1')} AS label1, {_duck_string('Label2')} AS label2
+       {duck_number(RAW_MEASURE)} AS total_fwd_packet, {duck_number('Flow Bytes/s')} AS flow_bytes_s,
+       {duck_string('Label1')} AS label1, {duck_string('Label2')} AS label2
 FROM classified WHERE good
 """
 
-QUARANTINE_BAD_MESSAGES_SQL = _DUCK_CLASSIFIED + """
+QUARANTINE_BAD_MESSAGES_SQL = DUCK_CLASSIFIED + """
 SELECT "partition", "offset", arrival_ts, value,
        CASE WHEN NOT is_obj THEN 'not_json' ELSE 'missing_field' END AS reason
 FROM classified WHERE NOT good
 """
 
-CAST_MEASURE_SQL = _DUCK_CLASSIFIED + rf"""
+CAST_MEASURE_SQL = DUCK_CLASSIFIED + rf"""
 SELECT "partition", "offset",
-       CASE WHEN {_duck_kind(RAW_MEASURE)} IN ('integer', 'number') THEN 'number' ELSE {_duck_kind(RAW_MEASURE)} END
+       CASE WHEN {duck_kind(RAW_MEASURE)} IN ('integer', 'number') THEN 'number' ELSE {duck_kind(RAW_MEASURE)} END
          AS raw_kind,
-       CASE WHEN {_duck_kind(RAW_MEASURE)} IN ('integer', 'number') THEN {_duck_number(RAW_MEASURE)}
-            WHEN {_duck_kind(RAW_MEASURE)} = 'string'
-                 AND regexp_full_match({_duck_string(RAW_MEASURE)}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
-            THEN CAST({_duck_string(RAW_MEASURE)} AS DOUBLE) END AS measure
+       CASE WHEN {duck_kind(RAW_MEASURE)} IN ('integer', 'number') THEN {duck_number(RAW_MEASURE)}
+            WHEN {duck_kind(RAW_MEASURE)} = 'string'
+                 AND regexp_full_match({duck_string(RAW_MEASURE)}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+            THEN CAST({duck_string(RAW_MEASURE)} AS DOUBLE) END AS measure
 FROM classified WHERE good
 """
 
-DEDUP_FLOW_MESSAGES_SQL = _DUCK_CLASSIFIED + """
+DEDUP_FLOW_MESSAGES_SQL = DUCK_CLASSIFIED + """
 SELECT f."partition" AS "partition", f."offset" AS "offset", f.arrival_ts AS arrival_ts, value, copies FROM (
   SELECT value, min({'arrival_ts': arrival_ts, 'partition': "partition", 'offset': "offset"}) AS f,
          count(*) AS copies
   FROM classified WHERE good GROUP BY value)
 """
 
-LATE_MESSAGE_REPORT_SQL = _DUCK_CLASSIFIED + """
+LATE_MESSAGE_REPORT_SQL = DUCK_CLASSIFIED + """
 SELECT day, count(*) AS n, count(*) FILTER (WHERE lateness > 3600) AS n_late, max(lateness) AS max_lateness_s FROM (
   SELECT CAST(timezone('UTC', to_timestamp(CAST(json_extract(jv, '$."Timestamp"') AS BIGINT))) AS DATE) AS day,
          (epoch_us(arrival_ts) - CAST(json_extract(jv, '$."Timestamp"') AS BIGINT) * 1000000) / 1000000.0
@@ -247,10 +247,10 @@ SELECT to_timestamp(every.i * 2) AS interval_start, coalesce(counts.n, 0) AS n_m
 FROM every LEFT JOIN counts USING (i)
 """
 
-MESSAGE_FIELD_COMPLETENESS_SQL = _DUCK_CLASSIFIED + "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS field, count(*) FILTER (WHERE {_duck_kind(name)} = 'absent') AS n_missing,
-       count(*) FILTER (WHERE {_duck_kind(name)} = 'null') AS n_null,
-       count(*) FILTER (WHERE {_duck_kind(name)} NOT IN ('absent', 'null') AND NOT ({_duck_kind(name)} IN
+MESSAGE_FIELD_COMPLETENESS_SQL = DUCK_CLASSIFIED + "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS field, count(*) FILTER (WHERE {duck_kind(name)} = 'absent') AS n_missing,
+       count(*) FILTER (WHERE {duck_kind(name)} = 'null') AS n_null,
+       count(*) FILTER (WHERE {duck_kind(name)} NOT IN ('absent', 'null') AND NOT ({duck_kind(name)} IN
          {"('integer', 'number')" if EXPECTED_KINDS[name] == 'number' else "('" + EXPECTED_KINDS[name] + "')"}))
          AS n_wrong_type
 FROM classified WHERE good""" for name in EXPECTED_FIELDS)
