@@ -28,12 +28,12 @@ CSV_OPTIONS = {
 def read_capture_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan headered capture CSV files as text, with normalized column names.
 
-    Columns follow the capture field order; the header line is checked against
-    it by Spark (``enforceSchema`` off would reject files with other headers,
-    so the declared order is used positionally, as the capture defines it).
-    Empty fields become null.
+    Columns follow the capture field order, applied by position after the
+    header line.  Field text is kept exactly (spaces and case); an empty
+    field, quoted or not, becomes null.
     """
-    return spark.read.options(**CSV_OPTIONS).schema(CAPTURE_TEXT_SCHEMA).csv(path)
+    text = spark.read.options(**CSV_OPTIONS).schema(CAPTURE_TEXT_SCHEMA).csv(path)
+    return text.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in CAPTURE_TEXT_SCHEMA.fields])
 
 
 def _int_text(c: str):
@@ -68,6 +68,12 @@ def land_flow_dataset(spark: SparkSession, csv_path: str, dest: str) -> DataFram
     return spark.read.parquet(dest)
 
 
-def capture_header() -> list[str]:
-    """The raw capture names in header order."""
-    return list(RAW_CAPTURE_FIELDS)
+def write_capture_csv(flows_text: DataFrame, path: str) -> None:
+    """Write text capture rows (normalized names, capture order) as headered CSV with raw names.
+
+    Text is written exactly, spaces included; nulls become empty fields.
+    """
+    renamed = flows_text.select(*[F.col(f.name).alias(raw) for f, raw in zip(CAPTURE_TEXT_SCHEMA.fields, RAW_CAPTURE_FIELDS)])
+    (renamed.write.mode("errorifexists").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
