@@ -67,9 +67,13 @@ def is_numeric_kind(kind: Column) -> Column:
     return kind.isin(INTEGER, NUMBER)
 
 
+def _is_numeric_type(type_name: Column) -> Column:
+    return type_name.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
+
+
 def json_number(parsed: Column, name: str, dtype: str = "double") -> Column:
     """The field as a number when it is a JSON number, else null (strings never count)."""
-    return F.when(is_numeric_kind(json_kind(parsed, name)),
+    return F.when(_is_numeric_type(F.schema_of_variant(field(parsed, name))),
                   F.try_variant_get(parsed, field_path(name), dtype))
 
 

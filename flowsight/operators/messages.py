@@ -64,10 +64,21 @@ def decoded_columns() -> list[Column]:
     ]
 
 
+def evaluated_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project ``columns`` so that later filters see their values, not their formulas.
+
+    The row is emitted by a one-row generator; Spark never pushes a filter on a
+    generator's output beneath it, so each message is parsed and each field
+    read once per row however many conditions refer to the results.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def decode_flow_messages(messages: DataFrame) -> DataFrame:
     """Well-formed messages as typed rows, keyed by (partition, offset); copies kept."""
-    return (with_parsed(messages).where(is_well_formed())
-            .select("partition", "offset", "arrival_ts", *decoded_columns()))
+    cols = [F.col("partition"), F.col("offset"), F.col("arrival_ts"), is_well_formed().alias("_good"),
+            *decoded_columns()]
+    return evaluated_once(with_parsed(messages), cols).where(F.col("_good")).drop("_good")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

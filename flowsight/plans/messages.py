@@ -6,7 +6,7 @@ from it.  Per-field counts are one wide aggregate in a single pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsight.functions import json as J
@@ -77,30 +77,41 @@ def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per expected field (85 rows): well-formed messages lacking it, holding null, or of the wrong type.
 
-    Each field's state is projected to a small code (0 absent, 1 null, 2
-    expected kind, 3 other kind) in an array; the array is exploded by
-    position and the counts are aggregated per position, partially on each
-    task, so only 85 rows per task reach the shuffle.
+    Each well-formed message's fields are exploded from its VARIANT and
+    matched to the 85 expected fields (a fixed, broadcast list); the kind test
+    is one small expression per field occurrence, and counts are aggregated
+    per field, partially on each task.  Every well-formed message carries
+    'Timestamp', so its count is the number of well-formed messages, from
+    which the missing counts follow.
     """
-    msgs = M.with_parsed(read_flow_messages(spark, data_dir)).where(M.is_well_formed())
-    v = M.parsed()
-    codes = []
-    for name in EXPECTED_FIELDS:
-        kind = J.json_kind(v, name)
-        want = EXPECTED_KINDS[name]
-        ok = J.is_numeric_kind(kind) if want == "number" else (kind == F.lit(want))
-        codes.append(F.when(kind == J.ABSENT, 0).when(kind == J.NULL, 1).when(ok, 2).otherwise(3).cast("tinyint"))
-    names = F.array(*[F.lit(n) for n in EXPECTED_FIELDS])
-    per_field = (msgs.select(F.posexplode(F.array(*codes)).alias("i", "code"))
-                 .groupBy("i")
-                 .agg(F.count_if(F.col("code") == 0).alias("n_missing"),
-                      F.count_if(F.col("code") == 1).alias("n_null"),
-                      F.count_if(F.col("code") == 3).alias("n_wrong_type")))
-    every = spark.range(len(EXPECTED_FIELDS)).select(F.col("id").cast("int").alias("i"))
-    return (every.join(per_field, "i", "left")
-            .select(F.get(names, F.col("i")).alias("field"),
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("n_missing", "n_null", "n_wrong_type")]))
+    msgs = M.evaluated_once(M.with_parsed(read_flow_messages(spark, data_dir)),
+                            [M.is_well_formed().alias("good"), M.parsed().alias("v")])
+    msgs.where(F.col("good")).select("v").createOrReplaceTempView("_flowsight_good_messages")
+    occurrences = spark.sql("""
+        SELECT e.key AS field, schema_of_variant(e.value) AS t
+        FROM _flowsight_good_messages, LATERAL variant_explode(v) e""")
+    expected = spark.createDataFrame(list(EXPECTED_KINDS.items()), "field string, want string")
+    t = F.col("t")
+    kind = (F.when(t == "VOID", F.lit("null"))
+            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("number"))
+            .when(t == "STRING", F.lit("string")).otherwise(F.lit("other")))
+    want = F.col("want")
+    ok = (kind == want) | ((want == "number") & (kind == "integer"))
+    per_field = (occurrences.join(F.broadcast(expected), "field")
+                 .select("field", kind.alias("kind"), ok.alias("ok"))
+                 .groupBy("field")
+                 .agg(F.count(F.lit(1)).alias("n_present"), F.count_if(F.col("kind") == "null").alias("n_null"),
+                      F.count_if((F.col("kind") != "null") & ~F.col("ok")).alias("n_wrong_type")))
+    # Expected fields never seen get zero counts; the window spans those 85 rows only.
+    n_good = F.max(F.when(F.col("field") == "Timestamp", F.col("n_present"))).over(Window.partitionBy())
+    return (expected.select("field").join(per_field, "field", "left")
+            .select("field", F.coalesce("n_present", F.lit(0)).alias("n_present"),
+                    F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
+                    F.coalesce("n_wrong_type", F.lit(0)).cast("bigint").alias("n_wrong_type"))
+            .withColumn("n_good", F.coalesce(n_good, F.lit(0)))
+            .select("field", (F.col("n_good") - F.col("n_present")).cast("bigint").alias("n_missing"),
+                    "n_null", "n_wrong_type"))
 
 
 def dedup_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:

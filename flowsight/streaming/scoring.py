@@ -12,12 +12,11 @@ batch, and an interval with nothing scorable produces no accuracy row.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions import json as J
 from flowsight.functions.labels import tunnel_label
-from flowsight.functions.numbers import is_finite
 from flowsight.models import training as TR
 from flowsight.models.linear import DEFAULT_MODEL, LinearModel, prediction_from_probability
 from flowsight.operators import messages as M
@@ -35,11 +34,23 @@ def message_features(messages: DataFrame) -> DataFrame:
     """
     c = M.with_parsed(messages).where(M.is_object())
     v = M.parsed()
-    x = F.array(*[J.json_number(v, raw, "double") for raw in RAW_FEATURES])
-    scorable = F.forall(F.col("x"), lambda e: is_finite(e))
-    return (c.select("partition", "offset", "arrival_ts", x.alias("x"),
-                     tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label"))
-            .where(scorable))
+    row = F.struct(F.col("partition"), F.col("offset"), F.col("arrival_ts"),
+                   F.array(*[J.json_number(v, raw, "double") for raw in RAW_FEATURES]).alias("x"),
+                   tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label"))
+    return M.evaluated_once(c, [row.alias("r")]).select("r.*").where(all_finite(F.col("x"), len(RAW_FEATURES)))
+
+
+def all_finite(x: Column, size: int) -> Column:
+    """True when an array of ``size`` numbers holds no null, NaN or infinity.
+
+    Built from plain array functions (no lambda), so it stays in generated
+    code: ascending ``sort_array`` puts nulls first and NaN last (Spark orders
+    NaN above every number), so the two ends decide the whole array.
+    """
+    ordered = F.sort_array(x, asc=True)
+    first, last = F.element_at(ordered, 1), F.element_at(ordered, size)
+    inf = F.lit(float("inf"))
+    return F.coalesce((F.size(x) == size) & first.isNotNull() & (first > -inf) & (last < inf), F.lit(False))
 
 
 def score_messages(messages: DataFrame, model: LinearModel = DEFAULT_MODEL) -> DataFrame:
@@ -67,8 +78,8 @@ def message_flow_rows(messages: DataFrame) -> DataFrame:
                                F.variant_get(v, J.field_path(raw), "string")).alias(name))
         else:
             cols.append(J.json_number(v, raw, "float").alias(name))
-    return c.select("partition", "offset", "arrival_ts", *cols,
-                    tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label"))
+    return M.evaluated_once(c, [F.col("partition"), F.col("offset"), F.col("arrival_ts"), *cols,
+                                tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label")])
 
 
 def accuracy_per_interval(scored: DataFrame, seconds: int, watermark: str = "1 minute") -> DataFrame:
