@@ -32,12 +32,13 @@ def message_features(messages: DataFrame) -> DataFrame:
     Adds ``x`` (array of the 76 JSON numbers) and ``label``; keeps partition,
     offset and arrival_ts.
     """
-    c = M.with_parsed(messages).where(M.is_object())
+    c = M.with_parsed(messages)
     v = M.parsed()
-    row = F.struct(F.col("partition"), F.col("offset"), F.col("arrival_ts"),
-                   F.array(*[J.json_number(v, raw, "double") for raw in RAW_FEATURES]).alias("x"),
-                   tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label"))
-    return M.evaluated_once(c, [row.alias("r")]).select("r.*").where(all_finite(F.col("x"), len(RAW_FEATURES)))
+    cols = [F.col("partition"), F.col("offset"), F.col("arrival_ts"), M.is_object().alias("_object"),
+            F.array(*[J.json_number(v, raw, "double") for raw in RAW_FEATURES]).alias("x"),
+            tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label")]
+    return (M.evaluated_once(c, cols)
+            .where(F.col("_object") & all_finite(F.col("x"), len(RAW_FEATURES))).drop("_object"))
 
 
 def all_finite(x: Column, size: int) -> Column:
@@ -69,7 +70,7 @@ def message_flow_rows(messages: DataFrame) -> DataFrame:
     text of their JSON number, exactly the column types the model was trained
     on; the label comes from 'Label1'.
     """
-    c = M.with_parsed(messages).where(M.is_object())
+    c = M.with_parsed(messages)
     v = M.parsed()
     cols = []
     for raw, name in zip(RAW_FEATURES, FEATURES):
@@ -78,8 +79,10 @@ def message_flow_rows(messages: DataFrame) -> DataFrame:
                                F.variant_get(v, J.field_path(raw), "string")).alias(name))
         else:
             cols.append(J.json_number(v, raw, "float").alias(name))
-    return M.evaluated_once(c, [F.col("partition"), F.col("offset"), F.col("arrival_ts"), *cols,
+    rows = M.evaluated_once(c, [F.col("partition"), F.col("offset"), F.col("arrival_ts"),
+                                M.is_object().alias("_object"), *cols,
                                 tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label")])
+    return rows.where(F.col("_object")).drop("_object")
 
 
 def accuracy_per_interval(scored: DataFrame, seconds: int, watermark: str = "1 minute") -> DataFrame:
