@@ -1,22 +1,14 @@
-import datetime as _dt
-import math
 import os
 import tempfile
 import time
 
 import pytest
 
-os.environ["TZ"] = "UTC"
-time.tzset()
-
 from flowsight.session import build_session
+from helpers import data_root
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 @pytest.fixture(scope="session")
@@ -37,44 +29,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_root(), "sf0.001")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    return v
-
-
-def normalize_rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
-def duck_rows(sql: str, data_dir: str, tables=("flow_records", "flow_messages", "tracked_addresses")):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
-    return con.execute(sql).fetchall()
-
-
-def assert_same(df, sql: str, data_dir: str, rel: float = 1e-6):
-    got = normalize_rows(df.collect())
-    want = normalize_rows(duck_rows(sql, data_dir))
-    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
-    for g, w in zip(got, want):
-        assert len(g) == len(w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)

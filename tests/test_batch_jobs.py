@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_root, duck_rows
+from helpers import assert_same, data_root, duck_rows
 from flowsight.plans import messages, models, quality, traffic
 
 CASES = [

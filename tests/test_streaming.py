@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck_rows
+from helpers import assert_same, duck_rows
 from flowsight.session import new_run_path
 from flowsight.streaming import ingest, jobs, scoring
 from flowsight.streaming.sinks import ResultTable, ensure_result_tables
