@@ -27,7 +27,7 @@ from flowsight.sources.messages import read_topic_table_stream
 from flowsight.sources.tables import read_tracked_addresses, watched_addresses
 from flowsight.streaming.monitor import monitor_view, start_monitor
 from flowsight.streaming.runner import run_available
-from flowsight.streaming.sinks import ResultTable, monitor_tables
+from flowsight.streaming.sinks import HOUR, ResultTable, monitor_tables
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,9 @@ class RunSpace:
     root: str
     namespace: str
 
-    def table(self, name: str, columns, key=("interval_start",), time_key="interval_start") -> ResultTable:
-        return ResultTable(f"{self.namespace}.{name}", f"{self.root}/tables/{name}", tuple(columns), tuple(key), time_key)
+    def table(self, name: str, columns, key=("interval_start",), time_key="interval_start", **options) -> ResultTable:
+        return ResultTable(f"{self.namespace}.{name}", f"{self.root}/tables/{name}", tuple(columns), tuple(key),
+                           time_key, **options)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -217,9 +218,8 @@ class RankedWriter:
                 return
             self.counts.upsert(rows)
             touched = rows.select("window_start").distinct()
-            hours = [r[0] for r in touched.select(F.floor(F.unix_seconds("window_start") / 3600)).distinct().collect()]
-            current = (spark.table(self.counts.name).where(F.col("key_hour").isin(hours))
-                       .join(touched, "window_start", "left_semi"))
+            spans = [r[0] for r in touched.select(self.counts.span_of(F.col("window_start"))).distinct().collect()]
+            current = self.counts.read_spans(spark, spans).join(touched, "window_start", "left_semi")
             ranked = top_k_per_group(current, ["window_start"], "src_ip", self.k).withColumn(
                 "rank", F.col("rank").cast("int"))
             # Counts only grow, so a window never loses a rank it had before.
@@ -236,7 +236,7 @@ def stream_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAUL
               .select(F.col("w.start").alias("window_start"), "src_ip", "n"))
     run = new_run(spark, "stream_top_sources")
     count_table = run.table("window_senders", (("window_start", "TIMESTAMP"), ("src_ip", "STRING"), ("n", "BIGINT")),
-                            key=("window_start", "src_ip"), time_key="window_start")
+                            key=("window_start", "src_ip"), time_key="window_start", span_seconds=HOUR)
     rank_table = run.table("top_sources", (("window_start", "TIMESTAMP"), ("rank", "INT"), ("src_ip", "STRING"),
                                            ("n", "BIGINT")), key=("window_start", "rank"), time_key="window_start")
     count_table.ensure(spark)

@@ -1,7 +1,8 @@
 """Result tables keyed by interval start, written idempotently.
 
-A result table is a Parquet table in the session catalog, partitioned by the
-hour of its time key.  ``upsert`` replaces rows by key: it reads the affected
+A result table is a Parquet table in the session catalog, partitioned by a
+coarse span of its time key (a day for one-row-per-interval tables, an hour
+for the per-sender table).  ``upsert`` replaces rows by key: it reads the affected
 hour partitions, keeps the rows whose keys are not in the new batch, adds the
 new rows and overwrites just those partitions (dynamic partition overwrite).
 Writing the same batch twice, or a redelivered subset of intervals, therefore
@@ -16,7 +17,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "key_hour"
+BUCKET = "key_span"
+DAY = 86400
+HOUR = 3600
 
 
 @dataclass(frozen=True)
@@ -28,57 +31,108 @@ class ResultTable:
     columns: tuple[tuple[str, str], ...]
     key: tuple[str, ...] = ("interval_start",)
     time_key: str = "interval_start"
+    span_seconds: int = DAY
     comment: str = field(default="", compare=False)
 
     @property
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
+    @property
+    def schema_ddl(self) -> str:
+        return ", ".join(f"`{c}` {t}" for c, t in self.columns)
+
     def ensure(self, spark: SparkSession) -> None:
         """Create the namespace and the table when absent; an existing table is left intact."""
         db = self.name.split(".")[0] if "." in self.name else None
         if db:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        cols = ", ".join(f"`{c}` {t}" for c, t in self.columns)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}, {BUCKET} BIGINT) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema_ddl}, {BUCKET} BIGINT) USING parquet "
                   f"PARTITIONED BY ({BUCKET}) LOCATION '{self.location}'")
 
     def bucket(self) -> Column:
-        return F.floor(F.unix_seconds(F.col(self.time_key)) / F.lit(3600)).cast("bigint")
+        return self.span_of(F.col(self.time_key))
+
+    def span_of(self, ts: Column) -> Column:
+        """Partition value of a time key: the ordinal of its span since 1970-01-01."""
+        return F.floor(F.unix_seconds(ts) / F.lit(self.span_seconds)).cast("bigint")
+
+    def _fs(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.location)
+        return jvm, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def existing_spans(self, spark: SparkSession, spans: list[int] | None = None) -> list[int]:
+        """Spans that have a partition folder; only ``spans`` are checked when given."""
+        jvm, fs = self._fs(spark)
+        if spans is not None and len(spans) <= 8:
+            return [s for s in spans if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.location}/{BUCKET}={s}"))]
+        if spans is not None:
+            wanted = set(spans)
+            return [s for s in self.existing_spans(spark) if s in wanted]
+        root = jvm.org.apache.hadoop.fs.Path(self.location)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
+
+    def read_spans(self, spark: SparkSession, spans: list[int]) -> DataFrame:
+        """Rows of the given spans, read from their partition folders only."""
+        present = self.existing_spans(spark, sorted(set(spans)))
+        schema = f"{self.schema_ddl}, {BUCKET} BIGINT"
+        if not present:
+            return spark.createDataFrame([], schema)
+        paths = [f"{self.location}/{BUCKET}={s}" for s in present]
+        return spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace the table's rows that share a key with ``rows``, then add ``rows``."""
+        """Replace the table's rows that share a key with ``rows``, then add ``rows``.
+
+        Only the partitions ``rows`` falls into are read and rewritten, by
+        path, so the cost follows the batch, not the size of the table.
+        """
         spark = rows.sparkSession
         self.ensure(spark)
-        rows = rows.select(*self.column_names).withColumn(BUCKET, self.bucket())
-        # The hours a batch touches are few (a batch spans a bounded stretch of
-        # time), so they are read as a literal list for partition pruning.
-        hours = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not hours:
-            return
-        current = spark.table(self.name).where(F.col(BUCKET).isin(hours))
-        cond = None
-        for k in self.key:
-            c = current[k].eqNullSafe(rows[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(rows.select(*self.key), cond, "left_anti")
-        merged = kept.select(*self.column_names, BUCKET).unionByName(rows.select(*self.column_names, BUCKET))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rows = rows.select(*self.column_names).withColumn(BUCKET, self.bucket()).persist()
         try:
-            merged.repartition(BUCKET).write.insertInto(self.name, overwrite=True)
+            # The spans a batch touches are few (a batch covers a bounded stretch of
+            # time), so they are read as a literal list of partition folders.
+            spans = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            if not spans:
+                return
+            current = self.read_spans(spark, spans)
+            cond = None
+            for k in self.key:
+                c = current[k].eqNullSafe(rows[k])
+                cond = c if cond is None else cond & c
+            kept = current.join(rows.select(*self.key), cond, "left_anti")
+            merged = kept.select(*self.column_names, BUCKET).unionByName(rows.select(*self.column_names, BUCKET))
+            (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self.location))
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            rows.unpersist()
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def sync_catalog(self, spark: SparkSession) -> None:
+        """Register partition folders written by path with the catalog table."""
         self.ensure(spark)
+        spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         spark.sql(f"REFRESH TABLE {self.name}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table through the catalog, with every written partition registered."""
+        self.sync_catalog(spark)
         return spark.table(self.name).select(*self.column_names)
 
     def max_key_seconds(self, spark: SparkSession) -> int | None:
-        """Largest time key written so far, in epoch seconds, or None."""
-        self.ensure(spark)
-        return spark.table(self.name).agg(F.max(F.unix_seconds(F.col(self.time_key)))).first()[0]
+        """Largest time key written so far, in epoch seconds, or None (reads the newest partition only)."""
+        spans = self.existing_spans(spark)
+        if not spans:
+            return None
+        return self.read_spans(spark, [spans[-1]]).agg(F.max(F.unix_seconds(F.col(self.time_key)))).first()[0]
 
 
 # --- the monitor's result tables ------------------------------------------------
@@ -111,7 +165,7 @@ def monitor_tables(namespace: str, root: str) -> MonitorTables:
         ip_tracker=ResultTable(f"{namespace}.ip_tracker", f"{root}/ip_tracker", IP_TRACKER_COLUMNS),
         popularity=ResultTable(f"{namespace}.popularity", f"{root}/popularity", POPULARITY_COLUMNS),
         senders=ResultTable(f"{namespace}.interval_senders", f"{root}/interval_senders", SENDER_COLUMNS,
-                            key=("interval_start", "src_ip")),
+                            key=("interval_start", "src_ip"), span_seconds=HOUR),
     )
 
 
