@@ -33,10 +33,13 @@ def auc_hard_expr() -> Column:
                   (F.col("tp") / F.col("n_pos") + F.col("tn") / F.col("n_neg")) / 2)
 
 
-def score_auc(scored: DataFrame, score: str, label: str = "label") -> float | None:
+def score_auc(scored: DataFrame, score: str, label: str = "label", n_pos: int | None = None,
+              n_neg: int | None = None) -> float | None:
     """Area under the ROC curve of a numeric score (or probability vector); None when a class is absent."""
-    classes = scored.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("q")).first()
-    if not classes["p"] or not classes["q"]:
+    if n_pos is None or n_neg is None:
+        classes = scored.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("q")).first()
+        n_pos, n_neg = classes["p"], classes["q"]
+    if not n_pos or not n_neg:
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
                                               metricName="areaUnderROC", numBins=0)
@@ -44,9 +47,20 @@ def score_auc(scored: DataFrame, score: str, label: str = "label") -> float | No
 
 
 def evaluation_row(scored: DataFrame, score: str, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: n, auc_hard, auc, accuracy."""
-    auc = score_auc(scored, score, label)
-    counts = confusion_counts(scored, label, prediction)
-    return counts.select(
-        "n", auc_hard_expr().alias("auc_hard"), F.lit(auc).cast("double").alias("auc"),
-        F.when(F.col("n") > 0, F.col("n_correct") / F.col("n")).alias("accuracy"))
+    """One row: n, auc_hard, auc, accuracy.
+
+    The scored rows are persisted for the two passes (counts, then the sorted
+    ROC integration) and released once the scalars are known.
+    """
+    spark = scored.sparkSession
+    kept = scored.select(score, label, prediction).persist()
+    try:
+        c = confusion_counts(kept, label, prediction).first()
+        auc = score_auc(kept, score, label, c["n_pos"], c["n_neg"])
+    finally:
+        kept.unpersist()
+    both = bool(c["n_pos"]) and bool(c["n_neg"])
+    auc_hard = (c["tp"] / c["n_pos"] + c["tn"] / c["n_neg"]) / 2 if both else None
+    accuracy = c["n_correct"] / c["n"] if c["n"] else None
+    return spark.createDataFrame([(c["n"], auc_hard, auc, accuracy)],
+                                 "n bigint, auc_hard double, auc double, accuracy double")

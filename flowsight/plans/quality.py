@@ -74,9 +74,14 @@ SELECT label1, n, n_usable, n - n_usable AS n_dropped FROM (
 
 
 def non_finite_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feature (76 rows): null, NaN, infinite and unreadable-text counts."""
+    """Per feature (76 rows): null, NaN, infinite and unreadable-text counts.
+
+    Each row's 76 feature states are coded in one small array (0 finite,
+    1 null, 2 NaN, 3 infinite, 4 unreadable text), exploded by position and
+    counted per position, partially on each task.
+    """
     flows = read_flow_records(spark, data_dir)
-    aggs = []
+    codes = []
     for c in FEATURES:
         if c in RATE_TEXT_FEATURES:
             value = rate_text_value(c, "double")
@@ -84,17 +89,18 @@ def non_finite_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             value = F.col(c)
             unreadable = F.lit(False)
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
-            F.count_if(is_nan(value)).alias(f"{c}__nan"),
-            F.count_if(is_infinite(value)).alias(f"{c}__inf"),
-            F.count_if(unreadable).alias(f"{c}__unreadable"),
-        ]
-    wide = flows.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("feature"),
-                     *[F.col(f"{c}__{k}").alias(f"n_{k}") for k in ("null", "nan", "inf", "unreadable")])
-            for c in FEATURES]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        codes.append(F.when(F.col(c).isNull(), 1).when(is_nan(value), 2).when(is_infinite(value), 3)
+                     .when(unreadable, 4).otherwise(0).cast("tinyint"))
+    names = F.array(*[F.lit(c) for c in FEATURES])
+    per_feature = (flows.select(F.posexplode(F.array(*codes)).alias("i", "code"))
+                   .groupBy("i")
+                   .agg(*[F.count_if(F.col("code") == k).alias(name)
+                          for k, name in ((1, "n_null"), (2, "n_nan"), (3, "n_inf"), (4, "n_unreadable"))]))
+    every = spark.range(len(FEATURES)).select(F.col("id").cast("int").alias("i"))
+    return (every.join(per_feature, "i", "left")
+            .select(F.get(names, F.col("i")).alias("feature"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("n_null", "n_nan", "n_inf", "n_unreadable")]))
 
 
 def _nonfinite_duck(c: str) -> str:
