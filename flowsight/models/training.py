@@ -106,6 +106,18 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def fit_label_indexer(flows: DataFrame) -> "StringIndexerModel":
+    """Fit a label indexer once on usable flows: most frequent tunnel label first.
+
+    The fitted model is saved and reused; refitting it per batch would let
+    the index of a label change whenever a batch's majority differs.
+    """
+    from pyspark.ml.feature import StringIndexer
+
+    usable = flows.where(usable_condition()).select(tunnel_label("label1").cast("string").alias("label_text"))
+    return StringIndexer(inputCol="label_text", outputCol="label_index", stringOrderType="frequencyDesc").fit(usable)
+
+
 def coefficients(model: PipelineModel) -> tuple[float, list[float]]:
     lr = model.stages[-1]
     return float(lr.intercept), [float(x) for x in lr.coefficients.toArray()]

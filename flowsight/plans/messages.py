@@ -265,3 +265,17 @@ MESSAGE_FIELD_COMPLETENESS_SQL = DUCK_CLASSIFIED + "\nUNION ALL\n".join(
          {"('integer', 'number')" if EXPECTED_KINDS[name] == 'number' else "('" + EXPECTED_KINDS[name] + "')"}))
          AS n_wrong_type
 FROM classified WHERE good""" for name in EXPECTED_FIELDS)
+
+
+def schema_from_inference(inferred: DataFrame) -> "StructType":
+    """A declared message schema from ``infer_message_schema`` output (one small row per field).
+
+    integer -> bigint, number -> double, string or mixed -> string; fields
+    that were always null are kept as string.  The result can be handed to
+    ``from_json`` so later batches decode without inferring again.
+    """
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    types = {"integer": LongType(), "number": DoubleType()}
+    rows = inferred.select("field", "json_type").orderBy("field").collect()
+    return StructType([StructField(r.field, types.get(r.json_type, StringType())) for r in rows])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowsight.functions.dates import utc_day
 from flowsight.functions.labels import tunnel_label
 from flowsight.operators.filters import filter_category, filter_source, filter_time_range, project_flows
-from flowsight.operators.joins import bounded_broadcast
+from flowsight.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from flowsight.operators.ranking import top_k, top_k_per_group, widen_top_k
 from flowsight.operators.stats import count_by_key, packet_stats
 from flowsight.schema import DEFAULT_ADDRESS, DEFAULT_CATEGORY, DEFAULT_END, DEFAULT_START
@@ -100,7 +100,8 @@ WHERE ts >= TIMESTAMPTZ '2016-02-23 00:00:00+00' AND ts <= TIMESTAMPTZ '2016-02-
 
 
 def watch_list_report(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
-                      start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+                      start: str = DEFAULT_START, end: str = DEFAULT_END,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The address report for every watched address at once.
 
     The watch list (trimmed, deduplicated) is broadcast as a semi-join filter
@@ -111,7 +112,7 @@ def watch_list_report(spark: SparkSession, data_dir: str, category: str = DEFAUL
     flows = read_flow_records(spark, data_dir).select("src_ip", "ts", "total_fwd_packet", "label2")
     flows = filter_time_range(filter_category(flows, category), start, end)
     watch = watched_addresses(read_tracked_addresses(spark, data_dir)).withColumnRenamed("address", "src_ip")
-    side, small = bounded_broadcast(watch)
+    side, small = bounded_broadcast(watch, max_broadcast_rows)
     if small:
         return packet_stats(flows.join(side, "src_ip", "left_semi"), ["src_ip"])
     return packet_stats(flows, ["src_ip"]).join(watch, "src_ip", "left_semi")

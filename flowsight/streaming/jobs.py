@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowsight.functions import json as J
 from flowsight.operators import messages as M
-from flowsight.operators.joins import bounded_broadcast
+from flowsight.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from flowsight.operators.ranking import top_k_per_group
 from flowsight.operators.stats import measure_exprs
 from flowsight.plans.messages import DUCK_CLASSIFIED, duck_number, duck_string
@@ -143,25 +143,49 @@ def stamp_results(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INT
     return _run_keyed(spark, "stamp_results", counts, columns, stamp=True)
 
 
-def stream_watch_list_stats(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+@dataclass
+class WatchListWriter(UpsertWriter):
+    """Upserts per-(interval, address) rows, keeping only watched addresses.
+
+    Used when the watch list is too large to broadcast: the stream aggregates
+    every sender first, so the join here meets one row per (interval,
+    sender) and a hot sender cannot skew it.
+    """
+
+    watch: DataFrame | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch.join(self.watch, "address", "left_semi"), batch_id)
+
+
+def stream_watch_list_stats(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS,
+                            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Per arrival interval and watched address: message count and forward-packet statistics.
 
-    The watch list is a static side joined to the stream; it is broadcast only
-    within the checked size bound.
+    A watch list within the broadcast bound filters the stream before the
+    aggregation; a larger one is applied to the aggregated rows instead.
     """
-    watch, _ = bounded_broadcast(watched_addresses(read_tracked_addresses(spark, data_dir)))
+    watch = watched_addresses(read_tracked_addresses(spark, data_dir))
+    small, is_small = bounded_broadcast(watch, max_broadcast_rows)
     s = decoded_stream(spark, data_dir)
     v = M.parsed()
     rows = (s.where(F.col("_good"))
             .select("arrival_ts", J.json_string(v, "Src IP").alias("address"),
-                    J.json_number(v, RAW_MEASURE).alias("measure"))
-            .join(watch, "address", "left_semi"))
+                    J.json_number(v, RAW_MEASURE).alias("measure")))
+    if is_small:
+        rows = rows.join(small, "address", "left_semi")
     stats = (rows.withWatermark("arrival_ts", "1 minute")
              .groupBy(arrival_interval(seconds).alias("w"), "address")
              .agg(F.count(F.lit(1)).alias("n"), *measure_exprs("measure", suffix=""))
              .select(F.col("w.start").alias("interval_start"), "address", "n", "max", "min", "avg", "std"))
     columns = (("interval_start", "TIMESTAMP"), ("address", "STRING"), *_STATS_COLUMNS)
-    return _run_keyed(spark, "stream_watch_list_stats", stats, columns, key=("interval_start", "address"))
+    if is_small:
+        return _run_keyed(spark, "stream_watch_list_stats", stats, columns, key=("interval_start", "address"))
+    run = new_run(spark, "stream_watch_list_stats")
+    table = run.table("stream_watch_list_stats", columns, ("interval_start", "address"))
+    table.ensure(spark)
+    run_available(stats, WatchListWriter(table, watch=watch), run.checkpoint("watch_list"))
+    return table.read(spark)
 
 
 # --- event-time jobs ----------------------------------------------------------------

@@ -135,3 +135,19 @@ def test_train_test_split_is_seeded(spark, sf001):
     assert a == b and a["train"] + a["test"] == usable
     total = usable
     assert abs(a["train"] / total - 0.8) <= 4 * (0.16 / total) ** 0.5
+
+
+def test_watch_list_report_without_broadcast(spark, sf001):
+    got = traffic.watch_list_report(spark, sf001, max_broadcast_rows=0)
+    assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert_same(got, traffic.WATCH_LIST_REPORT_SQL, sf001)
+
+
+def test_schema_from_inference_feeds_decoding(spark, sf001):
+    schema = messages.schema_from_inference(messages.infer_message_schema(spark, sf001))
+    assert schema["Timestamp"].dataType.simpleString() == "bigint"
+    assert schema["Src IP"].dataType.simpleString() == "string"
+    from flowsight.sources.tables import read_flow_messages
+
+    decoded = read_flow_messages(spark, sf001).select(F.from_json("value", schema).alias("m"))
+    assert decoded.where(F.col("m.`Src IP`").isNotNull()).count() > 0

@@ -91,3 +91,8 @@ def test_ensure_result_tables_is_idempotent(spark):
     assert tables.ip_tracker.read(spark).count() == 1
     names = {r.tableName for r in spark.sql(f"SHOW TABLES IN {ns}").collect()}
     assert {"ip_tracker", "popularity"} <= names
+
+
+def test_watch_list_without_broadcast(spark, sf001):
+    got = jobs.stream_watch_list_stats(spark, sf001, max_broadcast_rows=0)
+    assert_same(got, jobs.STREAM_WATCH_LIST_STATS_SQL, sf001)
