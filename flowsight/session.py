@@ -18,7 +18,9 @@ def build_session(app_name: str = "flowsight", master: str | None = None, **conf
     """Create (or reuse) a session with the settings the flow jobs expect.
 
     Times are interpreted in UTC, AQE re-plans shuffles at run time and skewed
-    partitions are split.  Extra ``conf`` entries override the defaults.
+    partitions are split, and streaming state (the monitor's per-interval,
+    per-sender aggregates) lives in RocksDB, off the JVM heap, with
+    incremental checkpoints.  Extra ``conf`` entries override the defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,9 @@ def build_session(app_name: str = "flowsight", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
