@@ -53,6 +53,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, folder, job, sql):
     data_dir = os.path.join(data_root(), folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder under TEST_DATA_DIR")
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
