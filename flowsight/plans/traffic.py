@@ -318,3 +318,26 @@ def approx_top_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """
     counts = count_by_key(read_flow_records(spark, data_dir).select("src_ip"), ["src_ip"], "n_est")
     return top_k(counts, "src_ip", k, count="n_est").select(F.col("rank").cast("int"), "src_ip", "n_est")
+
+
+# --- fan-out -------------------------------------------------------------------
+
+def sender_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender: flows, distinct destination addresses and distinct destination ports.
+
+    A sender reaching many addresses or ports with few flows each is the
+    typical scanner in darknet captures.  Distinct counts are exact: Spark
+    first deduplicates (sender, destination) pairs, shuffled on the pair, so a
+    hot sender's pairs spread over many tasks before the per-sender count.
+    """
+    flows = read_flow_records(spark, data_dir).select("src_ip", "dst_ip", "dst_port")
+    return flows.groupBy("src_ip").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("dst_ip").alias("n_dst_ips"),
+        F.count_distinct("dst_port").alias("n_dst_ports"))
+
+
+SENDER_FANOUT_SQL = """
+SELECT src_ip, count(*) AS n, count(DISTINCT dst_ip) AS n_dst_ips, count(DISTINCT dst_port) AS n_dst_ports
+FROM flow_records GROUP BY src_ip
+"""

@@ -28,6 +28,7 @@ CASES = [
     (traffic.tracked_traffic_share_daily, traffic.TRACKED_TRAFFIC_SHARE_DAILY_SQL),
     (traffic.tunnel_share_by_source, traffic.TUNNEL_SHARE_BY_SOURCE_SQL),
     (traffic.tunnel_label_counts, traffic.TUNNEL_LABEL_SQL),
+    (traffic.sender_fanout, traffic.SENDER_FANOUT_SQL),
     (quality.duplicate_flow_report, quality.DUPLICATE_FLOW_REPORT_SQL),
     (quality.feature_validity_counts, quality.FEATURE_VALIDITY_COUNTS_SQL),
     (quality.non_finite_feature_counts, quality.NON_FINITE_FEATURE_COUNTS_SQL),
