@@ -12,7 +12,7 @@ replayed after a failure rewrites the same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,6 @@ class ResultTable:
     key: tuple[str, ...] = ("interval_start",)
     time_key: str = "interval_start"
     span_seconds: int = DAY
-    comment: str = field(default="", compare=False)
 
     @property
     def column_names(self) -> list[str]:
@@ -158,6 +157,10 @@ class MonitorTables:
     popularity: ResultTable
     senders: ResultTable
 
+    def ensure(self, spark: SparkSession) -> None:
+        for table in (self.ip_tracker, self.popularity, self.senders):
+            table.ensure(spark)
+
 
 def monitor_tables(namespace: str, root: str) -> MonitorTables:
     """The monitor's tables in ``namespace``, stored under ``root``."""
@@ -172,6 +175,5 @@ def monitor_tables(namespace: str, root: str) -> MonitorTables:
 def ensure_result_tables(spark: SparkSession, namespace: str, root: str) -> MonitorTables:
     """Create the result namespace and the ip_tracker and popularity tables when absent."""
     tables = monitor_tables(namespace, root)
-    for t in (tables.ip_tracker, tables.popularity, tables.senders):
-        t.ensure(spark)
+    tables.ensure(spark)
     return tables
