@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "key_span"
+# Tables already created in this process, so per-batch writes skip the DDL.
+_ENSURED: set = set()
 DAY = 86400
 HOUR = 3600
 
@@ -43,11 +45,15 @@ class ResultTable:
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the namespace and the table when absent; an existing table is left intact."""
+        marker = (id(spark.sparkContext), spark.catalog.currentCatalog(), self.name, self.location)
+        if marker in _ENSURED and spark.catalog.tableExists(self.name):
+            return
         db = self.name.split(".")[0] if "." in self.name else None
         if db:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema_ddl}, {BUCKET} BIGINT) USING parquet "
                   f"PARTITIONED BY ({BUCKET}) LOCATION '{self.location}'")
+        _ENSURED.add(marker)
 
     def bucket(self) -> Column:
         return self.span_of(F.col(self.time_key))
@@ -88,30 +94,51 @@ class ResultTable:
         paths = [f"{self.location}/{BUCKET}={s}" for s in present]
         return spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def spans_between(self, first_seconds: int, last_seconds: int) -> list[int]:
+        """Partition values covering time keys from ``first_seconds`` to ``last_seconds``."""
+        return list(range(first_seconds // self.span_seconds, last_seconds // self.span_seconds + 1))
+
+    def merge(self, rows: DataFrame, spans: list[int] | None = None) -> DataFrame | None:
+        """The touched partitions' rows after replacing keys found in ``rows`` (persisted).
+
+        ``spans``, when the caller knows them, must cover every row's key.
+        The caller writes the result with :meth:`write_merged` and then
+        unpersists it.  None when ``rows`` touches no partition.
+        """
+        spark = rows.sparkSession
+        self.ensure(spark)
+        rows = rows.select(*self.column_names).withColumn(BUCKET, self.bucket())
+        if spans is None:
+            # The spans a batch touches are few (a batch covers a bounded stretch
+            # of time), so they are read as a literal list of partition folders.
+            spans = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if not spans:
+            return None
+        current = self.read_spans(spark, spans)
+        cond = None
+        for k in self.key:
+            c = current[k].eqNullSafe(rows[k])
+            cond = c if cond is None else cond & c
+        kept = current.join(rows.select(*self.key), cond, "left_anti")
+        return kept.select(*self.column_names, BUCKET).unionByName(rows.select(*self.column_names, BUCKET)).persist()
+
+    def write_merged(self, merged: DataFrame) -> None:
+        """Overwrite exactly the partitions present in ``merged``."""
+        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.location))
+
+    def upsert(self, rows: DataFrame, spans: list[int] | None = None) -> None:
         """Replace the table's rows that share a key with ``rows``, then add ``rows``.
 
         Only the partitions ``rows`` falls into are read and rewritten, by
         path, so the cost follows the batch, not the size of the table.
         """
-        spark = rows.sparkSession
-        self.ensure(spark)
-        rows = rows.select(*self.column_names).withColumn(BUCKET, self.bucket()).persist()
+        rows = rows.persist()
         try:
-            # The spans a batch touches are few (a batch covers a bounded stretch of
-            # time), so they are read as a literal list of partition folders.
-            spans = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-            if not spans:
-                return
-            current = self.read_spans(spark, spans)
-            cond = None
-            for k in self.key:
-                c = current[k].eqNullSafe(rows[k])
-                cond = c if cond is None else cond & c
-            kept = current.join(rows.select(*self.key), cond, "left_anti")
-            merged = kept.select(*self.column_names, BUCKET).unionByName(rows.select(*self.column_names, BUCKET))
-            (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.location))
+            merged = self.merge(rows, spans)
+            if merged is not None:
+                self.write_merged(merged)
+                merged.unpersist()
         finally:
             rows.unpersist()
 
