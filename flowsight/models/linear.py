@@ -38,7 +38,7 @@ class LinearModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))
 
     def margin_sql(self, feature_sql: list[str]) -> str:
-        """The margin as SQL text (for reference queries)."""
+        """The margin as SQL text, for SQL statements of the same scoring."""
         terms = [repr(float(self.intercept))]
         terms += [f"{float(w)!r} * CAST({x} AS DOUBLE)" for w, x in zip(self.weights, feature_sql) if w != 0.0]
         return " + ".join(terms)

@@ -1,6 +1,6 @@
 """Flow messages: publishing flows as JSON and reading the flow topic.
 
-The feeder publishes one flat JSON object per flow, without a message key,
+A publisher sends one flat JSON object per flow, without a message key,
 under the raw capture names.  Readers deliver the topic as rows of
 (partition, offset, arrival_ts, value) whether it comes from a Kafka topic or
 from landed Parquet files, so every job downstream is source-agnostic.
