@@ -153,3 +153,27 @@ def test_schema_from_inference_feeds_decoding(spark, sf001):
 
     decoded = read_flow_messages(spark, sf001).select(F.from_json("value", schema).alias("m"))
     assert decoded.where(F.col("m.`Src IP`").isNotNull()).count() > 0
+
+
+def test_preview_is_a_subset_of_the_selection(spark, sf001):
+    selection = duck_rows("SELECT src_ip, dst_ip, ts, total_fwd_packet, label1, label2 FROM flow_records "
+                          "WHERE src_ip = '10.152.152.11' AND label2 = 'P2P' "
+                          "AND ts >= TIMESTAMPTZ '2016-02-23 00:00:00+00' AND ts <= TIMESTAMPTZ '2016-02-24 00:00:00+00'",
+                          sf001)
+    from helpers import normalize_rows
+
+    pool = normalize_rows(selection)
+    for n in (3, 20):
+        got = normalize_rows(traffic.preview_flows(spark, sf001, n).collect())
+        assert len(got) == min(n, len(pool))
+        remaining = list(pool)
+        for row in got:
+            assert row in remaining
+            remaining.remove(row)
+
+
+def test_cli_runs_a_job(spark, sf0001, capsys):
+    from flowsight import cli
+
+    cli.main(["job", "top_sources", "--data", sf0001, "--show"])
+    assert "10.152.152.11" in capsys.readouterr().out

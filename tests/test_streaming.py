@@ -10,6 +10,10 @@ from helpers import assert_same, duck_rows
 from flowsight.session import new_run_path
 from flowsight.streaming import ingest, jobs, scoring
 from flowsight.streaming.sinks import ResultTable, ensure_result_tables
+from flowsight.plans.messages import DUCK_CLASSIFIED
+
+# Texts of the well-formed messages.
+DECODE_VALUES = DUCK_CLASSIFIED + "SELECT value FROM classified WHERE good"
 
 CASES = [
     (jobs.arrival_tracked_stats, jobs.ARRIVAL_TRACKED_STATS_SQL),
@@ -96,3 +100,38 @@ def test_ensure_result_tables_is_idempotent(spark):
 def test_watch_list_without_broadcast(spark, sf001):
     got = jobs.stream_watch_list_stats(spark, sf001, max_broadcast_rows=0)
     assert_same(got, jobs.STREAM_WATCH_LIST_STATS_SQL, sf001)
+
+
+def test_stream_approx_distinct_within_bound(spark, sf001):
+    est = {r.window_start: r.approx_sources for r in jobs.stream_approx_distinct_sources(spark, sf001).collect()}
+    exact = dict(duck_rows(
+        "SELECT to_timestamp(floor(epoch / 3600) * 3600), count(DISTINCT src_ip) FROM ("
+        "SELECT CAST(json_extract(value, '$.\"Timestamp\"') AS BIGINT) AS epoch, "
+        "json_extract_string(value, '$.\"Src IP\"') AS src_ip FROM (" + DECODE_VALUES + ")) GROUP BY 1", sf001))
+    exact = {k.astimezone(dt.timezone.utc).replace(tzinfo=None) if k.tzinfo else k: v for k, v in exact.items()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_watermarked_windows_match_brute_force(spark, sf001):
+    # One micro-batch reads the whole topic, so nothing is late within it; the
+    # windows emitted are those the final watermark (latest flow time minus
+    # one hour) has closed, each with its full count.
+    got = {r.window_start: r.n for r in jobs.watermarked_window_counts(spark, sf001).collect()}
+    rows = duck_rows("SELECT CAST(json_extract(value, '$.\"Timestamp\"') AS BIGINT) FROM (" + DECODE_VALUES + ")",
+                     sf001)
+    epochs = [r[0] for r in rows]
+    watermark = max(epochs) - 3600
+    want = {}
+    for e in epochs:
+        start = e // 3600 * 3600
+        if start + 3600 <= watermark:
+            key = dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None)
+            want[key] = want.get(key, 0) + 1
+    assert got == want
+
+
+def test_train_and_monitor(spark, sf001):
+    rows = scoring.train_and_monitor(spark, sf001).collect()
+    n = sum(r.n for r in rows)
+    assert n > 0 and sum(r.n * r.accuracy_pct / 100 for r in rows) / n * 100 >= 88
