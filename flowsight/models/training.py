@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from flowsight.functions.labels import tunnel_label
 from flowsight.models.features import PREPARED, preparation_sql, usable_condition
 from flowsight.models.metrics import evaluation_row
+from flowsight.schema import FEATURES
 from flowsight.session import work_path
 
 SPLIT_SEED = 1337
@@ -76,10 +77,12 @@ def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int
           fraction: float = TRAIN_FRACTION) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training part; return the model and the (labelled) split flows.
 
-    The split rows are persisted so the optimizer's passes and the hold-out
-    evaluation read them once from the scan.
+    Only the 76 features and the label are kept, so the scan reads just those
+    columns; the split rows are persisted (memory, spilling to disk) so the
+    fit and the hold-out evaluation read the source once.
     """
-    split = labelled(with_split(flows, seed, fraction)).persist(StorageLevel.MEMORY_AND_DISK)
+    needed = flows.select(*FEATURES, "label1")
+    split = labelled(with_split(needed, seed, fraction)).persist(StorageLevel.MEMORY_AND_DISK)
     model = build_pipeline(params).fit(split.where(F.col("part") == "train"))
     return model, split
 
