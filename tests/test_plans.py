@@ -32,3 +32,15 @@ def test_scoring_parses_each_message_once(spark, sf001):
     text = plan_text(df)
     assert text.count("parseJson") == 1
     assert "Generate" in text
+
+
+def test_no_python_evaluation_in_jobs(spark, sf001):
+    from flowsight.plans import messages, models, quality
+
+    jobs = [traffic.source_packet_stats, traffic.daily_top_sources, traffic.watch_list_report, traffic.sender_fanout,
+            quality.duplicate_flow_report, quality.non_finite_feature_counts, quality.cast_rate_features,
+            messages.decode_flow_messages, messages.message_field_completeness, messages.dedup_flow_messages,
+            models.assemble_features, models.predict_fixed_model, models.daily_accuracy_fixed_model]
+    for job in jobs:
+        text = plan_text(job(spark, sf001))
+        assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
