@@ -1,0 +1 @@
+"""Column expressions: dates, numeric text, labels and JSON kinds."""

@@ -1,0 +1 @@
+"""Feature preparation, training, scoring and evaluation of the tunnel classifier."""

@@ -1,0 +1 @@
+"""DataFrame operators: filters, statistics, rankings, joins, intervals and message decoding."""

@@ -1,0 +1 @@
+"""Readers and writers: landed tables, the capture CSV and the flow topic."""

@@ -1,0 +1 @@
+"""Streaming jobs: result tables, the traffic monitor, stream scoring and ingest."""
