@@ -58,16 +58,13 @@ def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     pass without collecting messages.  Type order: integer < number < string;
     booleans, objects and arrays count as string; null when every value is null.
     """
-    msgs = M.with_parsed(read_flow_messages(spark, data_dir)).where(M.is_object())
-    msgs.select(M.parsed().alias("v")).createOrReplaceTempView("_flowsight_objects")
-    fields = spark.sql("""
-        SELECT e.key AS field,
-               CASE WHEN schema_of_variant(e.value) = 'VOID' THEN 0
-                    WHEN schema_of_variant(e.value) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 1
-                    WHEN schema_of_variant(e.value) LIKE 'DECIMAL%'
-                         OR schema_of_variant(e.value) IN ('DOUBLE', 'FLOAT') THEN 2
-                    ELSE 3 END AS type_rank
-        FROM _flowsight_objects, LATERAL variant_explode(v) e""")
+    objects = M.evaluated_once(M.with_parsed(read_flow_messages(spark, data_dir)),
+                               [M.is_object().alias("obj"), M.parsed().alias("v")]).where(F.col("obj"))
+    t = F.schema_of_variant(F.col("value"))
+    type_rank = (F.when(t == "VOID", 0).when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), 1)
+                 .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), 2).otherwise(3))
+    fields = (objects.select("v").lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
+              .select(F.col("key").alias("field"), type_rank.alias("type_rank")))
     names = F.array(F.lit(None).cast("string"), F.lit("integer"), F.lit("number"), F.lit("string"))
     return (fields.groupBy("field")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.max("type_rank").alias("r"))
@@ -86,10 +83,9 @@ def message_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     msgs = M.evaluated_once(M.with_parsed(read_flow_messages(spark, data_dir)),
                             [M.is_well_formed().alias("good"), M.parsed().alias("v")])
-    msgs.where(F.col("good")).select("v").createOrReplaceTempView("_flowsight_good_messages")
-    occurrences = spark.sql("""
-        SELECT e.key AS field, schema_of_variant(e.value) AS t
-        FROM _flowsight_good_messages, LATERAL variant_explode(v) e""")
+    occurrences = (msgs.where(F.col("good")).select("v")
+                   .lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
+                   .select(F.col("key").alias("field"), F.schema_of_variant(F.col("value")).alias("t")))
     expected = spark.createDataFrame(list(EXPECTED_KINDS.items()), "field string, want string")
     t = F.col("t")
     kind = (F.when(t == "VOID", F.lit("null"))
