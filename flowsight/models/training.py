@@ -10,6 +10,7 @@ the trainer did, and no label indexer is ever refitted on new data.
 from __future__ import annotations
 
 import hashlib
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -28,6 +29,10 @@ from flowsight.session import work_path
 
 SPLIT_SEED = 1337
 TRAIN_FRACTION = 0.8
+# Training rows per partition of the optimizer's cached instances (76 floats
+# each, about 300 MB per partition): enough work per task to outweigh the
+# per-iteration scheduling of each partition.
+ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,10 @@ def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int
     """
     needed = flows.select(*FEATURES, "label1")
     split = labelled(with_split(needed, seed, fraction)).persist(StorageLevel.MEMORY_AND_DISK)
-    model = build_pipeline(params).fit(split.where(F.col("part") == "train"))
+    train_rows = split.where(F.col("part") == "train")
+    partitions = max(1, math.ceil(train_rows.count() / ROWS_PER_TRAINING_PARTITION))
+    # coalesce never adds partitions, so large inputs keep their parallelism.
+    model = build_pipeline(params).fit(train_rows.coalesce(partitions))
     return model, split
 
 
