@@ -135,3 +135,18 @@ def test_train_and_monitor(spark, sf001):
     rows = scoring.train_and_monitor(spark, sf001).collect()
     n = sum(r.n for r in rows)
     assert n > 0 and sum(r.n * r.accuracy_pct / 100 for r in rows) / n * 100 >= 88
+
+
+def test_tables_as_folders(spark, sf0001):
+    # The same tables written as folders of Parquet files, as a cluster lands them.
+    folder = new_run_path(spark, "test_folders")
+    for name in ("flow_records", "flow_messages", "tracked_addresses"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    from flowsight.plans import traffic
+
+    a = sorted(traffic.watch_list_report(spark, folder).collect())
+    b = sorted(traffic.watch_list_report(spark, sf0001).collect())
+    assert a == b
+    x = sorted(tuple(r) for r in jobs.stream_message_counts(spark, folder).collect())
+    y = sorted(tuple(r) for r in jobs.stream_message_counts(spark, sf0001).collect())
+    assert x == y and len(x) > 0
