@@ -190,22 +190,24 @@ def stream_watch_list_stats(spark: SparkSession, data_dir: str, seconds: int = D
 
 # --- event-time jobs ----------------------------------------------------------------
 # Every well-formed message counts in the window of its own flow time however
-# late it arrives, so these aggregations hold their state without a watermark;
-# a deployment that may drop very late flows can bound state with one.
+# late it arrives, so by default these aggregations hold their state without a
+# watermark.  A deployment that may drop very late flows passes ``watermark``
+# (e.g. '3 days') to let Spark discard the state of windows older than that.
 
-def _event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _event_rows(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
     s = decoded_stream(spark, data_dir)
     v = M.parsed()
-    return s.where(F.col("_good")).select(
+    rows = s.where(F.col("_good")).select(
         F.timestamp_seconds(J.json_integer(v, "Timestamp")).alias("ts"),
         J.json_string(v, "Src IP").alias("src_ip"),
         J.json_number(v, RAW_MEASURE).alias("measure"))
+    return rows.withWatermark("ts", watermark) if watermark else rows
 
 
 def stream_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEFAULT_ADDRESS,
-                         seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+                         seconds: int = DEFAULT_INTERVAL_SECONDS, watermark: str | None = None) -> DataFrame:
     """Per event-time window with messages from ``address``: count and forward-packet statistics."""
-    rows = _event_rows(spark, data_dir).where(F.col("src_ip") == F.lit(address))
+    rows = _event_rows(spark, data_dir, watermark).where(F.col("src_ip") == F.lit(address))
     stats = (rows.groupBy(event_window(seconds).alias("w"))
              .agg(F.count(F.lit(1)).alias("n"), *measure_exprs("measure"))
              .select(F.col("w.start").alias("window_start"), "n", "max_fwd", "min_fwd", "avg_fwd", "std_fwd"))
@@ -215,9 +217,9 @@ def stream_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEFA
 
 
 def stream_approx_distinct_sources(spark: SparkSession, data_dir: str, seconds: int = 3600,
-                                   rsd: float = 0.01) -> DataFrame:
+                                   rsd: float = 0.01, watermark: str | None = None) -> DataFrame:
     """Per event-time window (default one hour): HyperLogLog++ estimate of distinct senders."""
-    rows = _event_rows(spark, data_dir)
+    rows = _event_rows(spark, data_dir, watermark)
     est = (rows.groupBy(event_window(seconds).alias("w"))
            .agg(F.approx_count_distinct("src_ip", rsd).cast("double").alias("approx_sources"))
            .select(F.col("w.start").alias("window_start"), "approx_sources"))
@@ -253,9 +255,9 @@ class RankedWriter:
 
 
 def stream_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS,
-                       k: int = 3) -> DataFrame:
+                       k: int = 3, watermark: str | None = None) -> DataFrame:
     """Per event-time window: the k senders with the most messages, as (window_start, rank, src_ip, n)."""
-    rows = _event_rows(spark, data_dir)
+    rows = _event_rows(spark, data_dir, watermark)
     counts = (rows.groupBy(event_window(seconds).alias("w"), "src_ip").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "src_ip", "n"))
     run = new_run(spark, "stream_top_sources")
@@ -279,8 +281,8 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str, seconds: int =
     """
     from flowsight.streaming.runner import run_file_sink
 
-    rows = _event_rows(spark, data_dir)
-    counts = (rows.withWatermark("ts", delay).groupBy(event_window(seconds).alias("w"))
+    rows = _event_rows(spark, data_dir, delay)
+    counts = (rows.groupBy(event_window(seconds).alias("w"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
     run = new_run(spark, "watermarked_window_counts")
