@@ -60,8 +60,9 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     ``fmt='kafka'`` subscribes to a topic (pass ``kafka.bootstrap.servers`` and
     ``subscribe``; offsets start at ``latest`` unless ``startingOffsets`` is
     given and then resume from the checkpoint); the broker time becomes
-    ``arrival_ts``.  Any file format reads landed topic files with the same
-    columns from the folder ``source``; ``pathGlobFilter`` selects files.
+    ``arrival_ts``.  A file format (Parquet, ORC, JSON lines) reads landed
+    topic files holding the same four columns from the folder ``source``;
+    ``pathGlobFilter`` selects files.
     """
     if fmt == "kafka":
         opts = {"startingOffsets": "latest", **options}

@@ -177,3 +177,18 @@ def test_cli_runs_a_job(spark, sf0001, capsys):
 
     cli.main(["job", "top_sources", "--data", sf0001, "--show"])
     assert "10.152.152.11" in capsys.readouterr().out
+
+
+def test_published_messages_decode_back(spark, sf0001):
+    from flowsight.operators.messages import decode_flow_messages
+    from flowsight.session import new_run_path
+    from flowsight.sources.messages import publish_messages
+
+    target = new_run_path(spark, "test_publish") + "/topic"
+    publish_messages(messages.publish_flow_messages(spark, sf0001), target)
+    texts = spark.read.text(target)
+    landed = texts.select(F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                          F.current_timestamp().alias("arrival_ts"), F.col("value"))
+    decoded = decode_flow_messages(landed).select("src_ip", "dst_ip", "ts", "total_fwd_packet", "flow_bytes_s",
+                                                  "label1", "label2")
+    assert_same(decoded, messages.JSON_ROUND_TRIP_SQL, sf0001)
