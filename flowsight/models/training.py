@@ -89,7 +89,11 @@ def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int
     needed = flows.select(*FEATURES, "label1")
     split = labelled(with_split(needed, seed, fraction)).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = split.where(F.col("part") == "train")
-    partitions = max(1, math.ceil(train_rows.count() / ROWS_PER_TRAINING_PARTITION))
+    n_train = train_rows.count()
+    if n_train == 0:
+        split.unpersist()
+        raise ValueError("no usable flows to train on: every flow has a null or non-finite feature")
+    partitions = max(1, math.ceil(n_train / ROWS_PER_TRAINING_PARTITION))
     # coalesce never adds partitions, so large inputs keep their parallelism.
     model = build_pipeline(params).fit(train_rows.coalesce(partitions))
     return model, split

@@ -82,3 +82,13 @@ def test_usable_rows_drop_non_finite(spark):
 
     kept = sorted(r.flow_id for r in assemble_features(df).collect())
     assert kept == ["f3", "t4"]
+
+
+def test_training_without_usable_flows_says_so(spark):
+    # A made-up flow whose first feature is missing, so nothing is usable.
+    schema = "flow_id string, label1 string, " + ", ".join(
+        f"{c} {'string' if c in ('flow_bytes_s', 'flow_packets_s') else 'float'}" for c in FEATURES)
+    row = ("f0", "VPN", None, *[1.0 if c not in ("flow_bytes_s", "flow_packets_s") else "1" for c in FEATURES[1:]])
+    flows = spark.createDataFrame([row], schema)
+    with pytest.raises(ValueError, match="no usable flows"):
+        TR.train(flows)
