@@ -358,3 +358,22 @@ SELECT to_timestamp(every.i * 2) AS interval_start, coalesce(tracked.n, 0) AS tr
        coalesce(value1, 0) AS value1, coalesce(value2, 0) AS value2, coalesce(value3, 0) AS value3
 FROM every LEFT JOIN tracked USING (i) LEFT JOIN wide USING (i)
 """
+
+
+def monitor_backfill(spark: SparkSession, data_dir: str, address: str = DEFAULT_ADDRESS,
+                     seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Rebuild the monitor's result tables from the landed topic in one batch job.
+
+    For backfills and audits: the same per-(interval, sender) aggregates and
+    the same writer as the stream, applied once to the whole topic table, so
+    the tables equal those of a stream that read every message.
+    """
+    from flowsight.sources.tables import read_flow_messages
+    from flowsight.streaming.monitor import MonitorWriter, interval_sender_aggregates
+
+    run = new_run(spark, "monitor_backfill")
+    tables = monitor_tables(run.namespace, f"{run.root}/tables")
+    tables.ensure(spark)
+    aggregates = interval_sender_aggregates(read_flow_messages(spark, data_dir), seconds, watermark=None)
+    MonitorWriter(tables, address, seconds)(aggregates, 0)
+    return monitor_view(tables, spark)

@@ -150,3 +150,10 @@ def test_tables_as_folders(spark, sf0001):
     x = sorted(tuple(r) for r in jobs.stream_message_counts(spark, folder).collect())
     y = sorted(tuple(r) for r in jobs.stream_message_counts(spark, sf0001).collect())
     assert x == y and len(x) > 0
+
+
+def test_stream_equals_batch_backfill(spark, sf0001):
+    streamed = jobs.traffic_monitor(spark, sf0001)
+    backfilled = jobs.monitor_backfill(spark, sf0001)
+    assert streamed.count() == backfilled.count()
+    assert streamed.exceptAll(backfilled).count() == 0 and backfilled.exceptAll(streamed).count() == 0
