@@ -75,8 +75,9 @@ def event_window(seconds: int):
     return F.window("ts", f"{seconds} seconds")
 
 
-def _run_keyed(spark: SparkSession, job: str, aggregated: DataFrame, columns, key=("interval_start",),
-               time_key="interval_start", stamp: bool = False) -> DataFrame:
+def run_keyed(spark: SparkSession, job: str, aggregated: DataFrame, columns, key=("interval_start",),
+              time_key="interval_start", stamp: bool = False) -> DataFrame:
+    """Run a streaming aggregate into a new keyed result table until the input is used up; return the table."""
     run = new_run(spark, job)
     table = run.table(job, columns, key, time_key)
     table.ensure(spark)
@@ -113,7 +114,7 @@ def arrival_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEF
                .select(F.col("w.start").alias("interval_start"), F.lit(address).alias("ip_address"),
                        "n", "max", "min", "avg", "std"))
     columns = (("interval_start", "TIMESTAMP"), ("ip_address", "STRING"), *_STATS_COLUMNS)
-    return _run_keyed(spark, "arrival_tracked_stats", tracked, columns)
+    return run_keyed(spark, "arrival_tracked_stats", tracked, columns)
 
 
 def arrival_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
@@ -131,7 +132,7 @@ def stream_message_counts(spark: SparkSession, data_dir: str, seconds: int = DEF
               .select(F.col("w.start").alias("interval_start"), "n", "n_good",
                       (F.col("n") - F.col("n_good")).alias("n_bad")))
     columns = (("interval_start", "TIMESTAMP"), ("n", "BIGINT"), ("n_good", "BIGINT"), ("n_bad", "BIGINT"))
-    return _run_keyed(spark, "stream_message_counts", counts, columns)
+    return run_keyed(spark, "stream_message_counts", counts, columns)
 
 
 def stamp_results(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
@@ -140,7 +141,7 @@ def stamp_results(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INT
     counts = (s.withWatermark("arrival_ts", ARRIVAL_WATERMARK).groupBy(arrival_interval(seconds).alias("w"))
               .agg(F.count(F.lit(1)).alias("n")).select(F.col("w.start").alias("interval_start"), "n"))
     columns = (("interval_start", "TIMESTAMP"), ("n", "BIGINT"), ("written_at", "TIMESTAMP"))
-    return _run_keyed(spark, "stamp_results", counts, columns, stamp=True)
+    return run_keyed(spark, "stamp_results", counts, columns, stamp=True)
 
 
 @dataclass
@@ -180,7 +181,7 @@ def stream_watch_list_stats(spark: SparkSession, data_dir: str, seconds: int = D
              .select(F.col("w.start").alias("interval_start"), "address", "n", "max", "min", "avg", "std"))
     columns = (("interval_start", "TIMESTAMP"), ("address", "STRING"), *_STATS_COLUMNS)
     if is_small:
-        return _run_keyed(spark, "stream_watch_list_stats", stats, columns, key=("interval_start", "address"))
+        return run_keyed(spark, "stream_watch_list_stats", stats, columns, key=("interval_start", "address"))
     run = new_run(spark, "stream_watch_list_stats")
     table = run.table("stream_watch_list_stats", columns, ("interval_start", "address"))
     table.ensure(spark)
@@ -213,7 +214,7 @@ def stream_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEFA
              .select(F.col("w.start").alias("window_start"), "n", "max_fwd", "min_fwd", "avg_fwd", "std_fwd"))
     columns = (("window_start", "TIMESTAMP"), ("n", "BIGINT"), ("max_fwd", "DOUBLE"), ("min_fwd", "DOUBLE"),
                ("avg_fwd", "DOUBLE"), ("std_fwd", "DOUBLE"))
-    return _run_keyed(spark, "stream_tracked_stats", stats, columns, key=("window_start",), time_key="window_start")
+    return run_keyed(spark, "stream_tracked_stats", stats, columns, key=("window_start",), time_key="window_start")
 
 
 def stream_approx_distinct_sources(spark: SparkSession, data_dir: str, seconds: int = 3600,
@@ -224,7 +225,7 @@ def stream_approx_distinct_sources(spark: SparkSession, data_dir: str, seconds:
            .agg(F.approx_count_distinct("src_ip", rsd).cast("double").alias("approx_sources"))
            .select(F.col("w.start").alias("window_start"), "approx_sources"))
     columns = (("window_start", "TIMESTAMP"), ("approx_sources", "DOUBLE"))
-    return _run_keyed(spark, "stream_approx_distinct_sources", est, columns, key=("window_start",),
+    return run_keyed(spark, "stream_approx_distinct_sources", est, columns, key=("window_start",),
                       time_key="window_start")
 
 

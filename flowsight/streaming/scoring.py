@@ -22,7 +22,7 @@ from flowsight.models.linear import DEFAULT_MODEL, LinearModel, prediction_from_
 from flowsight.operators import messages as M
 from flowsight.schema import ARRIVAL_WATERMARK, DEFAULT_INTERVAL_SECONDS, FEATURES, RATE_TEXT_FEATURES, RAW_FEATURES
 from flowsight.sources.messages import read_topic_table_stream
-from flowsight.streaming.jobs import _run_keyed, new_run
+from flowsight.streaming.jobs import run_keyed, new_run
 from flowsight.streaming.runner import run_file_sink
 
 
@@ -112,14 +112,14 @@ def stream_accuracy_fixed_model(spark: SparkSession, data_dir: str, model: Linea
                                 seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per arrival interval: scorable messages and the fixed model's accuracy in percent."""
     scored = score_messages(read_topic_table_stream(spark, data_dir), model)
-    return _run_keyed(spark, "stream_accuracy_fixed_model", accuracy_per_interval(scored, seconds), _ACCURACY_COLUMNS)
+    return run_keyed(spark, "stream_accuracy_fixed_model", accuracy_per_interval(scored, seconds), _ACCURACY_COLUMNS)
 
 
 def classification_accuracy(spark: SparkSession, messages: DataFrame, model: PipelineModel,
                             seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per arrival interval accuracy of a loaded classifier over a message stream."""
     scored = model.transform(message_flow_rows(messages))
-    return _run_keyed(spark, "stream_classification_accuracy", accuracy_per_interval(scored, seconds),
+    return run_keyed(spark, "stream_classification_accuracy", accuracy_per_interval(scored, seconds),
                       _ACCURACY_COLUMNS)
 
 
