@@ -114,6 +114,9 @@ class ResultTable:
             spans = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not spans:
             return None
+        if not self.existing_spans(spark, sorted(set(spans))):
+            # Nothing written yet where these rows go: the batch is the content.
+            return rows.select(*self.column_names, BUCKET).persist()
         current = self.read_spans(spark, spans)
         cond = None
         for k in self.key:
