@@ -99,6 +99,7 @@ def test_json_kinds(spark):
 
 
 def test_population_deviation(spark):
+    # Made-up senders and packet counts for the test.
     rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 6.0), ("b", 5.0), ("c", None)],
                                  "src_ip string, total_fwd_packet float")
     got = {r.src_ip: r for r in packet_stats(rows, ["src_ip"]).collect()}
@@ -110,6 +111,7 @@ def test_population_deviation(spark):
 
 
 def test_ranking_ties_and_padding(spark):
+    # Made-up sender counts for the test.
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("d", 1), ("c", 1)], "src_ip string, n long")
     assert [r.src_ip for r in top_k(counts, "src_ip", 3).collect()] == ["a", "b", "c"]
     one = spark.createDataFrame([("a", 2)], "src_ip string, n long")

@@ -74,6 +74,7 @@ def test_result_table_upsert_replaces_rows(spark):
     table = ResultTable(f"{ns}.t", f"{root}/t", (("interval_start", "TIMESTAMP"), ("v", "BIGINT")))
     table.ensure(spark)
     table.ensure(spark)  # a second call leaves the table intact
+    # Made-up intervals and values for the test.
     rows = spark.createDataFrame([(0, 1), (2, 2), (7200, 3)], "s long, v long").select(
         F.timestamp_seconds("s").alias("interval_start"), "v")
     table.upsert(rows)
@@ -87,6 +88,7 @@ def test_ensure_result_tables_is_idempotent(spark):
     root = new_run_path(spark, "test_tables")
     ns = f"flowsight_test_{uuid.uuid4().hex[:8]}"
     tables = ensure_result_tables(spark, ns, root)
+    # A made-up tracker row for the test.
     tables.ip_tracker.upsert(spark.createDataFrame(
         [(dt.datetime(2016, 2, 23), "10.152.152.11", 1, 2.0, 2.0, 2.0, 0.0, dt.datetime(2016, 2, 23))],
         "interval_start timestamp, ip_address string, n long, max double, min double, avg double, std double, "
