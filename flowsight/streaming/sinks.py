@@ -50,7 +50,9 @@ class ResultTable:
             return
         db = self.name.split(".")[0] if "." in self.name else None
         if db:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+            # The namespace lives beside its tables on the shared storage.
+            parent = self.location.rstrip("/").rsplit("/", 1)[0]
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{parent}'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema_ddl}, {BUCKET} BIGINT) USING parquet "
                   f"PARTITIONED BY ({BUCKET}) LOCATION '{self.location}'")
         _ENSURED.add(marker)
