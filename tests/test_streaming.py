@@ -159,3 +159,21 @@ def test_stream_equals_batch_backfill(spark, sf0001):
     backfilled = jobs.monitor_backfill(spark, sf0001)
     assert streamed.count() == backfilled.count()
     assert streamed.exceptAll(backfilled).count() == 0 and backfilled.exceptAll(streamed).count() == 0
+
+
+def test_ingest_batch_replay_is_idempotent(spark, sf0001):
+    from flowsight.sources.tables import read_flow_messages
+
+    root = new_run_path(spark, "test_ingest_replay")
+    writer = ingest.IngestWriter(f"{root}/flows", f"{root}/quarantine")
+    batch = read_flow_messages(spark, sf0001)
+    writer(batch, 0)
+    writer(batch, 0)  # the same batch replayed after a failure
+    writer(batch.limit(5), 1)
+    flows = spark.read.parquet(f"{root}/flows")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    total = batch.count()
+    assert flows.where("batch_id = 0").count() + quarantine.where("batch_id = 0").count() == total
+    assert flows.where("batch_id = 0").select("partition", "offset").distinct().count() == \
+        flows.where("batch_id = 0").count()
+    assert flows.where("batch_id = 1").count() + quarantine.where("batch_id = 1").count() == 5
