@@ -133,3 +133,18 @@ def test_interval_start_alignment(spark):
 def test_date_to_timestamp_folds_to_literal(spark):
     rows = spark.range(1).select(date_to_timestamp("23/02/2016").alias("t"))
     assert "2016-02-23" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fill_intervals(spark):
+    from flowsight.operators.intervals import fill_intervals
+
+    # Made-up message counts in intervals 1 and 3 (2-second intervals from 10 s).
+    counts = spark.createDataFrame([(12, 4), (16, 1)], "s long, n long").select(
+        F.timestamp_seconds("s").alias("interval_start"), "n")
+    got = sorted((r[0], r[1]) for r in fill_intervals(spark, counts, 2).select(
+        F.unix_seconds("interval_start"), "n").collect())
+    assert got == [(12, 4), (14, None), (16, 1)]
+    wider = fill_intervals(spark, counts, 2, first=5, last=9)
+    assert wider.count() == 5
+    empty = spark.createDataFrame([], "interval_start timestamp, n long")
+    assert fill_intervals(spark, empty, 2).count() == 0
