@@ -20,8 +20,13 @@ from pyspark.sql import functions as F
 from flowsight.session import new_run_path, table_path
 
 FILES_PER_BATCH = 1000
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # many small stores: no 4 MB of disk set aside for each
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: Column) -> Column:
@@ -38,8 +43,9 @@ def land(docs: DataFrame, path: str) -> None:
 
 def update_state(spark: SparkSession, landing: str, checkpoint: str) -> None:
     """Run the stream over what is new in the landing and add it to the digest state."""
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_ON_DISK}
+    for key, value in _STATE_ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         rows = (spark.readStream.schema(spark.read.parquet(landing).schema)
                 .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(landing))
@@ -48,7 +54,8 @@ def update_state(spark: SparkSession, landing: str, checkpoint: str) -> None:
         (seen.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
          .option("checkpointLocation", checkpoint).start().awaitTermination())
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _place() -> Column:
@@ -79,7 +86,9 @@ def judge(spark: SparkSession, landing: str, checkpoint: str) -> DataFrame:
     members = (landed.select("row.doc_id", _place().alias("place"), "digest",
                              normalized(F.col("row.text")).alias("content"))
                .join(hits, "digest"))
-    firsts = members.where(F.col("place") == F.col("first.place")).select(
+    # both sides of the join below need the same columns of the hits, so one shuffle of the texts serves both
+    firsts = members.where((F.col("place") == F.col("first.place"))
+                           & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select(
         F.col("place").alias("_place"), F.col("content").alias("_content"))
     same = F.col("content") == F.col("_content")
     copies = (members.join(firsts, F.col("first.place") == F.col("_place"))
