@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.llm.graphs import written
 from flowsight.session import new_run_path, table_path
 
 FILES_PER_BATCH = 1000
@@ -83,12 +84,10 @@ def judge(spark: SparkSession, landing: str, checkpoint: str) -> DataFrame:
     single = (landed.select("row.doc_id", _place().alias("place"), "digest").join(hits, "digest", "left_anti")
               .select("doc_id", "place", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"),
                       F.lit(True).alias("kept")))
-    members = (landed.select("row.doc_id", _place().alias("place"), "digest",
-                             normalized(F.col("row.text")).alias("content"))
-               .join(hits, "digest"))
-    # both sides of the join below need the same columns of the hits, so one shuffle of the texts serves both
-    firsts = members.where((F.col("place") == F.col("first.place"))
-                           & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select(
+    members = written(landed.select("row.doc_id", _place().alias("place"), "digest",
+                                    normalized(F.col("row.text")).alias("content"))
+                      .join(hits, "digest"), "exact-dedup")
+    firsts = members.where(F.col("place") == F.col("first.place")).select(
         F.col("place").alias("_place"), F.col("content").alias("_content"))
     same = F.col("content") == F.col("_content")
     copies = (members.join(firsts, F.col("first.place") == F.col("_place"))
