@@ -28,6 +28,6 @@ def gram_codes(data: np.ndarray, n: int, bits: int) -> np.ndarray:
     code = np.zeros(len(data), np.uint32)
     for j in range(n):
         code *= np.uint32(0x01000193)
-        code[:len(data) - j] += data[j:] + np.uint32(1)
+        code[:max(0, len(data) - j)] += data[j:] + np.uint32(1)
     code *= np.uint32(0x9E3779B1)
     return code >> np.uint32(32 - bits)

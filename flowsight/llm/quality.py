@@ -1,0 +1,132 @@
+"""A text quality classifier on learned subword embeddings.
+
+Every word, every pair of neighbouring words and every run of three or four bytes
+of a text, hashed, has a learned vector.  A pair is hashed by the difference of its
+words' hashes, so all words said twice in a row share one vector.  A text is the average of its vectors, and a softmax layer turns that
+into the probability of good quality.  Vectors and layer are trained together by
+stochastic gradient descent in numpy, on a bounded sample of labelled texts that
+holds both labels alike.  For scoring, the product of each vector with the layer
+is one number per feature, so a text's score is an average of looked-up numbers.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowsight.llm.byte_grams import gram_codes, text_bytes, text_slices
+from flowsight.llm.words import Words, mix
+from flowsight.session import table_path
+
+BITS, WIDTH = 15, 16
+#: Labelled texts to learn from, both labels together.
+SAMPLE = 2000
+EPOCHS, RATE = 10, 20.0
+GOOD = 0.3
+
+
+@dataclass
+class QualityModel:
+    """What each feature adds to the log-odds of good quality, and the log-odds without any."""
+
+    weights: np.ndarray
+    bias: float
+
+
+def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Codes of the four kinds of features, each with the position where every text's begin."""
+    data, bounds = text_bytes(texts)
+    words = Words(texts)
+    hashes = words.hashes()
+    code = lambda h: (h >> np.uint64(64 - BITS)).astype(np.int64)
+    # the first word of a text counts as following a word whose hash is greater by one
+    before = np.append(np.uint64(0), hashes[:-1])[:len(hashes)]
+    heads = words.first[:-1][words.counts > 0]
+    before[heads] = hashes[heads] + np.uint64(1)
+    return [(code(hashes), words.first), (code(mix(hashes - before)) + (3 << BITS), words.first)] + [
+        (gram_codes(data, n, BITS).astype(np.int64) + (k << BITS), bounds) for k, n in ((1, 3), (2, 4))]
+
+
+def _train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> QualityModel:
+    """``texts`` are the distinct features of each text and their shares of it."""
+    rng = np.random.default_rng(11)
+    vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (4 << BITS, WIDTH)).astype(np.float32)
+    layer, bias = np.zeros((WIDTH, 2), np.float32), np.zeros(2, np.float32)
+    for epoch in range(EPOCHS):
+        rate = RATE * (1 - epoch / EPOCHS)
+        for i in rng.permutation(len(texts)):
+            codes, share = texts[i]
+            mean = share @ vectors[codes]
+            odds = np.exp(np.clip(mean @ layer + bias, -30, 30))
+            error = odds / odds.sum()
+            error[labels[i]] -= 1
+            vectors[codes] -= rate * share[:, None] * (layer @ error)
+            layer -= 0.1 * np.outer(mean, error)
+            bias -= 0.01 * error
+    difference = layer[:, 1] - layer[:, 0]
+    return QualityModel((vectors @ difference).astype(np.float32), float(bias[1] - bias[0]))
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts of ``docs``.
+
+    Null ids, labels and texts are left out.  With fewer than two different
+    labels every text gets the same score, one half.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(F.col("doc_id").alias("_id"), "quality")
+    counts = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
+    share = F.when(F.col("quality") == 1, min(1.0, SAMPLE / 2 / counts.get(1, 1))).otherwise(
+        min(1.0, SAMPLE / 2 / counts.get(0, 1)))
+    chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20))
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                parts = _features(batch.column("text").slice(i, 1))
+                codes, n = np.unique(np.concatenate([c for c, _ in parts]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("quality").slice(i, 1).cast(pa.int32()), pa.array([codes.astype(np.int32).tobytes()]),
+                     pa.array([(n / n.sum()).astype(np.float32).tobytes()])], names=["quality", "codes", "share"])
+
+    # the sample is bounded, so it can go to every task that reads texts
+    rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+            .select("quality", "text").mapInArrow(run, "quality int, codes binary, share binary").collect())
+    if len({r.quality for r in rows}) < 2:
+        return QualityModel(np.zeros(4 << BITS, np.float32), 0.0)
+    return _train([(np.frombuffer(r.codes, np.int32), np.frombuffer(r.share, np.float32)) for r in rows],
+                  np.array([r.quality for r in rows]))
+
+
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The probability of good quality; null counts as an empty text."""
+
+    def score(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in text_slices(texts):
+            total, n = np.zeros(len(part)), np.zeros(len(part))
+            for codes, first in _features(part):
+                sums = np.concatenate([[0.0], np.cumsum(model.weights[codes], dtype=np.float64)])
+                total += sums[first[1:]] - sums[first[:-1]]
+                n += np.diff(first)
+            out.append(1 / (1 + np.exp(-np.clip(total / n + model.bias, -50, 50))))
+        return pa.array(np.concatenate([*out, []]), pa.float64())
+
+    return F.arrow_udf(score, "double")(text)
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the ids, by a checksum, is kept from learning."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, from its text alone."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(F.col("doc_id")))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         quality_score(F.col("text"), learn_quality(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
