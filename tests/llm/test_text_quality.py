@@ -2,7 +2,7 @@
 
 import os
 
-from flowsight.llm import quality
+from flowsight.llm import text_quality as quality
 from helpers import data_root
 
 
