@@ -21,10 +21,23 @@ ABSENT, NULL, INTEGER, NUMBER, STRING, BOOLEAN, OBJECT, ARRAY = (
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_json(value: Column | str) -> Column:
-    """Message text -> VARIANT, null when the text is not valid JSON."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(v)
+_END = "~end"
+
+
+def enclosed_json(value: str) -> Column:
+    """Message text as the first element of a parsed array that ends with a mark; null if invalid.
+
+    The parser stops after the first complete value of a text, so text after it
+    would go unnoticed; inside an array it makes the whole invalid.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(f',"{_END}"]')))
+
+
+def sole_value(enclosed: str) -> Column:
+    """The VARIANT of a message, null unless its text is one complete JSON value."""
+    alone = ((F.try_variant_get(F.col(enclosed), "$[1]", "string") == _END)
+             & F.variant_get(F.col(enclosed), "$[2]", "variant").isNull())
+    return F.when(alone, F.variant_get(F.col(enclosed), "$[0]", "variant"))
 
 
 def is_json_object(value: Column | str, parsed: Column) -> Column:

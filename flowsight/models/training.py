@@ -18,6 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +62,17 @@ def build_pipeline(params: TrainingParams = TrainingParams()) -> Pipeline:
 def with_split(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Usable flows with ``part`` 'train' or 'test', drawn independently per row with ``seed``.
 
-    ``rand(seed)`` is seeded per input partition, so the same input files and
-    seed give the same split, and a recomputed partition draws the same values.
+    For flows read from files the draw is a hash of the seed and the row's place
+    in its file, so it doesn't depend on how the files are cut into partitions.
+    Other flows draw from ``rand(seed)``, which does.
     """
-    usable = flows.where(usable_condition())
-    return usable.withColumn("part", F.when(F.rand(seed) < F.lit(fraction), F.lit("train")).otherwise(F.lit("test")))
+    try:
+        place = flows.select(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index").alias("draw"), "*")
+        placed = place.withColumn("draw", F.pmod("draw", F.lit(1 << 30)) / (1 << 30))
+    except AnalysisException:
+        placed = flows.withColumn("draw", F.rand(seed))
+    part = F.when(F.col("draw") < fraction, "train").otherwise("test")
+    return placed.where(usable_condition()).withColumn("part", part).drop("draw")
 
 
 def labelled(flows: DataFrame) -> DataFrame:
@@ -86,8 +93,8 @@ def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int
     columns; the split rows are persisted (memory, spilling to disk) so the
     fit and the hold-out evaluation read the source once.
     """
-    needed = flows.select(*FEATURES, "label1")
-    split = labelled(with_split(needed, seed, fraction)).persist(StorageLevel.MEMORY_AND_DISK)
+    needed = with_split(flows, seed, fraction).select(*FEATURES, "label1", "part")
+    split = labelled(needed).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = split.where(F.col("part") == "train")
     n_train = train_rows.count()
     if n_train == 0:

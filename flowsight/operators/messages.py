@@ -22,7 +22,9 @@ REASON_MISSING_FIELD = "missing_field"
 
 def with_parsed(messages: DataFrame) -> DataFrame:
     """Add the parsed VARIANT of ``value`` as column ``_msg`` (null when not JSON)."""
-    return messages.withColumn(PARSED, J.parse_json("value"))
+    read = messages.select("*", F.inline(F.array(F.struct(J.enclosed_json("value").alias("_enclosed")))))
+    return read.select(*[F.col(c) for c in messages.columns],
+                       F.inline(F.array(F.struct(J.sole_value("_enclosed").alias(PARSED)))))
 
 
 def parsed() -> Column:

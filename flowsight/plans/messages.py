@@ -14,7 +14,8 @@ from flowsight.functions.dates import utc_day
 from flowsight.operators import messages as M
 from flowsight.operators.intervals import fill_intervals, interval_start
 from flowsight.schema import (DEFAULT_INTERVAL_SECONDS, RAW_FEATURES, RAW_IDS, RAW_LABELS, RAW_MEASURE)
-from flowsight.sources.messages import flow_message_values
+from flowsight.session import new_run_path
+from flowsight.sources.messages import flow_message_values, publish_messages
 from flowsight.sources.tables import read_flow_messages, read_flow_records
 
 # JSON kind each expected message field should have.
@@ -32,8 +33,13 @@ def decode_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot be decoded, unchanged, with reason not_json or missing_field."""
-    return M.quarantine(read_flow_messages(spark, data_dir))
+    """Set messages that cannot be decoded aside in a table of their own, and return that table.
+
+    They are unchanged, with the reason not_json or missing_field.
+    """
+    path = new_run_path(spark, "quarantine")
+    M.quarantine(read_flow_messages(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cast_measure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +150,13 @@ def fill_idle_intervals(spark: SparkSession, data_dir: str, seconds: int = DEFAU
 
 
 def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flow record as one keyless JSON message under the raw capture names."""
-    return flow_message_values(read_flow_records(spark, data_dir))
+    """Write every flow record as one keyless JSON message to a folder of text files, and return them.
+
+    The fields have the raw capture names.
+    """
+    path = new_run_path(spark, "published")
+    publish_messages(flow_message_values(read_flow_records(spark, data_dir)), path, "text")
+    return spark.read.text(path)
 
 
 def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

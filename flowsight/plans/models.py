@@ -92,7 +92,10 @@ def train_tunnel_classifier(spark: SparkSession, data_dir: str, model_path: str
     path = model_path or TR.default_model_path(spark, data_dir)
     model, split = TR.train(read_flow_records(spark, data_dir), params)
     TR.save(model, path)
-    return TR.hold_out_metrics(model, split)
+    metrics = TR.hold_out_metrics(model, split)
+    rows = metrics.collect()  # one row
+    split.unpersist()
+    return spark.createDataFrame(rows, metrics.schema)
 
 
 def ensure_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
@@ -101,7 +104,8 @@ def ensure_model(spark: SparkSession, data_dir: str, model_path: str | None = No
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
     if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        model, _ = TR.train(read_flow_records(spark, data_dir))
+        model, split = TR.train(read_flow_records(spark, data_dir))
+        split.unpersist()
         TR.save(model, path)
     return path
 
@@ -117,7 +121,8 @@ def reload_and_score(spark: SparkSession, data_dir: str, model_path: str | None
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str,
                               params: TR.TrainingParams = TR.TrainingParams()) -> DataFrame:
     """Fit the elastic-net logistic regression; one row per feature weight plus the intercept."""
-    model, _ = TR.train(read_flow_records(spark, data_dir), params)
+    model, split = TR.train(read_flow_records(spark, data_dir), params)
+    split.unpersist()
     intercept, weights = TR.coefficients(model)
     rows = [(i, name, w) for i, (name, w) in enumerate(zip(FEATURES, weights))] + [(len(FEATURES), "intercept", intercept)]
     return spark.createDataFrame(rows, "position int, term string, coefficient double")

@@ -107,6 +107,3 @@ DEFAULT_CATEGORY = "P2P"
 DEFAULT_START = "23/02/2016"
 DEFAULT_END = "24/02/2016"
 DEFAULT_INTERVAL_SECONDS = 2
-# How far arrival time may run behind the newest arrival seen before an
-# arrival interval is closed; it must cover the lag between topic partitions.
-ARRIVAL_WATERMARK = "10 minutes"

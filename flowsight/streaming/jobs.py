@@ -21,7 +21,7 @@ from flowsight.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from flowsight.operators.ranking import top_k_per_group
 from flowsight.operators.stats import measure_exprs
 from flowsight.plans.messages import DUCK_CLASSIFIED, duck_number, duck_string
-from flowsight.schema import ARRIVAL_WATERMARK, DEFAULT_ADDRESS, DEFAULT_INTERVAL_SECONDS, RAW_MEASURE
+from flowsight.schema import DEFAULT_ADDRESS, DEFAULT_INTERVAL_SECONDS, RAW_MEASURE
 from flowsight.session import new_run_path
 from flowsight.sources.messages import read_topic_table_stream
 from flowsight.sources.tables import read_tracked_addresses, watched_addresses
@@ -108,7 +108,6 @@ def arrival_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEF
     v = M.parsed()
     tracked = (s.where(F.col("_good") & (J.json_string(v, "Src IP") == F.lit(address)))
                .select("arrival_ts", J.json_number(v, RAW_MEASURE).alias("measure"))
-               .withWatermark("arrival_ts", ARRIVAL_WATERMARK)
                .groupBy(arrival_interval(seconds).alias("w"))
                .agg(F.count(F.lit(1)).alias("n"), *measure_exprs("measure", suffix=""))
                .select(F.col("w.start").alias("interval_start"), F.lit(address).alias("ip_address"),
@@ -127,7 +126,7 @@ def arrival_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAU
 def stream_message_counts(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per arrival interval: messages, well-formed ones and malformed ones."""
     s = decoded_stream(spark, data_dir)
-    counts = (s.withWatermark("arrival_ts", ARRIVAL_WATERMARK).groupBy(arrival_interval(seconds).alias("w"))
+    counts = (s.groupBy(arrival_interval(seconds).alias("w"))
               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_good")).alias("n_good"))
               .select(F.col("w.start").alias("interval_start"), "n", "n_good",
                       (F.col("n") - F.col("n_good")).alias("n_bad")))
@@ -138,7 +137,7 @@ def stream_message_counts(spark: SparkSession, data_dir: str, seconds: int = DEF
 def stamp_results(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per arrival interval with any message: its message count and the time the row was written."""
     s = read_topic_table_stream(spark, data_dir)
-    counts = (s.withWatermark("arrival_ts", ARRIVAL_WATERMARK).groupBy(arrival_interval(seconds).alias("w"))
+    counts = (s.groupBy(arrival_interval(seconds).alias("w"))
               .agg(F.count(F.lit(1)).alias("n")).select(F.col("w.start").alias("interval_start"), "n"))
     columns = (("interval_start", "TIMESTAMP"), ("n", "BIGINT"), ("written_at", "TIMESTAMP"))
     return run_keyed(spark, "stamp_results", counts, columns, stamp=True)
@@ -175,7 +174,7 @@ def stream_watch_list_stats(spark: SparkSession, data_dir: str, seconds: int = D
                     J.json_number(v, RAW_MEASURE).alias("measure")))
     if is_small:
         rows = rows.join(small, "address", "left_semi")
-    stats = (rows.withWatermark("arrival_ts", ARRIVAL_WATERMARK)
+    stats = (rows
              .groupBy(arrival_interval(seconds).alias("w"), "address")
              .agg(F.count(F.lit(1)).alias("n"), *measure_exprs("measure", suffix=""))
              .select(F.col("w.start").alias("interval_start"), "address", "n", "max", "min", "avg", "std"))

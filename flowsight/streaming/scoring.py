@@ -20,7 +20,7 @@ from flowsight.functions.labels import tunnel_label
 from flowsight.models import training as TR
 from flowsight.models.linear import DEFAULT_MODEL, LinearModel, prediction_from_probability
 from flowsight.operators import messages as M
-from flowsight.schema import ARRIVAL_WATERMARK, DEFAULT_INTERVAL_SECONDS, FEATURES, RATE_TEXT_FEATURES, RAW_FEATURES
+from flowsight.schema import DEFAULT_INTERVAL_SECONDS, FEATURES, RATE_TEXT_FEATURES, RAW_FEATURES
 from flowsight.sources.messages import read_topic_table_stream
 from flowsight.streaming.jobs import run_keyed, new_run
 from flowsight.streaming.runner import run_file_sink
@@ -85,9 +85,12 @@ def message_flow_rows(messages: DataFrame) -> DataFrame:
     return rows.where(F.col("_object")).drop("_object")
 
 
-def accuracy_per_interval(scored: DataFrame, seconds: int, watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
-    """Per arrival interval with scored messages: n and the percentage predicted correctly."""
-    if scored.isStreaming:
+def accuracy_per_interval(scored: DataFrame, seconds: int, watermark: str | None = None) -> DataFrame:
+    """Per arrival interval with scored messages: n and the percentage predicted correctly.
+
+    A ``watermark`` bounds the stream's state, but drops messages that come later than it allows.
+    """
+    if scored.isStreaming and watermark:
         scored = scored.withWatermark("arrival_ts", watermark)
     return (scored.groupBy(F.window("arrival_ts", f"{seconds} seconds").alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("ok"))

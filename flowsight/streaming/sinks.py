@@ -158,12 +158,14 @@ class ResultTable:
         self.sync_catalog(spark)
         return spark.table(self.name).select(*self.column_names)
 
-    def max_key_seconds(self, spark: SparkSession) -> int | None:
-        """Largest time key written so far, in epoch seconds, or None (reads the newest partition only)."""
+    def key_range_seconds(self, spark: SparkSession) -> tuple[int | None, int | None]:
+        """Least and greatest time key written so far, in epoch seconds (reads the outer partitions only)."""
         spans = self.existing_spans(spark)
         if not spans:
-            return None
-        return self.read_spans(spark, [spans[-1]]).agg(F.max(F.unix_seconds(F.col(self.time_key)))).first()[0]
+            return None, None
+        key = F.unix_seconds(F.col(self.time_key))
+        found = self.read_spans(spark, sorted({spans[0], spans[-1]})).agg(F.min(key), F.max(key)).first()
+        return found[0], found[1]
 
 
 # --- the monitor's result tables ------------------------------------------------

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from flowsight.functions import json as J
+from flowsight.operators import messages as M
 from flowsight.functions.dates import date_to_epoch, date_to_timestamp, utc_day
 from flowsight.functions.labels import tunnel_label
 from flowsight.functions.numbers import decimal_text_to_double, is_finite, rate_text_value
@@ -82,7 +83,7 @@ def test_json_kinds(spark):
     # Made-up messages covering each JSON kind and malformed text.
     values = ['{"Src IP":"a","Timestamp":12,"x":1.5,"y":"12","z":null,"Flow Bytes\\/s":3}',
               '{bad', '', 'keepalive 7', '12', '{"Src IP":5,"Timestamp":1.0}']
-    df = spark.createDataFrame([(v,) for v in values], "value string").withColumn("p", J.parse_json("value"))
+    df = M.with_parsed(spark.createDataFrame([(v,) for v in values], "value string")).withColumnRenamed(M.PARSED, "p")
     rows = df.select(J.is_json_object("value", F.col("p")).alias("obj"),
                      J.json_kind(F.col("p"), "Src IP").alias("src"), J.json_kind(F.col("p"), "Timestamp").alias("ts"),
                      J.json_kind(F.col("p"), "y").alias("y"), J.json_kind(F.col("p"), "z").alias("z"),
@@ -148,3 +149,12 @@ def test_fill_intervals(spark):
     assert wider.count() == 5
     empty = spark.createDataFrame([], "interval_start timestamp, n long")
     assert fill_intervals(spark, empty, 2).count() == 0
+
+
+def test_text_after_the_object_is_not_json(spark):
+    good = '{"Src IP": "10.0.0.1", "Timestamp": 5}'
+    values = [good, " " + good + "\n", good + " trailing", good + '{"x":1}', good + "}", good + ',"~end"', f"[{good}]", "", None]
+    rows = [(0, i, None, v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "partition int, offset bigint, arrival_ts timestamp, value string")
+    assert {r.offset for r in M.decode_flow_messages(messages).collect()} == {0, 1}
+    assert {(r.offset, r.reason) for r in M.quarantine(messages).collect()} == {(i, "not_json") for i in range(2, 9)}

@@ -92,3 +92,21 @@ def test_training_without_usable_flows_says_so(spark):
     flows = spark.createDataFrame([row], schema)
     with pytest.raises(ValueError, match="no usable flows"):
         TR.train(flows)
+
+
+def test_split_does_not_depend_on_partitions(spark, sf001):
+    from flowsight.models.training import with_split
+    from flowsight.sources.tables import read_flow_records
+
+    def split(partition_bytes):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+        try:
+            rows = with_split(read_flow_records(spark, sf001)).select("flow_id", "ts", "src_port", "part").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        return sorted(map(str, rows))
+
+    whole = split("1g")
+    assert whole == split("100k")
+    assert 0.7 < sum("train" in r for r in whole) / len(whole) < 0.9

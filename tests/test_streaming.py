@@ -177,3 +177,27 @@ def test_ingest_batch_replay_is_idempotent(spark, sf0001):
     assert flows.where("batch_id = 0").select("partition", "offset").distinct().count() == \
         flows.where("batch_id = 0").count()
     assert flows.where("batch_id = 1").count() + quarantine.where("batch_id = 1").count() == 5
+
+
+def test_monitor_counts_partitions_that_lag_and_fills_gaps_on_both_sides(spark, tmp_path):
+    """Four invented topic files, read one at a time, each going back to the first interval but one."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from flowsight.schema import FLOW_MESSAGES_SCHEMA
+    from flowsight.sources.messages import read_message_stream
+    from flowsight.streaming.monitor import monitor_view, start_monitor
+    from flowsight.streaming.sinks import monitor_tables
+
+    value = '{"Src IP": "10.0.0.1", "Timestamp": 5, "Total Fwd Packet": 1}'
+    start = dt.datetime(2016, 2, 20, tzinfo=dt.timezone.utc)
+    for p, seconds in enumerate([(600, 1800), (0, 1800, 3600), (0, 1800, 3600), (0, 3600)]):
+        rows = [(p, i, start + dt.timedelta(seconds=t), value) for i, t in enumerate(seconds)]
+        spark.createDataFrame(rows, FLOW_MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+    tables = monitor_tables(f"lagging_{tmp_path.name}".replace("-", "_"), str(tmp_path / "tables"))
+    stream = read_message_stream(spark, f"{tmp_path}/topic", "parquet", maxFilesPerTrigger="1")
+    start_monitor(stream, tables, f"{tmp_path}/checkpoint").awaitTermination()
+    view = monitor_view(tables, spark)
+    assert view.agg(F.sum("value1")).first()[0] == 10
+    assert view.count() == 1801 == view.select("interval_start").distinct().count()
