@@ -31,26 +31,29 @@ from flowsight.session import table_path
 WINDOW, GRAM = 35, 8
 BUCKET = 200
 
-_RUNS = "array<struct<minimizer: bigint, start: int, windows: int>>"
-_RUN_TYPE = pa.list_(pa.struct([("minimizer", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())]))
+_RUNS = "array<struct<minimizer: bigint, start: int, windows: int, again: boolean>>"
+_RUN_TYPE = pa.list_(pa.struct([("minimizer", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
+                               ("again", pa.bool_())]))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the runs of windows that share a minimizer."""
+    """Per text the runs of windows that share a minimizer, and whether it occurs again within the run."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = Words(part.column("text"))
             values, _ = words.grams(words.hashes(), GRAM)
             at = lowest(values, WINDOW - GRAM + 1)
             inside = words.text[:len(at)] == words.text[WINDOW - 1:WINDOW - 1 + len(at)]
-            begins = np.flatnonzero(inside & (np.diff(at, prepend=-1) != 0) | inside & ~np.append(False, inside[:-1]))
+            least = values[at]
+            new = np.append(True, least[1:] != least[:-1])[:len(at)]
+            begins = np.flatnonzero(inside & (new | ~np.append(False, inside[:-1])[:len(at)]))
             stops = np.flatnonzero(inside & ~np.append(inside[1:], False)) + 1
             ends = np.minimum(np.append(begins[1:], len(at)), stops[np.searchsorted(stops, begins, side="right")]
                               if len(stops) else 0)
             text = words.text[begins]
             runs = pa.StructArray.from_arrays(
-                [pa.array(values[at[begins]].view(np.int64)), pa.array((begins - words.first[text]).astype(np.int32)),
-                 pa.array((ends - begins).astype(np.int32))], fields=list(_RUN_TYPE.value_type))
+                [pa.array(least[begins].view(np.int64)), pa.array((begins - words.first[text]).astype(np.int32)),
+                 pa.array((ends - begins).astype(np.int32)), pa.array(at[begins] != at[ends - 1])], fields=list(_RUN_TYPE.value_type))
             offsets = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.ListArray.from_arrays(offsets, runs).cast(_RUN_TYPE)],
@@ -94,11 +97,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, begins, ends, digests = [], [], [], []
         copies = Counter(packed)
         windows = {p: _windows(p) for p in copies}
-        if len(copies) > 1:
-            every = sorted(w for held in windows.values() for w in held)
-            repeated = {a for a, b in zip(every, every[1:]) if a == b}
-        else:
-            repeated = set()
+        every = sorted(w for held in windows.values() for w in held)
+        repeated = {a for a, b in zip(every, every[1:]) if a == b}
         seen = set()
         shared = group.column("shared").to_pylist()
         for row, p in enumerate(packed):
@@ -170,7 +170,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keys = f"doc_id {id_type}, text_key bigint"
     runs = (written(texts.mapInArrow(_runs, f"{keys}, runs {_RUNS}"), "passages")
             .select("doc_id", "text_key", F.explode("runs").alias("r")).select("doc_id", "text_key", "r.*"))
-    frequent = runs.groupBy("minimizer").agg(F.count("*").alias("n")).where("n > 1")
+    frequent = runs.groupBy("minimizer").agg(F.expr("sum(if(again, 2, 1))").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / BUCKET)
     wanted = (runs.join(frequent, "minimizer")
               .withColumn("bucket", F.xxhash64("minimizer", F.pmod(F.xxhash64("doc_id", "text_key", "start"), parts)))
