@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm.graphs import sorted_groups, written
+from flowsight.llm.graphs import merged, sorted_groups, written
 from flowsight.llm.words import Words, lowest, slices
 from flowsight.session import table_path
 
@@ -179,7 +179,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     strings = _with_texts(texts, wanted).mapInArrow(
         _strings, f"{keys}, bucket bigint, shared boolean, start int, words binary")
     found = written(strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _count, f"{keys}, begin int, end int, digest binary"), "passages")
+        lambda batches: merged(_count(batches)), f"{keys}, begin int, end int, digest binary"), "passages")
     open_ = found.where("digest IS NOT NULL")
     twice = open_.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     ranges = (found.where("digest IS NULL").drop("digest").unionByName(open_.join(twice, "digest").drop("digest"))
