@@ -341,3 +341,21 @@ SENDER_FANOUT_SQL = """
 SELECT src_ip, count(*) AS n, count(DISTINCT dst_ip) AS n_dst_ips, count(DISTINCT dst_port) AS n_dst_ports
 FROM flow_records GROUP BY src_ip
 """
+
+
+def sender_interval_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and UTC hour of day, flows and forward packets: periodic senders stand out.
+
+    Flows without a time are left out; all days count together.
+    """
+    hour = F.pmod(F.floor(F.unix_seconds("ts") / 3600), F.lit(24)).cast("int")
+    return (read_flow_records(spark, data_dir).where(F.col("ts").isNotNull())
+            .groupBy("src_ip", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("total_fwd_packet").cast("double")).alias("fwd_packets")))
+
+
+SENDER_INTERVAL_HEATMAP_SQL = """
+SELECT src_ip, CAST(extract(hour FROM ts) AS INTEGER) AS hour, count(*) AS n,
+       sum(CAST(total_fwd_packet AS DOUBLE)) AS fwd_packets
+FROM flow_records WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -192,3 +192,7 @@ def test_published_messages_decode_back(spark, sf0001):
     decoded = decode_flow_messages(landed).select("src_ip", "dst_ip", "ts", "total_fwd_packet", "flow_bytes_s",
                                                   "label1", "label2")
     assert_same(decoded, messages.JSON_ROUND_TRIP_SQL, sf0001)
+
+
+def test_sender_interval_heatmap(spark, sf001):
+    assert_same(traffic.sender_interval_heatmap(spark, sf001), traffic.SENDER_INTERVAL_HEATMAP_SQL, sf001)
