@@ -5,7 +5,9 @@ Examples::
     python -m flowsight.cli report --data /data/flows --address 10.152.152.11
     python -m flowsight.cli job source_packet_stats --data /data/flows --out /data/reports/sources
     python -m flowsight.cli monitor --topic-dir /data/topic --tables /data/monitor --interval 2
+    python -m flowsight.cli land --csv /data/capture.csv --data /data/flows
     python -m flowsight.cli train --data /data/flows --model /data/models/tunnel
+    python -m flowsight.cli classify --topic-dir /data/topic --model /data/models/tunnel --tables /data/accuracy
 
 Outputs are written as Parquet, or shown with ``--show``.
 """
@@ -14,9 +16,17 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame, SparkSession
+
+from flowsight.models import training
 from flowsight.plans import messages, models, quality, traffic
 from flowsight.schema import DEFAULT_ADDRESS, DEFAULT_CATEGORY, DEFAULT_END, DEFAULT_START
 from flowsight.session import build_session, work_path
+from flowsight.sources.capture_csv import land_flow_records
+from flowsight.sources.messages import read_message_stream
+from flowsight.streaming import scoring
+from flowsight.streaming.monitor import start_monitor
+from flowsight.streaming.sinks import monitor_tables
 
 JOB_MODULES = (traffic, quality, messages, models)
 
@@ -29,6 +39,13 @@ def _job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.kafka_servers:
+        return read_message_stream(spark, "", "kafka", **{"kafka.bootstrap.servers": args.kafka_servers,
+                                                          "subscribe": args.topic})
+    return read_message_stream(spark, args.topic_dir, "parquet")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flowsight")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -47,13 +64,20 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--show", action="store_true")
 
     monitor = sub.add_parser("monitor", help="run the traffic monitor continuously")
-    monitor.add_argument("--topic-dir", help="folder of landed topic files")
-    monitor.add_argument("--kafka-servers")
-    monitor.add_argument("--topic", default="flows")
-    monitor.add_argument("--tables", required=True, help="storage folder of the result tables")
-    monitor.add_argument("--namespace", default="flow_monitor")
     monitor.add_argument("--address", default=DEFAULT_ADDRESS)
-    monitor.add_argument("--interval", type=int, default=2)
+    classify = sub.add_parser("classify", help="score the topic with a saved classifier continuously")
+    classify.add_argument("--model", required=True)
+    for live, namespace in ((monitor, "flow_monitor"), (classify, "flow_classifier")):
+        live.add_argument("--topic-dir", help="folder of landed topic files")
+        live.add_argument("--kafka-servers")
+        live.add_argument("--topic", default="flows")
+        live.add_argument("--tables", required=True, help="storage folder of the result tables")
+        live.add_argument("--namespace", default=namespace)
+        live.add_argument("--interval", type=int, default=2)
+
+    land = sub.add_parser("land", help="land a capture CSV as the flow table that reports and trainer read")
+    land.add_argument("--csv", required=True)
+    land.add_argument("--data", required=True)
 
     train = sub.add_parser("train", help="train, evaluate and save the tunnel classifier")
     train.add_argument("--data", required=True)
@@ -73,19 +97,16 @@ def main(argv: list[str] | None = None) -> None:
         if args.show or not args.out:
             result.show(50, truncate=False)
     elif args.command == "monitor":
-        from flowsight.sources.messages import read_message_stream
-        from flowsight.streaming.monitor import start_monitor
-        from flowsight.streaming.sinks import monitor_tables
-
-        if args.kafka_servers:
-            stream = read_message_stream(spark, "", "kafka", **{"kafka.bootstrap.servers": args.kafka_servers,
-                                                                 "subscribe": args.topic})
-        else:
-            stream = read_message_stream(spark, args.topic_dir, "parquet")
         tables = monitor_tables(args.namespace, args.tables)
-        query = start_monitor(stream, tables, work_path(spark, "checkpoints", args.namespace), args.address,
-                              args.interval, processing_time=f"{args.interval} seconds")
-        query.awaitTermination()
+        start_monitor(_topic(spark, args), tables, work_path(spark, "checkpoints", args.namespace), args.address,
+                      args.interval, processing_time=f"{args.interval} seconds").awaitTermination()
+    elif args.command == "classify":
+        table = scoring.accuracy_table(args.namespace, args.tables)
+        scoring.start_classifier(_topic(spark, args), training.load(args.model), table,
+                                 work_path(spark, "checkpoints", args.namespace), args.interval,
+                                 processing_time=f"{args.interval} seconds").awaitTermination()
+    elif args.command == "land":
+        land_flow_records(spark, args.csv, args.data)
     elif args.command == "train":
         models.train_tunnel_classifier(spark, args.data, args.model).show(truncate=False)
 

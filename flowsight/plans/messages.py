@@ -121,10 +121,12 @@ def dedup_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     First means smallest arrival_ts, then partition, then offset; ``min`` of a
     struct picks it inside the aggregate, so copies are combined map-side.
+    Texts are grouped by their 256-bit digest, which sorts faster than they do.
     """
     msgs = M.with_parsed(read_flow_messages(spark, data_dir)).where(M.is_well_formed())
     first = F.min(F.struct("arrival_ts", "partition", "offset"))
-    return (msgs.groupBy("value").agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
+    return (msgs.groupBy(F.unhex(F.sha2("value", 256)).alias("digest"))
+            .agg(first.alias("f"), F.any_value("value").alias("value"), F.count(F.lit(1)).alias("copies"))
             .select("f.partition", "f.offset", "f.arrival_ts", "value", "copies"))
 
 

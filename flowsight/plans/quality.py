@@ -1,13 +1,15 @@
 """Data-quality reports over the flow table.
 
-Per-feature counts are computed as one wide aggregate (four counters for each
-of the 76 features) in a single pass, and only the one-row result is turned
-into 76 rows; unpivoting first would multiply the scanned rows by 76.
+Per-feature counts are wide aggregates, each over a part of the features and
+their columns alone, and only the one-row results are turned into rows;
+unpivoting first would multiply the scanned rows by 76.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions.numbers import is_infinite, is_nan, rate_text_value
@@ -23,13 +25,17 @@ _DEC = r"'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
 def duplicate_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of flow rows equal in every column, with more than one row.
 
-    Rows are grouped on all columns (nulls equal to nulls, text exact); Spark
-    combines copies on the map side before the shuffle.  Output per group:
-    flow_id, src_ip, ts and ``copies``.
+    Rows are grouped on two 64-bit hashes of all columns (nulls equal to nulls,
+    text exact), so the shuffle carries the hashes and the three columns
+    reported, not all 85.  In 10^11 rows, two different ones share both hashes
+    with a probability below 10^-16.  Output per group: flow_id, src_ip, ts and ``copies``.
     """
     flows = read_flow_records(spark, data_dir)
-    cols = [f.name for f in FLOW_RECORDS_SCHEMA.fields]
-    return (flows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    names = [f.name for f in FLOW_RECORDS_SCHEMA.fields]
+    # A null leaves a hash as it was, so which columns are null is hashed as well.
+    content = [*names, *[F.col(c).isNull() for c in names]]
+    return (flows.groupBy(*[F.xxhash64(F.lit(seed), *content).alias(f"hash{seed}") for seed in (1, 2)])
+            .agg(*[F.any_value(c).alias(c) for c in ("flow_id", "src_ip", "ts")], F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("flow_id", "src_ip", "ts", "copies"))
 
@@ -73,34 +79,24 @@ SELECT label1, n, n_usable, n - n_usable AS n_dropped FROM (
 """
 
 
-def non_finite_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_finite_feature_counts(spark: SparkSession, data_dir: str, features_per_scan: int = 19) -> DataFrame:
     """Per feature (76 rows): null, NaN, infinite and unreadable-text counts.
 
-    Each row's 76 feature states are coded in one small array (0 finite,
-    1 null, 2 NaN, 3 infinite, 4 unreadable text), exploded by position and
-    counted per position, partially on each task.
+    Each aggregate covers ``features_per_scan`` features and scans only their
+    columns, which keeps it small enough for generated code.
     """
     flows = read_flow_records(spark, data_dir)
-    codes = []
-    for c in FEATURES:
-        if c in RATE_TEXT_FEATURES:
-            value = rate_text_value(c, "double")
-            unreadable = F.col(c).isNotNull() & value.isNull()
-        else:
-            value = F.col(c)
-            unreadable = F.lit(False)
-        codes.append(F.when(F.col(c).isNull(), 1).when(is_nan(value), 2).when(is_infinite(value), 3)
-                     .when(unreadable, 4).otherwise(0).cast("tinyint"))
-    names = F.array(*[F.lit(c) for c in FEATURES])
-    per_feature = (flows.select(F.posexplode(F.array(*codes)).alias("i", "code"))
-                   .groupBy("i")
-                   .agg(*[F.count_if(F.col("code") == k).alias(name)
-                          for k, name in ((1, "n_null"), (2, "n_nan"), (3, "n_inf"), (4, "n_unreadable"))]))
-    every = spark.range(len(FEATURES)).select(F.col("id").cast("int").alias("i"))
-    return (every.join(per_feature, "i", "left")
-            .select(F.get(names, F.col("i")).alias("feature"),
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("n_null", "n_nan", "n_inf", "n_unreadable")]))
+
+    def counts(c: str) -> Column:
+        value = rate_text_value(c, "double") if c in RATE_TEXT_FEATURES else F.col(c)
+        unreadable = F.count_if(F.col(c).isNotNull() & value.isNull()) if c in RATE_TEXT_FEATURES else F.lit(0)
+        return F.struct(F.lit(c).alias("feature"), F.count_if(F.col(c).isNull()).alias("n_null"),
+                        F.count_if(is_nan(value)).alias("n_nan"), F.count_if(is_infinite(value)).alias("n_inf"),
+                        unreadable.cast("bigint").alias("n_unreadable"))
+
+    parts = [flows.agg(F.array(*[counts(c) for c in FEATURES[i:i + features_per_scan]]).alias("features"))
+             for i in range(0, len(FEATURES), features_per_scan)]
+    return reduce(DataFrame.union, parts).select(F.inline("features"))
 
 
 def _nonfinite_duck(c: str) -> str:

@@ -2,7 +2,7 @@
 
 Each job reads ``flow_messages`` as a stream, keeps its state and progress in
 a checkpoint under the cluster's shared folder, writes its results to keyed
-result tables with idempotent upserts, and returns the result table.  Called
+result tables batch by batch, and returns the result table.  Called
 this way a job processes everything available and stops; the same building
 blocks run continuously with a processing-time trigger (see ``cli``).
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowsight.functions import json as J
 from flowsight.operators import messages as M
 from flowsight.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from flowsight.operators.ranking import top_k_per_group
+from flowsight.operators.ranking import top_k_per_group, widen_top_k
 from flowsight.operators.stats import measure_exprs
 from flowsight.plans.messages import DUCK_CLASSIFIED, duck_number, duck_string
 from flowsight.schema import DEFAULT_ADDRESS, DEFAULT_INTERVAL_SECONDS, RAW_MEASURE
@@ -27,7 +27,7 @@ from flowsight.sources.messages import read_topic_table_stream
 from flowsight.sources.tables import read_tracked_addresses, watched_addresses
 from flowsight.streaming.monitor import monitor_view, start_monitor
 from flowsight.streaming.runner import run_available
-from flowsight.streaming.sinks import HOUR, ResultTable, monitor_tables
+from flowsight.streaming.sinks import ResultTable, monitor_tables
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,8 @@ class RunSpace:
     root: str
     namespace: str
 
-    def table(self, name: str, columns, key=("interval_start",), time_key="interval_start", **options) -> ResultTable:
-        return ResultTable(f"{self.namespace}.{name}", f"{self.root}/tables/{name}", tuple(columns), tuple(key),
-                           time_key, **options)
+    def table(self, name: str, columns, key=("interval_start",)) -> ResultTable:
+        return ResultTable(f"{self.namespace}.{name}", f"{self.root}/tables/{name}", tuple(columns), tuple(key))
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -51,15 +50,23 @@ def new_run(spark: SparkSession, job: str) -> RunSpace:
 
 
 @dataclass
-class UpsertWriter:
-    """``foreachBatch`` writer that upserts each batch into one result table."""
+class KeyedWriter:
+    """``foreachBatch`` writer of one result table."""
 
     table: ResultTable
     stamp: bool = False
 
+    def rows(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumn("written_at", F.current_timestamp()) if self.stamp else batch
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("written_at", F.current_timestamp()) if self.stamp else batch
-        self.table.upsert(rows)
+        rows = self.rows(batch).persist()
+        try:
+            count = rows.count()
+            if count:
+                self.table.write_batch(rows, batch_id, count)
+        finally:
+            rows.unpersist()
 
 
 def decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +83,38 @@ def event_window(seconds: int):
 
 
 def run_keyed(spark: SparkSession, job: str, aggregated: DataFrame, columns, key=("interval_start",),
-              time_key="interval_start", stamp: bool = False) -> DataFrame:
+              stamp: bool = False) -> DataFrame:
     """Run a streaming aggregate into a new keyed result table until the input is used up; return the table."""
     run = new_run(spark, job)
-    table = run.table(job, columns, key, time_key)
+    table = run.table(job, columns, key)
     table.ensure(spark)
-    run_available(aggregated, UpsertWriter(table, stamp), run.checkpoint(job))
+    run_available(aggregated, KeyedWriter(table, stamp), run.checkpoint(job))
     return table.read(spark)
 
 
+@dataclass
+class TopWriter(KeyedWriter):
+    """Keeps, per window, the k senders with the highest counts among those a batch saw.
+
+    Counts only grow and arrive in full, so a sender of the final top k was among
+    the top k of the last batch that saw it.
+    """
+
+    k: int = 3
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        return top_k_per_group(batch, [self.table.key[0]], "src_ip", self.k)
+
+
+def run_top(spark: SparkSession, job: str, counts: DataFrame, start: str, k: int) -> DataFrame:
+    """Rank the senders of a stream of (``start``, src_ip, n) counts: the first k per window."""
+    run = new_run(spark, job)
+    table = run.table(job, ((start, "TIMESTAMP"), ("src_ip", "STRING"), ("n", "BIGINT")), (start, "src_ip"))
+    table.ensure(spark)
+    run_available(counts, TopWriter(table, k=k), run.checkpoint(job))
+    return top_k_per_group(table.read(spark), [start], "src_ip", k)
+
+
 _STATS_COLUMNS = (("n", "BIGINT"), ("max", "DOUBLE"), ("min", "DOUBLE"), ("avg", "DOUBLE"), ("std", "DOUBLE"))
 
 
@@ -118,9 +148,12 @@ def arrival_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEF
 
 def arrival_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per arrival interval holding well-formed messages: the top three senders, padded."""
-    monitor = traffic_monitor(spark, data_dir, DEFAULT_ADDRESS, seconds)
-    return (monitor.where(F.col("value1") > 0)
-            .select("interval_start", "address1", "address2", "address3", "value1", "value2", "value3"))
+    s = decoded_stream(spark, data_dir)
+    counts = (s.where(F.col("_good")).select("arrival_ts", J.json_string(M.parsed(), "Src IP").alias("src_ip"))
+              .groupBy(arrival_interval(seconds).alias("w"), "src_ip").agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("w.start").alias("interval_start"), "src_ip", "n"))
+    ranked = run_top(spark, "arrival_top_sources", counts, "interval_start", 3)
+    return widen_top_k(ranked, ["interval_start"], "src_ip", 3)
 
 
 def stream_message_counts(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
@@ -144,8 +177,8 @@ def stamp_results(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INT
 
 
 @dataclass
-class WatchListWriter(UpsertWriter):
-    """Upserts per-(interval, address) rows, keeping only watched addresses.
+class WatchListWriter(KeyedWriter):
+    """Writes per-(interval, address) rows, keeping only watched addresses.
 
     Used when the watch list is too large to broadcast: the stream aggregates
     every sender first, so the join here meets one row per (interval,
@@ -154,8 +187,8 @@ class WatchListWriter(UpsertWriter):
 
     watch: DataFrame | None = None
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch.join(self.watch, "address", "left_semi"), batch_id)
+    def rows(self, batch: DataFrame) -> DataFrame:
+        return batch.join(self.watch, "address", "left_semi")
 
 
 def stream_watch_list_stats(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS,
@@ -213,7 +246,7 @@ def stream_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEFA
              .select(F.col("w.start").alias("window_start"), "n", "max_fwd", "min_fwd", "avg_fwd", "std_fwd"))
     columns = (("window_start", "TIMESTAMP"), ("n", "BIGINT"), ("max_fwd", "DOUBLE"), ("min_fwd", "DOUBLE"),
                ("avg_fwd", "DOUBLE"), ("std_fwd", "DOUBLE"))
-    return run_keyed(spark, "stream_tracked_stats", stats, columns, key=("window_start",), time_key="window_start")
+    return run_keyed(spark, "stream_tracked_stats", stats, columns, key=("window_start",))
 
 
 def stream_approx_distinct_sources(spark: SparkSession, data_dir: str, seconds: int = 3600,
@@ -224,34 +257,7 @@ def stream_approx_distinct_sources(spark: SparkSession, data_dir: str, seconds:
            .agg(F.approx_count_distinct("src_ip", rsd).cast("double").alias("approx_sources"))
            .select(F.col("w.start").alias("window_start"), "approx_sources"))
     columns = (("window_start", "TIMESTAMP"), ("approx_sources", "DOUBLE"))
-    return run_keyed(spark, "stream_approx_distinct_sources", est, columns, key=("window_start",),
-                      time_key="window_start")
-
-
-@dataclass
-class RankedWriter:
-    """Upserts per-(window, sender) counts, then re-ranks the windows the batch touched."""
-
-    counts: ResultTable
-    ranks: ResultTable
-    k: int = 3
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.persist()
-        try:
-            if rows.isEmpty():
-                return
-            self.counts.upsert(rows)
-            touched = rows.select("window_start").distinct()
-            spans = [r[0] for r in touched.select(self.counts.span_of(F.col("window_start"))).distinct().collect()]
-            current = self.counts.read_spans(spark, spans).join(touched, "window_start", "left_semi")
-            ranked = top_k_per_group(current, ["window_start"], "src_ip", self.k).withColumn(
-                "rank", F.col("rank").cast("int"))
-            # Counts only grow, so a window never loses a rank it had before.
-            self.ranks.upsert(ranked)
-        finally:
-            rows.unpersist()
+    return run_keyed(spark, "stream_approx_distinct_sources", est, columns, key=("window_start",))
 
 
 def stream_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS,
@@ -260,15 +266,26 @@ def stream_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAUL
     rows = _event_rows(spark, data_dir, watermark)
     counts = (rows.groupBy(event_window(seconds).alias("w"), "src_ip").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "src_ip", "n"))
-    run = new_run(spark, "stream_top_sources")
-    count_table = run.table("window_senders", (("window_start", "TIMESTAMP"), ("src_ip", "STRING"), ("n", "BIGINT")),
-                            key=("window_start", "src_ip"), time_key="window_start", span_seconds=HOUR)
-    rank_table = run.table("top_sources", (("window_start", "TIMESTAMP"), ("rank", "INT"), ("src_ip", "STRING"),
-                                           ("n", "BIGINT")), key=("window_start", "rank"), time_key="window_start")
-    count_table.ensure(spark)
-    rank_table.ensure(spark)
-    run_available(counts, RankedWriter(count_table, rank_table, k), run.checkpoint("top_sources"))
-    return rank_table.read(spark)
+    ranked = run_top(spark, "stream_top_sources", counts, "window_start", k)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def monitor_late_arrivals(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS,
+                          delay_seconds: float = 600) -> DataFrame:
+    """Per arrival interval: well-formed messages, those later than a watermark delay, and the greatest lateness.
+
+    Lateness is arrival time minus flow time.  The counts tell what a watermark of that delay would drop.
+    """
+    s = decoded_stream(spark, data_dir)
+    flow_micros = J.json_integer(M.parsed(), "Timestamp") * F.lit(1_000_000)
+    late = (s.where(F.col("_good"))
+            .select("arrival_ts", ((F.unix_micros("arrival_ts") - flow_micros) / F.lit(1e6)).alias("lateness"))
+            .groupBy(arrival_interval(seconds).alias("w"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("lateness") > F.lit(float(delay_seconds))).alias("n_late"),
+                 F.max("lateness").alias("max_lateness_s"))
+            .select(F.col("w.start").alias("interval_start"), "n", "n_late", "max_lateness_s"))
+    columns = (("interval_start", "TIMESTAMP"), ("n", "BIGINT"), ("n_late", "BIGINT"), ("max_lateness_s", "DOUBLE"))
+    return run_keyed(spark, "monitor_late_arrivals", late, columns)
 
 
 def watermarked_window_counts(spark: SparkSession, data_dir: str, seconds: int = 3600,
@@ -301,6 +318,13 @@ msgs AS (
          CASE WHEN good THEN CAST(json_extract(jv, '$."Timestamp"') AS BIGINT) END AS epoch
   FROM classified)
 """
+MONITOR_LATE_ARRIVALS_SQL = DUCK_CLASSIFIED + """
+SELECT to_timestamp(floor(epoch_us(arrival_ts) / 2000000) * 2) AS interval_start, count(*) AS n,
+       count(*) FILTER (WHERE lateness > 600) AS n_late, max(lateness) AS max_lateness_s
+FROM (SELECT arrival_ts, epoch_us(arrival_ts) / 1e6 - CAST(json_extract(jv, '$."Timestamp"') AS BIGINT) AS lateness
+      FROM classified WHERE good)
+GROUP BY 1
+"""
 _STATS_SQL = "count(*) AS n, max(measure) AS max, min(measure) AS min, avg(measure) AS avg, stddev_pop(measure) AS std"
 
 ARRIVAL_TRACKED_STATS_SQL = _GOOD + f"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flowsight.functions import json as J
 from flowsight.functions.labels import tunnel_label
@@ -22,8 +23,9 @@ from flowsight.models.linear import DEFAULT_MODEL, LinearModel, prediction_from_
 from flowsight.operators import messages as M
 from flowsight.schema import DEFAULT_INTERVAL_SECONDS, FEATURES, RATE_TEXT_FEATURES, RAW_FEATURES
 from flowsight.sources.messages import read_topic_table_stream
-from flowsight.streaming.jobs import run_keyed, new_run
-from flowsight.streaming.runner import run_file_sink
+from flowsight.streaming.jobs import KeyedWriter, new_run, run_keyed
+from flowsight.streaming.runner import run_file_sink, start_foreach_batch
+from flowsight.streaming.sinks import ResultTable
 
 
 def message_features(messages: DataFrame) -> DataFrame:
@@ -118,12 +120,31 @@ def stream_accuracy_fixed_model(spark: SparkSession, data_dir: str, model: Linea
     return run_keyed(spark, "stream_accuracy_fixed_model", accuracy_per_interval(scored, seconds), _ACCURACY_COLUMNS)
 
 
+def accuracy_table(namespace: str, root: str) -> ResultTable:
+    """The classifier's accuracy per interval, in ``namespace``, stored under ``root``."""
+    return ResultTable(f"{namespace}.accuracy", f"{root}/accuracy", _ACCURACY_COLUMNS)
+
+
+def start_classifier(messages: DataFrame, model: PipelineModel, table: ResultTable, checkpoint: str,
+                     seconds: int = DEFAULT_INTERVAL_SECONDS, processing_time: str | None = None) -> StreamingQuery:
+    """Score a message stream with a loaded classifier, keeping its accuracy per arrival interval in ``table``.
+
+    ``processing_time`` (e.g. '2 seconds') keeps it running until stopped;
+    without it the query processes everything available and stops.  Started
+    again with the same table and checkpoint, it goes on where it was.
+    """
+    table.ensure(messages.sparkSession)
+    accuracy = accuracy_per_interval(model.transform(message_flow_rows(messages)), seconds)
+    return start_foreach_batch(accuracy, KeyedWriter(table), checkpoint, "update", processing_time)
+
+
 def classification_accuracy(spark: SparkSession, messages: DataFrame, model: PipelineModel,
                             seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
-    """Per arrival interval accuracy of a loaded classifier over a message stream."""
-    scored = model.transform(message_flow_rows(messages))
-    return run_keyed(spark, "stream_classification_accuracy", accuracy_per_interval(scored, seconds),
-                      _ACCURACY_COLUMNS)
+    """Per arrival interval accuracy of a loaded classifier over all available messages."""
+    run = new_run(spark, "classification_accuracy")
+    table = accuracy_table(run.namespace, f"{run.root}/tables")
+    start_classifier(messages, model, table, run.checkpoint("accuracy"), seconds).awaitTermination()
+    return table.read(spark)
 
 
 def stream_classification_accuracy(spark: SparkSession, data_dir: str, model_path: str | None = None,

@@ -1,27 +1,25 @@
-"""Result tables keyed by interval start, written idempotently.
-
-A result table is a Parquet table in the session catalog, partitioned by a
-coarse span of its time key (a day for one-row-per-interval tables, an hour
-for the per-sender table).  ``upsert`` replaces rows by key: it reads the affected
-hour partitions, keeps the rows whose keys are not in the new batch, adds the
-new rows and overwrites just those partitions (dynamic partition overwrite).
-Writing the same batch twice, or a redelivered subset of intervals, therefore
-leaves one row per key.  Streams call it from ``foreachBatch``; a batch
-replayed after a failure rewrites the same rows.
+"""Result tables keyed by interval start, written one batch at a time.
+
+A result table is a Parquet table in the session catalog.  Every write appends
+its rows under its own ``batch_id`` partition and touches no other, so the cost
+of a batch follows the batch, not the table, and a crash cannot harm earlier
+results.  A batch replayed after a failure replaces its own partition.  Reading
+keeps, for each key, the row of the latest batch: a redelivered interval
+replaces the one before.  A table belongs to one stream checkpoint, whose batch
+numbers it carries.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "key_span"
-# Tables already created in this process, so per-batch writes skip the DDL.
-_ENSURED: set = set()
-DAY = 86400
-HOUR = 3600
+from flowsight.operators.ranking import top_k_per_group, widen_top_k
+
+BATCH = "batch_id"
+ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,8 +30,6 @@ class ResultTable:
     location: str
     columns: tuple[tuple[str, str], ...]
     key: tuple[str, ...] = ("interval_start",)
-    time_key: str = "interval_start"
-    span_seconds: int = DAY
 
     @property
     def column_names(self) -> list[str]:
@@ -41,131 +37,72 @@ class ResultTable:
 
     @property
     def schema_ddl(self) -> str:
-        return ", ".join(f"`{c}` {t}" for c, t in self.columns)
+        return ", ".join(f"`{c}` {t}" for c, t in self.columns) + f", {BATCH} BIGINT"
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the namespace and the table when absent; an existing table is left intact."""
-        marker = (id(spark.sparkContext), spark.catalog.currentCatalog(), self.name, self.location)
-        if marker in _ENSURED and spark.catalog.tableExists(self.name):
-            return
         db = self.name.split(".")[0] if "." in self.name else None
         if db:
             # The namespace lives beside its tables on the shared storage.
             parent = self.location.rstrip("/").rsplit("/", 1)[0]
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{parent}'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema_ddl}, {BUCKET} BIGINT) USING parquet "
-                  f"PARTITIONED BY ({BUCKET}) LOCATION '{self.location}'")
-        _ENSURED.add(marker)
-
-    def bucket(self) -> Column:
-        return self.span_of(F.col(self.time_key))
-
-    def span_of(self, ts: Column) -> Column:
-        """Partition value of a time key: the ordinal of its span since 1970-01-01."""
-        return F.floor(F.unix_seconds(ts) / F.lit(self.span_seconds)).cast("bigint")
-
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.location)
-        return jvm, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def existing_spans(self, spark: SparkSession, spans: list[int] | None = None) -> list[int]:
-        """Spans that have a partition folder; only ``spans`` are checked when given."""
-        jvm, fs = self._fs(spark)
-        if spans is not None and len(spans) <= 8:
-            return [s for s in spans if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.location}/{BUCKET}={s}"))]
-        if spans is not None:
-            wanted = set(spans)
-            return [s for s in self.existing_spans(spark) if s in wanted]
-        root = jvm.org.apache.hadoop.fs.Path(self.location)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def read_spans(self, spark: SparkSession, spans: list[int]) -> DataFrame:
-        """Rows of the given spans, read from their partition folders only."""
-        present = self.existing_spans(spark, sorted(set(spans)))
-        schema = f"{self.schema_ddl}, {BUCKET} BIGINT"
-        if not present:
-            return spark.createDataFrame([], schema)
-        paths = [f"{self.location}/{BUCKET}={s}" for s in present]
-        return spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
-
-    def spans_between(self, first_seconds: int, last_seconds: int) -> list[int]:
-        """Partition values covering time keys from ``first_seconds`` to ``last_seconds``."""
-        return list(range(first_seconds // self.span_seconds, last_seconds // self.span_seconds + 1))
-
-    def merge(self, rows: DataFrame, spans: list[int] | None = None) -> DataFrame | None:
-        """The touched partitions' rows after replacing keys found in ``rows`` (persisted).
-
-        ``spans``, when the caller knows them, must cover every row's key.
-        The caller writes the result with :meth:`write_merged` and then
-        unpersists it.  None when ``rows`` touches no partition.
-        """
-        spark = rows.sparkSession
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema_ddl}) USING parquet "
+                  f"PARTITIONED BY ({BATCH}) LOCATION '{self.location}'")
+
+    def write_batch(self, rows: DataFrame, batch_id: int, count: int | None = None) -> None:
+        """Write ``rows`` as the whole content of one batch; ``count``, when known, sizes the files."""
+        rows = rows.select(*self.column_names)
+        if count is not None:
+            rows = rows.coalesce(count // ROWS_PER_FILE + 1)
+        (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.location))
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """One row per key out of the rows of all batches: that of the latest batch."""
+        values = [c for c in self.column_names if c not in self.key]
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
+        return latest.select(*self.key, "latest.*").select(*self.column_names)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's current rows, with every written batch registered in the catalog."""
         self.ensure(spark)
-        rows = rows.select(*self.column_names).withColumn(BUCKET, self.bucket())
-        if spans is None:
-            # The spans a batch touches are few (a batch covers a bounded stretch
-            # of time), so they are read as a literal list of partition folders.
-            spans = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not spans:
+        if self._has_files(spark):
+            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            spark.sql(f"REFRESH TABLE {self.name}")
+        return self.current(spark.table(self.name))
+
+    def _has_files(self, spark: SparkSession) -> bool:
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.location)
+        return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root)
+
+    def key_range_seconds(self, spark: SparkSession, before_batch: int) -> tuple[int, int] | None:
+        """Least and greatest interval start of the batches before ``before_batch``, in epoch seconds."""
+        if not self._has_files(spark):
             return None
-        if not self.existing_spans(spark, sorted(set(spans))):
-            # Nothing written yet where these rows go: the batch is the content.
-            return rows.select(*self.column_names, BUCKET).persist()
-        current = self.read_spans(spark, spans)
-        cond = None
-        for k in self.key:
-            c = current[k].eqNullSafe(rows[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(rows.select(*self.key), cond, "left_anti")
-        return kept.select(*self.column_names, BUCKET).unionByName(rows.select(*self.column_names, BUCKET)).persist()
-
-    def write_merged(self, merged: DataFrame) -> None:
-        """Overwrite exactly the partitions present in ``merged``."""
-        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.location))
-
-    def upsert(self, rows: DataFrame, spans: list[int] | None = None) -> None:
-        """Replace the table's rows that share a key with ``rows``, then add ``rows``.
-
-        Only the partitions ``rows`` falls into are read and rewritten, by
-        path, so the cost follows the batch, not the size of the table.
-        """
-        rows = rows.persist()
-        try:
-            merged = self.merge(rows, spans)
-            if merged is not None:
-                self.write_merged(merged)
-                merged.unpersist()
-        finally:
-            rows.unpersist()
-
-    def sync_catalog(self, spark: SparkSession) -> None:
-        """Register partition folders written by path with the catalog table."""
-        self.ensure(spark)
-        spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE {self.name}")
+        start = F.unix_seconds("interval_start")
+        found = (spark.read.schema(self.schema_ddl).parquet(self.location).where(F.col(BATCH) < before_batch)
+                 .agg(F.min(start), F.max(start)).first())
+        return None if found[0] is None else (found[0], found[1])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table through the catalog, with every written partition registered."""
-        self.sync_catalog(spark)
-        return spark.table(self.name).select(*self.column_names)
 
-    def key_range_seconds(self, spark: SparkSession) -> tuple[int | None, int | None]:
-        """Least and greatest time key written so far, in epoch seconds (reads the outer partitions only)."""
-        spans = self.existing_spans(spark)
-        if not spans:
-            return None, None
-        key = F.unix_seconds(F.col(self.time_key))
-        found = self.read_spans(spark, sorted({spans[0], spans[-1]})).agg(F.min(key), F.max(key)).first()
-        return found[0], found[1]
+@dataclass(frozen=True)
+class PopularityTable(ResultTable):
+    """Top three senders per interval, each batch giving those among the senders it saw.
+
+    A sender's count only grows, and a batch writes it in full.  So a sender of
+    the final top three was among the top three of the last batch that saw it,
+    and the largest count of each written sender decides the ranking.
+    """
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        places = F.array(*[F.struct(F.col(f"address{i}").alias("src_ip"), F.col(f"value{i}").alias("n"))
+                           for i in (1, 2, 3)])
+        counts = (rows.select("interval_start", F.explode(places).alias("place"))
+                  .groupBy("interval_start", F.col("place.src_ip").alias("src_ip")).agg(F.max("place.n").alias("n")))
+        top = widen_top_k(top_k_per_group(counts, ["interval_start"], "src_ip", 3), ["interval_start"], "src_ip", 3)
+        written = rows.groupBy("interval_start").agg(F.max("written_at").alias("written_at"))
+        return top.join(written, "interval_start").select(*self.column_names)
 
 
 # --- the monitor's result tables ------------------------------------------------
@@ -178,21 +115,15 @@ POPULARITY_COLUMNS = (
     ("interval_start", "TIMESTAMP"), ("address1", "STRING"), ("address2", "STRING"), ("address3", "STRING"),
     ("value1", "BIGINT"), ("value2", "BIGINT"), ("value3", "BIGINT"), ("written_at", "TIMESTAMP"),
 )
-# Per interval and sender: the running aggregates the rankings are built from.
-SENDER_COLUMNS = (
-    ("interval_start", "TIMESTAMP"), ("src_ip", "STRING"), ("n", "BIGINT"),
-    ("max", "DOUBLE"), ("min", "DOUBLE"), ("avg", "DOUBLE"), ("std", "DOUBLE"),
-)
 
 
 @dataclass(frozen=True)
 class MonitorTables:
     ip_tracker: ResultTable
-    popularity: ResultTable
-    senders: ResultTable
+    popularity: PopularityTable
 
     def ensure(self, spark: SparkSession) -> None:
-        for table in (self.ip_tracker, self.popularity, self.senders):
+        for table in (self.ip_tracker, self.popularity):
             table.ensure(spark)
 
 
@@ -200,9 +131,7 @@ def monitor_tables(namespace: str, root: str) -> MonitorTables:
     """The monitor's tables in ``namespace``, stored under ``root``."""
     return MonitorTables(
         ip_tracker=ResultTable(f"{namespace}.ip_tracker", f"{root}/ip_tracker", IP_TRACKER_COLUMNS),
-        popularity=ResultTable(f"{namespace}.popularity", f"{root}/popularity", POPULARITY_COLUMNS),
-        senders=ResultTable(f"{namespace}.interval_senders", f"{root}/interval_senders", SENDER_COLUMNS,
-                            key=("interval_start", "src_ip"), span_seconds=HOUR),
+        popularity=PopularityTable(f"{namespace}.popularity", f"{root}/popularity", POPULARITY_COLUMNS),
     )
 
 

@@ -196,3 +196,41 @@ def test_published_messages_decode_back(spark, sf0001):
 
 def test_sender_interval_heatmap(spark, sf001):
     assert_same(traffic.sender_interval_heatmap(spark, sf001), traffic.SENDER_INTERVAL_HEATMAP_SQL, sf001)
+
+
+def test_reports_from_a_landed_capture(spark, sf001):
+    """The flow table written as a capture CSV and landed again gives the same flows and report."""
+    from flowsight.schema import CAPTURE_TEXT_SCHEMA
+    from flowsight.session import new_run_path
+    from flowsight.sources import capture_csv
+    from flowsight.sources.tables import read_flow_records
+
+    root = new_run_path(spark, "test_landing")
+    flows = read_flow_records(spark, sf001)
+    text = flows.withColumn("timestamp", F.unix_seconds("ts")).select(
+        *[F.col(f.name).cast("string").alias(f.name) for f in CAPTURE_TEXT_SCHEMA.fields])
+    capture_csv.write_capture_csv(text, f"{root}/capture")
+    capture_csv.land_flow_records(spark, f"{root}/capture", f"{root}/data")
+    capture_csv.land_flow_records(spark, f"{root}/capture", f"{root}/data")  # landed already: nothing is written
+    assert sorted(traffic.address_report(spark, f"{root}/data").collect()) == \
+        sorted(traffic.address_report(spark, sf001).collect())
+    landed = read_flow_records(spark, f"{root}/data")
+    assert landed.schema == flows.schema and landed.count() == flows.count()
+    # A capture has whole seconds, and no text that is empty rather than absent.
+    columns = ["flow_id", "src_port", "total_fwd_packet", F.unix_seconds("ts"), F.nullif("flow_bytes_s", F.lit(""))]
+    assert landed.select(columns).exceptAll(flows.select(columns)).count() == 0
+
+
+def test_capture_with_other_columns_is_refused(spark, tmp_path):
+    """A made-up capture whose first two header fields are swapped."""
+    from flowsight.schema import RAW_CAPTURE_FIELDS
+    from flowsight.sources.capture_csv import read_capture_csv
+
+    first, second, *rest = RAW_CAPTURE_FIELDS
+    path = tmp_path / "capture.csv"
+    path.write_text(",".join([first, second, *rest]) + "\n" + ",".join("1" for _ in RAW_CAPTURE_FIELDS) + "\n")
+    assert read_capture_csv(spark, str(path)).count() == 1
+    path = tmp_path / "swapped.csv"
+    path.write_text(",".join([second, first, *rest]) + "\n" + ",".join("1" for _ in RAW_CAPTURE_FIELDS) + "\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_capture_csv(spark, str(path)).collect()

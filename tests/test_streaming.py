@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same, duck_rows
 from flowsight.session import new_run_path
 from flowsight.streaming import ingest, jobs, scoring
+from flowsight.streaming.monitor import MonitorWriter
 from flowsight.streaming.sinks import ResultTable, ensure_result_tables
 from flowsight.plans.messages import DUCK_CLASSIFIED
 
@@ -22,6 +23,7 @@ CASES = [
     (jobs.stream_tracked_stats, jobs.STREAM_TRACKED_STATS_SQL),
     (jobs.stream_top_sources, jobs.STREAM_TOP_SOURCES_SQL),
     (jobs.arrival_top_sources, jobs.ARRIVAL_TOP_SOURCES_SQL),
+    (jobs.monitor_late_arrivals, jobs.MONITOR_LATE_ARRIVALS_SQL),
     (ingest.ingest_flow_messages, ingest.INGEST_FLOW_MESSAGES_SQL),
     (scoring.stream_score_fixed_model, scoring.STREAM_SCORE_FIXED_MODEL_SQL),
     (scoring.stream_accuracy_fixed_model, scoring.STREAM_ACCURACY_FIXED_MODEL_SQL),
@@ -68,20 +70,39 @@ def test_stream_classification_accuracy(spark, sf001):
     assert n > 0 and correct / n * 100 >= 88
 
 
-def test_result_table_upsert_replaces_rows(spark):
+def test_result_table_keeps_the_latest_row_of_each_key(spark):
     root = new_run_path(spark, "test_sink")
     ns = f"flowsight_test_{uuid.uuid4().hex[:8]}"
     table = ResultTable(f"{ns}.t", f"{root}/t", (("interval_start", "TIMESTAMP"), ("v", "BIGINT")))
     table.ensure(spark)
     table.ensure(spark)  # a second call leaves the table intact
+    assert table.read(spark).count() == 0 and table.key_range_seconds(spark, 5) is None
     # Made-up intervals and values for the test.
     rows = spark.createDataFrame([(0, 1), (2, 2), (7200, 3)], "s long, v long").select(
         F.timestamp_seconds("s").alias("interval_start"), "v")
-    table.upsert(rows)
-    table.upsert(rows.where("v = 2").withColumn("v", F.lit(20)))  # a redelivered, corrected interval
-    table.upsert(rows.where("v = 3"))
+    table.write_batch(rows, 0)
+    table.write_batch(rows.where("v = 3"), 1)
+    table.write_batch(rows.where("v = 2").withColumn("v", F.lit(20)), 1)  # the batch replayed, with other rows
     got = sorted((r.interval_start, r.v) for r in table.read(spark).collect())
     assert [v for _, v in got] == [1, 20, 3]
+    assert table.key_range_seconds(spark, 1) == (0, 7200)
+
+
+def test_top_senders_merge_over_batches(spark):
+    """Made-up counts: each batch writes the best of the senders it saw, with their full counts so far."""
+    tables = ensure_result_tables(spark, f"flowsight_test_{uuid.uuid4().hex[:8]}", new_run_path(spark, "test_top"))
+    writer = MonitorWriter(tables, seconds=2)
+
+    def batch(*counts):
+        return spark.createDataFrame([(10, s, n, 1.0, 1.0, 1.0, 0.0) for s, n in counts],
+                                     "s long, src_ip string, n long, max double, min double, avg double, std double"
+                                     ).withColumn("interval_start", F.timestamp_seconds("s")).drop("s")
+
+    writer(batch(("a", 5), ("b", 4), ("c", 3), ("d", 2)), 0)
+    writer(batch(("d", 4), ("", 3), (None, 9)), 1)
+    row = tables.popularity.read(spark).collect()
+    assert len(row) == 1
+    assert row[0][1:7] == ("a", "b", "d", 5, 4, 4)
 
 
 def test_ensure_result_tables_is_idempotent(spark):
@@ -89,10 +110,10 @@ def test_ensure_result_tables_is_idempotent(spark):
     ns = f"flowsight_test_{uuid.uuid4().hex[:8]}"
     tables = ensure_result_tables(spark, ns, root)
     # A made-up tracker row for the test.
-    tables.ip_tracker.upsert(spark.createDataFrame(
+    tables.ip_tracker.write_batch(spark.createDataFrame(
         [(dt.datetime(2016, 2, 23), "10.152.152.11", 1, 2.0, 2.0, 2.0, 0.0, dt.datetime(2016, 2, 23))],
         "interval_start timestamp, ip_address string, n long, max double, min double, avg double, std double, "
-        "written_at timestamp"))
+        "written_at timestamp"), 0)
     ensure_result_tables(spark, ns, root)
     assert tables.ip_tracker.read(spark).count() == 1
     names = {r.tableName for r in spark.sql(f"SHOW TABLES IN {ns}").collect()}
