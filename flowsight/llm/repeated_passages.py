@@ -99,7 +99,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = {p: _windows(p) for p in copies}
         every = sorted(w for held in windows.values() for w in held)
         repeated = {a for a, b in zip(every, every[1:]) if a == b}
-        seen = set()
+        handled, passed_on = set(), set()  # apart, as a string of one window equals it
         shared = group.column("shared").to_pylist()
         for row, p in enumerate(packed):
             last = None
@@ -113,11 +113,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         ends.append(start[row] + i + WINDOW)
                         digests.append(None)
                     last = i
-            if shared[row] and p not in seen:
-                seen.add(p)
+            if shared[row] and p not in handled:
+                handled.add(p)
                 for i, window in enumerate(windows[p]):
-                    if window not in seen:
-                        seen.add(window)
+                    if window not in passed_on:
+                        passed_on.add(window)
                         rows.append(row)
                         begins.append(start[row] + i)
                         ends.append(start[row] + i + WINDOW)

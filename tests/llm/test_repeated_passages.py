@@ -46,3 +46,14 @@ def test_equals_counting_all_windows(spark, monkeypatch, bucket):
 
 def test_empty_table(spark):
     assert rp.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_of_one_window_in_shared_buckets(spark, monkeypatch):
+    monkeypatch.setattr(rp, "BUCKET", 1)
+    rng = random.Random(7)
+    rows = []
+    for i in range(20):
+        text = " ".join(f"w{rng.randrange(1000)}" for _ in range(35))
+        rows += [(i, text), (100 + i, f"{text} end" if i % 2 else text)]
+    got = rp.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(tuple(r)) for r in got) == brute_force(rows)
