@@ -49,7 +49,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins = np.flatnonzero(inside & (new | ~np.append(False, inside[:-1])[:len(at)]))
             stops = np.flatnonzero(inside & ~np.append(inside[1:], False)) + 1
             ends = np.minimum(np.append(begins[1:], len(at)), stops[np.searchsorted(stops, begins, side="right")]
-                              if len(stops) else 0)
+                              if len(stops) else 0)[:len(begins)]
             text = words.text[begins]
             runs = pa.StructArray.from_arrays(
                 [pa.array(least[begins].view(np.int64)), pa.array((begins - words.first[text]).astype(np.int32)),

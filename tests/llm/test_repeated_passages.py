@@ -57,3 +57,9 @@ def test_texts_of_one_window_in_shared_buckets(spark, monkeypatch):
         rows += [(i, text), (100 + i, f"{text} end" if i % 2 else text)]
     got = rp.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(str(tuple(r)) for r in got) == brute_force(rows)
+
+
+@pytest.mark.parametrize("text", ["a short text", "", None])
+def test_single_text_without_a_window(spark, text):
+    got = rp.remove_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [str(tuple(r)) for r in got] == brute_force([(1, text)])
