@@ -22,7 +22,7 @@ from flowsight.llm.byte_grams import gram_codes, text_bytes, text_slices
 from flowsight.session import table_path
 
 BITS = 12
-#: Labelled texts to learn from, all languages together.
+#: Distinct labelled texts to learn from on average, all languages together.
 SAMPLE = 4000
 UNKNOWN = "und"
 #: Languages that are easily mistaken for one another; one not listed is a family of its own.
@@ -98,25 +98,37 @@ def _train(x: np.ndarray, langs: np.ndarray) -> LanguageModel:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
-    """Learn from rows of (``text``, ``lang``); null on either side is ignored. None if no row is left."""
-    labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """Learn from rows of (``text``, ``lang``); null on either side is ignored. None if no row is left.
+
+    Equal texts of a language count once, so that many copies of one do not fill the sample.
+    """
+    labelled = (labelled.select("text", F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("key"))
+                .where("text IS NOT NULL AND lang IS NOT NULL"))
+    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count_distinct("key").alias("n")).collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, SAMPLE / len(counts) / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = labelled.where(F.pmod("key", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def run(batches):
+        seen = set()
         for batch in batches:
-            if batch.num_rows:
-                vectors = _frequencies(batch.column("text"))
+            first = {}
+            for i, text in enumerate(zip(batch.column("lang").to_pylist(), batch.column("key").to_pylist())):
+                if text not in seen:
+                    first.setdefault(text, i)
+            seen.update(first)
+            if first:
+                new = batch.take(pa.array(first.values(), pa.int64()))
+                vectors = _frequencies(new.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang"), pa.array([v.astype(np.float16).tobytes() for v in vectors], pa.binary())],
-                    names=["lang", "grams"])
+                    [new.column("lang"), new.column("key"), pa.array([v.astype(np.float16).tobytes() for v in vectors], pa.binary())],
+                    names=["lang", "key", "grams"])
 
-    rows = chosen.mapInArrow(run, "lang string, grams binary").collect()
+    rows = chosen.mapInArrow(run, "lang string, key bigint, grams binary").dropDuplicates(["lang", "key"]).collect()
     if not rows:
         return None
+    rows.sort(key=lambda r: (r.lang, r.key))  # the same model whatever order they arrive in
     x = np.stack([np.frombuffer(r.grams, np.float16) for r in rows]).astype(np.float32)
     return _train(x, np.array([r.lang for r in rows], object))
 

@@ -32,3 +32,11 @@ def test_odd_texts(spark):
     kept = li.keep_known_languages(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
     assert li.keep_known_languages(docs.limit(0)).count() == 0
+
+
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(li, "SAMPLE", 400)
+    monkeypatch.setattr(li, "_train", lambda x, langs: langs.tolist())
+    rows = [("a text with many copies", "en")] * 500 + [(f"text number {i}", "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(8)
+    assert li.learn_languages(docs) == ["en"] * 21
