@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowsight.llm.graphs import without
 from flowsight.llm.words import ALPHANUMERIC, Words, lowest, slices
 from flowsight.session import table_path
 
@@ -168,6 +169,4 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, all columns kept."""
-    hit = find_benchmark_passages(docs, items).where("n_hit > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    return without(docs, find_benchmark_passages(docs, items).where("n_hit > 0"))

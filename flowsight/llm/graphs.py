@@ -19,6 +19,13 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id and text are not in ``gone`` (doc_id, text_key); all columns kept, whatever their names."""
+    rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("key"))
+    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
+    return rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("key") == F.col("gone_key")), "left_anti").select("row.*")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node of ``edges`` (columns ``a`` and ``b``): node and its least node.
 

@@ -9,6 +9,8 @@ about as many texts of every language.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,12 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsight.llm.byte_grams import gram_codes, text_bytes, text_slices
+from flowsight.llm.words import hash_limit
 from flowsight.session import table_path
 
 BITS = 12
 #: Distinct labelled texts to learn from on average, all languages together.
 SAMPLE = 4000
 UNKNOWN = "und"
+#: Documents whose language is less sure than this are not kept.
+LEAST_SCORE = 0.5
 #: Languages that are easily mistaken for one another; one not listed is a family of its own.
 FAMILIES = {
     "germanic": ["en", "de", "nl", "sv", "da", "no", "nb", "nn", "af", "is"],
@@ -76,11 +81,13 @@ def _machine(x: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def _train(x: np.ndarray, langs: np.ndarray) -> LanguageModel:
+    """Fit all machines; ``x`` is standardised in place."""
     known = sorted(set(langs.tolist()))
     named = [[lang for lang in known if lang in members] for members in FAMILIES.values()]
     families = [f for f in named if f] + [[lang] for lang in known if not any(lang in f for f in named)]
     center, scale = x.mean(axis=0), 1 / (x.std(axis=0) + 1e-4)
-    x = (x - center) * scale
+    x -= center
+    x *= scale
     weights, bias = [], []
     for family in families:
         own = np.isin(langs, family)
@@ -97,18 +104,26 @@ def _train(x: np.ndarray, langs: np.ndarray) -> LanguageModel:
     return LanguageModel(folded.astype(np.float32), np.array(bias) - center @ folded, families, pairs)
 
 
-def learn_languages(labelled: DataFrame) -> LanguageModel | None:
-    """Learn from rows of (``text``, ``lang``); null on either side is ignored. None if no row is left.
+def _train_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model learned from all rows (lang, grams) of a task, as one row."""
+    langs, grams = [], []
+    for batch in batches:
+        langs += batch.column("lang").to_pylist()
+        grams += [np.frombuffer(g.as_buffer(), np.float16) for g in batch.column("grams")]
+    if langs:
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_train(np.stack(grams).astype(np.float32), np.array(langs, object)))],
+                                                   pa.binary())], names=["model"])
 
-    Equal texts of a language count once, so that many copies of one do not fill the sample.
-    """
+
+def language_sample(labelled: DataFrame) -> DataFrame | None:
+    """About ``SAMPLE`` distinct texts, as many of each language: lang, key and grams. None if there is none."""
     labelled = (labelled.select("text", F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("key"))
                 .where("text IS NOT NULL AND lang IS NOT NULL"))
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count_distinct("key").alias("n")).collect()}
     if not counts:
         return None
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, SAMPLE / len(counts) / n))])
-    chosen = labelled.where(F.pmod("key", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    limits = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, hash_limit(SAMPLE / len(counts) / n))])
+    chosen = labelled.where(F.col("key") <= limits[F.col("lang")])
 
     def run(batches):
         seen = set()
@@ -125,12 +140,21 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
                     [new.column("lang"), new.column("key"), pa.array([v.astype(np.float16).tobytes() for v in vectors], pa.binary())],
                     names=["lang", "key", "grams"])
 
-    rows = chosen.mapInArrow(run, "lang string, key bigint, grams binary").dropDuplicates(["lang", "key"]).collect()
-    if not rows:
+    return chosen.mapInArrow(run, "lang string, key bigint, grams binary").dropDuplicates(["lang", "key"])
+
+
+def learn_languages(labelled: DataFrame) -> LanguageModel | None:
+    """Learn from rows of (``text``, ``lang``); null on either side is ignored. None if no row is left.
+
+    Equal texts of a language count once, so that many copies of one do not fill
+    the sample.  One task fits the model on the sample; the driver gets the weights.
+    """
+    sample = language_sample(labelled)
+    if sample is None:
         return None
-    rows.sort(key=lambda r: (r.lang, r.key))  # the same model whatever order they arrive in
-    x = np.stack([np.frombuffer(r.grams, np.float16) for r in rows]).astype(np.float32)
-    return _train(x, np.array([r.lang for r in rows], object))
+    # in a fixed order, for the same model wherever the rows come from
+    found = sample.repartition(1).sortWithinPartitions("lang", "key").mapInArrow(_train_batches, "model binary").first()
+    return pickle.loads(found.model) if found else None
 
 
 def _decide(margins: np.ndarray, model: LanguageModel) -> tuple[list[str], np.ndarray]:
@@ -158,7 +182,10 @@ def _decide(margins: np.ndarray, model: LanguageModel) -> tuple[list[str], np.nd
 
 
 def predicted_language(text: Column, model: LanguageModel | None) -> Column:
-    """A struct of lang_pred and score; ``und`` and 0 for null, for texts without a letter, and without a model."""
+    """A struct of lang_pred and score; ``und`` and 0 for null, for texts without a letter, and without a model.
+
+    Depends on the text alone, so repeated rows get the same; an empty table gives no rows.
+    """
 
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
@@ -195,9 +222,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
                        predicted_language(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
 
 
-def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, all columns kept; those without any letter go."""
+def keep_languages(docs: DataFrame, languages: Sequence[str] | None = None, score: float = LEAST_SCORE) -> DataFrame:
+    """The documents in one of the ``languages``, by default in any learned one; all columns kept.
+
+    A document goes if another language is predicted, if the prediction's score is
+    below ``score``, or if it has no letter.  Repeated rows are judged alike.  Where
+    nothing can be learned, for want of labels, every text with a letter stays.
+    """
     model = learn_languages(docs.where(~held_out(docs["doc_id"])))
     if model is None:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    return docs.where(predicted_language(docs["text"], model)["lang_pred"] != UNKNOWN)
+    found = predicted_language(docs["text"], model)
+    wanted = F.lit(languages is None) | F.coalesce(found["lang_pred"].isin(list(languages or [])), F.lit(False))
+    return docs.where((found["score"] >= score) & (found["lang_pred"] != UNKNOWN) & wanted)

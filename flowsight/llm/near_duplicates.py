@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm.graphs import connected_components, sorted_groups, written
+from flowsight.llm.graphs import connected_components, sorted_groups, without, written
 from flowsight.llm.words import ALPHANUMERIC, Words, mix, slices, _power_table
 from flowsight.session import table_path
 
@@ -217,9 +217,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that repeat the id and the text of the one that stays, stay with it.
     """
-    gone = near_duplicate_classes(docs).where("NOT doc_id <=> class_id").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    return without(docs, near_duplicate_classes(docs).where("NOT doc_id <=> class_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

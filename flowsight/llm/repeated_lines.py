@@ -47,9 +47,10 @@ def drop_repeated_lines(docs: DataFrame, documents: int = DOCUMENTS, length: int
     """
     lines = written(line_places(docs, length), "repeated-lines")
     no_id = F.max(F.col("doc_id").isNull().cast("int"))
-    repeated = (lines.groupBy("h1", "h2")
-                .agg((F.count_distinct("doc_id") + no_id).alias("documents"), F.min("doc_id").alias("first_id"))
-                .where(F.col("documents") >= documents).drop("documents"))
+    # a table of its own, so that Spark can split the join's hot lines
+    repeated = written(lines.groupBy("h1", "h2")
+                       .agg((F.count_distinct("doc_id") + no_id).alias("documents"), F.min("doc_id").alias("first_id"))
+                       .where(F.col("documents") >= documents).drop("documents"), "repeated-lines")
     dropped = (lines.join(repeated, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
                .agg(F.collect_set("at").alias("dropped")))

@@ -11,6 +11,7 @@ is one number per feature, so a text's score is an average of looked-up numbers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.byte_grams import gram_codes, text_bytes, text_slices
-from flowsight.llm.words import Words, mix
+from flowsight.llm.words import Words, hash_limit, mix
 from flowsight.session import table_path
 
 BITS, WIDTH = 15, 16
 #: Labelled texts to learn from, both labels together.
 SAMPLE = 2000
+#: The sample ends early once its texts have so many different features in all.
+FEATURES = 20_000_000
 EPOCHS, RATE = 10, 20.0
 GOOD = 0.3
 
@@ -71,17 +74,34 @@ def _train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Qu
     return QualityModel((vectors @ difference).astype(np.float32), float(bias[1] - bias[0]))
 
 
+def _train_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model learned from the first rows (quality, codes, share) of a task, as one row."""
+    texts, labels, held = [], [], 0
+    for batch in batches:
+        for codes, share, quality in zip(batch.column("codes"), batch.column("share"), batch.column("quality").to_pylist()):
+            if held < FEATURES:
+                texts.append((np.frombuffer(codes.as_py(), np.int32), np.frombuffer(share.as_py(), np.float32)))
+                labels.append(quality)
+                held += len(texts[-1][0])
+    if len(set(labels)) == 2:
+        model = _train(texts, np.array(labels))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])],
+                                         names=["weights", "bias"])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts of ``docs``.
 
     Null ids, labels and texts are left out.  With fewer than two different
-    labels every text gets the same score, one half.
+    labels every text gets the same score, one half.  One task fits the model on
+    the sample; the driver gets the weights.
     """
-    labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(F.col("doc_id").alias("_id"), "quality")
+    labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(
+        F.col("doc_id").alias("_id"), "quality", F.xxhash64("doc_id").alias("key"))
     counts = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
-    share = F.when(F.col("quality") == 1, min(1.0, SAMPLE / 2 / counts.get(1, 1))).otherwise(
-        min(1.0, SAMPLE / 2 / counts.get(0, 1)))
-    chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20))
+    limit = F.when(F.col("quality") == 1, hash_limit(SAMPLE / 2 / counts.get(1, 1))).otherwise(
+        hash_limit(SAMPLE / 2 / counts.get(0, 1)))
+    chosen = labels.where(F.col("key") <= limit)
 
     def run(batches):
         for batch in batches:
@@ -89,20 +109,25 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
                 parts = _features(batch.column("text").slice(i, 1))
                 codes, n = np.unique(np.concatenate([c for c, _ in parts]), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("quality").slice(i, 1).cast(pa.int32()), pa.array([codes.astype(np.int32).tobytes()]),
-                     pa.array([(n / n.sum()).astype(np.float32).tobytes()])], names=["quality", "codes", "share"])
+                    [batch.column("key").slice(i, 1), batch.column("quality").slice(i, 1).cast(pa.int32()),
+                     pa.array([codes.astype(np.int32).tobytes()]), pa.array([(n / n.sum()).astype(np.float32).tobytes()])],
+                    names=["key", "quality", "codes", "share"])
 
     # the sample is bounded, so it can go to every task that reads texts
-    rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-            .select("quality", "text").mapInArrow(run, "quality int, codes binary, share binary").collect())
-    if len({r.quality for r in rows}) < 2:
+    sample = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+              .select("key", "quality", "text").mapInArrow(run, "key bigint, quality int, codes binary, share binary"))
+    found = sample.repartition(1).sortWithinPartitions("key", "codes").mapInArrow(
+        _train_batches, "weights binary, bias double").first()
+    if found is None:
         return QualityModel(np.zeros(4 << BITS, np.float32), 0.0)
-    return _train([(np.frombuffer(r.codes, np.int32), np.frombuffer(r.share, np.float32)) for r in rows],
-                  np.array([r.quality for r in rows]))
+    return QualityModel(np.frombuffer(bytes(found.weights), np.float32), found.bias)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
-    """The probability of good quality; null counts as an empty text."""
+    """The probability of good quality; null counts as an empty text.
+
+    Depends on the text alone, so repeated rows get the same; an empty table gives no rows.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         out = []

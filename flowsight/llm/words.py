@@ -39,6 +39,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def hash_limit(share: float) -> int:
+    """The signed 64-bit number that this share of all hashes does not exceed."""
+    return min(2**63 - 1, max(-2**63, int(share * 2**64) - 2**63))
+
+
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
     global _powers

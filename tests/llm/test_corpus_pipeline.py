@@ -8,13 +8,13 @@ import corpus_pipeline
 def test_stages(spark, tmp_path):
     rng = random.Random(8)
     text = lambda n: " ".join("".join(rng.choice("aeiounrst") for _ in range(5)) for _ in range(n))
-    clean = [(i, text(80), "en", "src", 1) for i in range(30)]
+    clean = [(i, text(80), "en", "src", 1, i) for i in range(30)]
     passage = text(30)
     near = clean[3][1].split()
     near[40] = "changed"
-    odd = [(100, clean[3][1].replace(" ", "\n"), "en", "src", 1), (101, " ".join(near), "en", None, None),
-           (102, text(20) + " " + passage, "en", "src", 1), (103, None, "en", "src", 1), (104, "1 2 3", None, "src", 1)]
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    odd = [(100, clean[3][1].replace(" ", "\n"), "en", "src", 1, 0), (101, " ".join(near), "en", None, None, 0),
+           (102, text(20) + " " + passage, "en", "src", 1, 0), (103, None, "en", "src", 1, 0), (104, "1 2 3", None, "src", 1, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _id long"  # a name that the stages use
     spark.createDataFrame(clean + odd, schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), []

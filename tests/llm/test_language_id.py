@@ -3,6 +3,7 @@
 import os
 
 from flowsight.llm import language_id as li
+from flowsight.llm.words import hash_limit
 from helpers import data_root
 
 
@@ -29,14 +30,21 @@ def test_odd_texts(spark):
     assert [r.p.lang_pred for r in got if r.doc_id in (900, 901, 902)] == ["und"] * 3
     assert {r.p.lang_pred for r in got if r.doc_id == 903} == {"en"}
     assert all(r.p.lang_pred != "und" for r in got if r.doc_id is None)
-    kept = li.keep_known_languages(docs)
+    kept = li.keep_languages(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
-    assert li.keep_known_languages(docs.limit(0)).count() == 0
+    assert {r.lang for r in li.keep_languages(docs, ["de", "fr"]).where("doc_id < 900").collect()} == {"de", "fr"}
+    assert li.keep_languages(docs, score=1.1).count() == 0
+    assert li.keep_languages(docs.limit(0)).count() == 0
 
 
 def test_copies_count_once_in_the_sample(spark, monkeypatch):
     monkeypatch.setattr(li, "SAMPLE", 400)
-    monkeypatch.setattr(li, "_train", lambda x, langs: langs.tolist())
     rows = [("a text with many copies", "en")] * 500 + [(f"text number {i}", "en") for i in range(20)]
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(8)
-    assert li.learn_languages(docs) == ["en"] * 21
+    assert li.language_sample(docs).count() == 21
+
+
+def test_sample_is_bounded_for_any_number_of_rows():
+    assert hash_limit(1.0) == hash_limit(7.5) == 2**63 - 1 and hash_limit(0.0) == -2**63
+    share = 1000 / 5e10  # of all hashes, so many are within the limit
+    assert abs((hash_limit(share) + 2**63) / 2**64 / share - 1) < 1e-6
