@@ -13,10 +13,13 @@ from flowsight.llm import decontamination, exact_dedup, language_id, near_duplic
 from flowsight.llm.graphs import written
 from flowsight.session import table_path
 
+#: The languages that the corpus is made of.
+LANGUAGES = ("de", "en", "es", "fr")
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    return language_id.keep_known_languages(docs)
+    """Keep documents that are surely in one of the corpus's languages."""
+    return language_id.keep_languages(docs, LANGUAGES)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
