@@ -97,9 +97,9 @@ def main(argv: list[str] | None = None) -> None:
         if args.show or not args.out:
             result.show(50, truncate=False)
     elif args.command == "monitor":
-        tables = monitor_tables(args.namespace, args.tables)
+        tables = monitor_tables(args.namespace, args.tables, args.interval)
         start_monitor(_topic(spark, args), tables, work_path(spark, "checkpoints", args.namespace), args.address,
-                      args.interval, processing_time=f"{args.interval} seconds").awaitTermination()
+                      processing_time=f"{args.interval} seconds").awaitTermination()
     elif args.command == "classify":
         table = scoring.accuracy_table(args.namespace, args.tables)
         scoring.start_classifier(_topic(spark, args), training.load(args.model), table,

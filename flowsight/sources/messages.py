@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.functions import json as J
 from flowsight.functions.numbers import is_finite, rate_text_value
+from flowsight.operators import messages as M
 from flowsight.schema import FLOW_MESSAGES_SCHEMA, RATE_TEXT_FEATURES, RAW_CAPTURE_FIELDS, RAW_TO_COLUMN
 
 
@@ -76,6 +78,19 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return spark.readStream.format(fmt).schema(FLOW_MESSAGES_SCHEMA).options(**options).load(source)
 
 
+def read_published_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream messages that ``publish_messages`` wrote to a folder of Parquet files.
+
+    No broker has stamped them, so a message arrives at its own 'Timestamp', and
+    without a time if it has none.  File and row stand for partition and offset.
+    """
+    raw = spark.readStream.schema("value string").parquet(folder).select(
+        F.hash("_metadata.file_name").alias("partition"),
+        F.col("_metadata.row_index").alias("offset"), "value")
+    at = F.timestamp_seconds(J.json_integer(M.parsed(), "Timestamp"))
+    return M.with_parsed(raw).select("partition", "offset", at.alias("arrival_ts"), "value")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it lives."""
     jvm = spark.sparkContext._jvm

@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from flowsight.functions import json as J
 from flowsight.operators import messages as M
+from flowsight.operators.intervals import interval_start
 from flowsight.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from flowsight.operators.ranking import top_k_per_group, widen_top_k
 from flowsight.operators.stats import measure_exprs
 from flowsight.plans.messages import DUCK_CLASSIFIED, duck_number, duck_string
 from flowsight.schema import DEFAULT_ADDRESS, DEFAULT_INTERVAL_SECONDS, RAW_MEASURE
 from flowsight.session import new_run_path
-from flowsight.sources.messages import read_topic_table_stream
-from flowsight.sources.tables import read_tracked_addresses, watched_addresses
+from flowsight.sources.messages import flow_message_values, publish_messages, read_published_stream, read_topic_table_stream
+from flowsight.sources.tables import read_flow_records, read_tracked_addresses, watched_addresses
 from flowsight.streaming.monitor import monitor_view, start_monitor
 from flowsight.streaming.runner import run_available
-from flowsight.streaming.sinks import ResultTable, monitor_tables
+from flowsight.streaming.sinks import ResultTable, SumTable, monitor_tables
 
 
 @dataclass(frozen=True)
@@ -93,25 +94,28 @@ def run_keyed(spark: SparkSession, job: str, aggregated: DataFrame, columns, key
 
 
 @dataclass
-class TopWriter(KeyedWriter):
-    """Keeps, per window, the k senders with the highest counts among those a batch saw.
+class CountWriter:
+    """``foreachBatch`` writer that adds a batch's rows per key to a table of sums; the stream needs no state."""
 
-    Counts only grow and arrive in full, so a sender of the final top k was among
-    the top k of the last batch that saw it.
-    """
-
-    k: int = 3
+    table: SumTable
 
-    def rows(self, batch: DataFrame) -> DataFrame:
-        return top_k_per_group(batch, [self.table.key[0]], "src_ip", self.k)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(*self.table.key).agg(F.count(F.lit(1)).alias("n")).persist()
+        try:
+            count = rows.count()
+            if count:
+                self.table.write_batch(rows, batch_id, count)
+        finally:
+            rows.unpersist()
 
 
-def run_top(spark: SparkSession, job: str, counts: DataFrame, start: str, k: int) -> DataFrame:
-    """Rank the senders of a stream of (``start``, src_ip, n) counts: the first k per window."""
+def run_top(spark: SparkSession, job: str, rows: DataFrame, start: str, k: int) -> DataFrame:
+    """Rank the senders in a stream of (``start``, src_ip) rows: the first k per window."""
     run = new_run(spark, job)
-    table = run.table(job, ((start, "TIMESTAMP"), ("src_ip", "STRING"), ("n", "BIGINT")), (start, "src_ip"))
+    table = SumTable(f"{run.namespace}.{job}", f"{run.root}/tables/{job}",
+                     ((start, "TIMESTAMP"), ("src_ip", "STRING"), ("n", "BIGINT")), (start, "src_ip"))
     table.ensure(spark)
-    run_available(counts, TopWriter(table, k=k), run.checkpoint(job))
+    run_available(rows, CountWriter(table), run.checkpoint(job), "append")
     return top_k_per_group(table.read(spark), [start], "src_ip", k)
 
 
@@ -124,13 +128,25 @@ def traffic_monitor(spark: SparkSession, data_dir: str, address: str = DEFAULT_A
                     seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Run the stream monitor over the topic; one row per interval, idle ones included."""
     run = new_run(spark, "traffic_monitor")
-    tables = monitor_tables(run.namespace, f"{run.root}/tables")
-    query = start_monitor(read_topic_table_stream(spark, data_dir), tables, run.checkpoint("monitor"),
-                          address, seconds)
-    query.awaitTermination()
+    tables = monitor_tables(run.namespace, f"{run.root}/tables", seconds)
+    start_monitor(read_topic_table_stream(spark, data_dir), tables, run.checkpoint("monitor"), address).awaitTermination()
     return monitor_view(tables, spark)
 
 
+def replay_capture(spark: SparkSession, data_dir: str, address: str = DEFAULT_ADDRESS,
+                   seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Publish the landed capture as messages and monitor these; one row per interval with well-formed messages.
+
+    A message arrives at the time of its flow.  Idle intervals are left out, as
+    stray clocks spread the times over a century.
+    """
+    run = new_run(spark, "replay_capture")
+    publish_messages(flow_message_values(read_flow_records(spark, data_dir)), f"{run.root}/topic", "parquet")
+    tables = monitor_tables(run.namespace, f"{run.root}/tables", seconds)
+    start_monitor(read_published_stream(spark, f"{run.root}/topic"), tables, run.checkpoint("monitor"), address).awaitTermination()
+    return monitor_view(tables, spark, idle=False).where("value1 > 0")
+
+
 def arrival_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEFAULT_ADDRESS,
                           seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per arrival interval with traffic from ``address``: count and forward-packet statistics."""
@@ -149,10 +165,9 @@ def arrival_tracked_stats(spark: SparkSession, data_dir: str, address: str = DEF
 def arrival_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per arrival interval holding well-formed messages: the top three senders, padded."""
     s = decoded_stream(spark, data_dir)
-    counts = (s.where(F.col("_good")).select("arrival_ts", J.json_string(M.parsed(), "Src IP").alias("src_ip"))
-              .groupBy(arrival_interval(seconds).alias("w"), "src_ip").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("interval_start"), "src_ip", "n"))
-    ranked = run_top(spark, "arrival_top_sources", counts, "interval_start", 3)
+    rows = s.where(F.col("_good")).select(interval_start("arrival_ts", seconds).alias("interval_start"),
+                                          J.json_string(M.parsed(), "Src IP").alias("src_ip"))
+    ranked = run_top(spark, "arrival_top_sources", rows, "interval_start", 3)
     return widen_top_k(ranked, ["interval_start"], "src_ip", 3)
 
 
@@ -261,12 +276,13 @@ def stream_approx_distinct_sources(spark: SparkSession, data_dir: str, seconds:
 
 
 def stream_top_sources(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS,
-                       k: int = 3, watermark: str | None = None) -> DataFrame:
-    """Per event-time window: the k senders with the most messages, as (window_start, rank, src_ip, n)."""
-    rows = _event_rows(spark, data_dir, watermark)
-    counts = (rows.groupBy(event_window(seconds).alias("w"), "src_ip").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), "src_ip", "n"))
-    ranked = run_top(spark, "stream_top_sources", counts, "window_start", k)
+                       k: int = 3) -> DataFrame:
+    """Per event-time window: the k senders with the most messages, as (window_start, rank, src_ip, n).
+
+    Counts are added up in a table, not in streaming state, so late flows count and no watermark is needed.
+    """
+    rows = _event_rows(spark, data_dir).select(interval_start("ts", seconds).alias("window_start"), "src_ip")
+    ranked = run_top(spark, "stream_top_sources", rows, "window_start", k)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -384,20 +400,36 @@ FROM every LEFT JOIN tracked USING (i) LEFT JOIN wide USING (i)
 """
 
 
+# The replayed monitor's figures, straight from the capture.
+REPLAY_CAPTURE_SQL = f"""
+WITH msgs AS (
+  SELECT floor(epoch(ts) / 2)::BIGINT AS i, src_ip, CAST(total_fwd_packet AS DOUBLE) AS measure
+  FROM flow_records WHERE ts IS NOT NULL),
+ranked AS (
+  SELECT i, src_ip, n, row_number() OVER (PARTITION BY i ORDER BY n DESC, src_ip) AS rk
+  FROM (SELECT i, src_ip, count(*) AS n FROM msgs GROUP BY 1, 2)),
+tracked AS (SELECT i, {_STATS_SQL} FROM msgs WHERE src_ip = '{DEFAULT_ADDRESS}' GROUP BY i)
+SELECT to_timestamp(i * 2) AS interval_start, coalesce(any_value(tracked.n), 0) AS tracked_n, any_value(tracked.max) AS tracked_max,
+       any_value(tracked.min) AS tracked_min, any_value(tracked.avg) AS tracked_avg, any_value(tracked.std) AS tracked_std,
+       coalesce(max(src_ip) FILTER (WHERE rk = 1), '') AS address1, coalesce(max(src_ip) FILTER (WHERE rk = 2), '') AS address2,
+       coalesce(max(src_ip) FILTER (WHERE rk = 3), '') AS address3, coalesce(max(ranked.n) FILTER (WHERE rk = 1), 0) AS value1,
+       coalesce(max(ranked.n) FILTER (WHERE rk = 2), 0) AS value2, coalesce(max(ranked.n) FILTER (WHERE rk = 3), 0) AS value3
+FROM ranked LEFT JOIN tracked USING (i) GROUP BY i
+"""
+
+
 def monitor_backfill(spark: SparkSession, data_dir: str, address: str = DEFAULT_ADDRESS,
                      seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Rebuild the monitor's result tables from the landed topic in one batch job.
 
-    For backfills and audits: the same per-(interval, sender) aggregates and
-    the same writer as the stream, applied once to the whole topic table, so
-    the tables equal those of a stream that read every message.
+    For backfills and audits: the same writer as the stream, applied once to the
+    whole topic table, so the tables equal those of a stream that read every message.
     """
     from flowsight.sources.tables import read_flow_messages
-    from flowsight.streaming.monitor import MonitorWriter, interval_sender_aggregates
+    from flowsight.streaming.monitor import MonitorWriter
 
     run = new_run(spark, "monitor_backfill")
-    tables = monitor_tables(run.namespace, f"{run.root}/tables")
+    tables = monitor_tables(run.namespace, f"{run.root}/tables", seconds)
     tables.ensure(spark)
-    aggregates = interval_sender_aggregates(read_flow_messages(spark, data_dir), seconds, watermark=None)
-    MonitorWriter(tables, address, seconds)(aggregates, 0)
+    MonitorWriter(tables, address, seconds)(read_flow_messages(spark, data_dir), 0)
     return monitor_view(tables, spark)

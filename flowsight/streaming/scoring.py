@@ -3,14 +3,15 @@
 A message is scored when it is a JSON object whose 76 feature fields are all
 present as finite JSON numbers; its label is 1 when 'Label1' is exactly 'VPN'
 or 'Tor' (absent counts as 0).  The saved classifier is loaded once when the
-job starts and applied to the streaming DataFrame directly: its preparation
-stage parses the features, so no label indexer or preprocessing is refitted
+job starts and applied to every batch: its preparation stage parses the features, so no label indexer or preprocessing is refitted
 per batch.  Messages that cannot be scored are skipped without failing the
 batch, and an interval with nothing scorable produces no accuracy row.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from flowsight.functions.labels import tunnel_label
 from flowsight.models import training as TR
 from flowsight.models.linear import DEFAULT_MODEL, LinearModel, prediction_from_probability
 from flowsight.operators import messages as M
+from flowsight.operators.intervals import interval_start
 from flowsight.schema import DEFAULT_INTERVAL_SECONDS, FEATURES, RATE_TEXT_FEATURES, RAW_FEATURES
 from flowsight.sources.messages import read_topic_table_stream
-from flowsight.streaming.jobs import KeyedWriter, new_run, run_keyed
+from flowsight.streaming.jobs import new_run, run_keyed
 from flowsight.streaming.runner import run_file_sink, start_foreach_batch
-from flowsight.streaming.sinks import ResultTable
+from flowsight.streaming.sinks import SumTable
 
 
 def message_features(messages: DataFrame) -> DataFrame:
@@ -120,22 +122,51 @@ def stream_accuracy_fixed_model(spark: SparkSession, data_dir: str, model: Linea
     return run_keyed(spark, "stream_accuracy_fixed_model", accuracy_per_interval(scored, seconds), _ACCURACY_COLUMNS)
 
 
-def accuracy_table(namespace: str, root: str) -> ResultTable:
+@dataclass(frozen=True)
+class AccuracyTable(SumTable):
+    """Scored and correctly predicted messages per interval, read as the number scored and the accuracy in percent."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.stored(spark).select("interval_start", "n", (F.lit(100.0) * F.col("ok") / F.col("n")).alias("accuracy_pct"))
+
+
+def accuracy_table(namespace: str, root: str) -> AccuracyTable:
     """The classifier's accuracy per interval, in ``namespace``, stored under ``root``."""
-    return ResultTable(f"{namespace}.accuracy", f"{root}/accuracy", _ACCURACY_COLUMNS)
+    return AccuracyTable(f"{namespace}.accuracy", f"{root}/accuracy",
+                         (("interval_start", "TIMESTAMP"), ("n", "BIGINT"), ("ok", "BIGINT")))
+
+
+@dataclass
+class AccuracyWriter:
+    """``foreachBatch`` writer: scores a batch and adds its results per arrival interval to the accuracy table."""
+
+    model: PipelineModel
+    table: AccuracyTable
+    seconds: int = DEFAULT_INTERVAL_SECONDS
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        scored = self.model.transform(message_flow_rows(batch))
+        rows = (scored.groupBy(interval_start("arrival_ts", self.seconds).alias("interval_start"))
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("ok"))).persist()
+        try:
+            count = rows.count()
+            if count:
+                self.table.write_batch(rows, batch_id, count)
+        finally:
+            rows.unpersist()
 
 
-def start_classifier(messages: DataFrame, model: PipelineModel, table: ResultTable, checkpoint: str,
+def start_classifier(messages: DataFrame, model: PipelineModel, table: AccuracyTable, checkpoint: str,
                      seconds: int = DEFAULT_INTERVAL_SECONDS, processing_time: str | None = None) -> StreamingQuery:
     """Score a message stream with a loaded classifier, keeping its accuracy per arrival interval in ``table``.
 
     ``processing_time`` (e.g. '2 seconds') keeps it running until stopped;
     without it the query processes everything available and stops.  Started
-    again with the same table and checkpoint, it goes on where it was.
+    again with the same table and checkpoint, it goes on where it was.  The
+    stream keeps no state, and a message counts however late it comes.
     """
     table.ensure(messages.sparkSession)
-    accuracy = accuracy_per_interval(model.transform(message_flow_rows(messages)), seconds)
-    return start_foreach_batch(accuracy, KeyedWriter(table), checkpoint, "update", processing_time)
+    return start_foreach_batch(messages, AccuracyWriter(model, table, seconds), checkpoint, "append", processing_time)
 
 
 def classification_accuracy(spark: SparkSession, messages: DataFrame, model: PipelineModel,

@@ -1,15 +1,17 @@
 """Stream jobs against their DuckDB statements, and the keyed result-table sink."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same, duck_rows
+from helpers import assert_same, duck_rows, normalize_rows
+from flowsight.schema import FLOW_MESSAGES_SCHEMA
 from flowsight.session import new_run_path
-from flowsight.streaming import ingest, jobs, scoring
-from flowsight.streaming.monitor import MonitorWriter
+from flowsight.streaming import delivery, ingest, jobs, scoring, sinks
+from flowsight.streaming.monitor import MonitorWriter, monitor_view
 from flowsight.streaming.sinks import ResultTable, ensure_result_tables
 from flowsight.plans.messages import DUCK_CLASSIFIED
 
@@ -24,6 +26,7 @@ CASES = [
     (jobs.stream_top_sources, jobs.STREAM_TOP_SOURCES_SQL),
     (jobs.arrival_top_sources, jobs.ARRIVAL_TOP_SOURCES_SQL),
     (jobs.monitor_late_arrivals, jobs.MONITOR_LATE_ARRIVALS_SQL),
+    (jobs.replay_capture, jobs.REPLAY_CAPTURE_SQL),
     (ingest.ingest_flow_messages, ingest.INGEST_FLOW_MESSAGES_SQL),
     (scoring.stream_score_fixed_model, scoring.STREAM_SCORE_FIXED_MODEL_SQL),
     (scoring.stream_accuracy_fixed_model, scoring.STREAM_ACCURACY_FIXED_MODEL_SQL),
@@ -76,7 +79,7 @@ def test_result_table_keeps_the_latest_row_of_each_key(spark):
     table = ResultTable(f"{ns}.t", f"{root}/t", (("interval_start", "TIMESTAMP"), ("v", "BIGINT")))
     table.ensure(spark)
     table.ensure(spark)  # a second call leaves the table intact
-    assert table.read(spark).count() == 0 and table.key_range_seconds(spark, 5) is None
+    assert table.read(spark).count() == 0
     # Made-up intervals and values for the test.
     rows = spark.createDataFrame([(0, 1), (2, 2), (7200, 3)], "s long, v long").select(
         F.timestamp_seconds("s").alias("interval_start"), "v")
@@ -85,24 +88,73 @@ def test_result_table_keeps_the_latest_row_of_each_key(spark):
     table.write_batch(rows.where("v = 2").withColumn("v", F.lit(20)), 1)  # the batch replayed, with other rows
     got = sorted((r.interval_start, r.v) for r in table.read(spark).collect())
     assert [v for _, v in got] == [1, 20, 3]
-    assert table.key_range_seconds(spark, 1) == (0, 7200)
+    table.compact(spark)  # the newest batch may run again, so it stays apart
+    assert table.live_files(spark) == 2
+    table.write_batch(rows.where("v = 2").withColumn("v", F.lit(30)), 1)
+    assert sorted(r.v for r in table.read(spark).collect()) == [1, 3, 30]
 
 
-def test_top_senders_merge_over_batches(spark):
-    """Made-up counts: each batch writes the best of the senders it saw, with their full counts so far."""
-    tables = ensure_result_tables(spark, f"flowsight_test_{uuid.uuid4().hex[:8]}", new_run_path(spark, "test_top"))
-    writer = MonitorWriter(tables, seconds=2)
+def made_up_messages(spark, *senders):
+    """One invented message per sender, all of one interval; None makes a malformed one."""
+    rows = [(0, i, dt.datetime(2016, 2, 20), '{"Src IP": "%s", "Timestamp": 5, "Total Fwd Packet": %d}' % (s, i) if s else "{bad")
+            for i, s in enumerate(senders)]
+    return spark.createDataFrame(rows, FLOW_MESSAGES_SCHEMA)
 
-    def batch(*counts):
-        return spark.createDataFrame([(10, s, n, 1.0, 1.0, 1.0, 0.0) for s, n in counts],
-                                     "s long, src_ip string, n long, max double, min double, avg double, std double"
-                                     ).withColumn("interval_start", F.timestamp_seconds("s")).drop("s")
 
-    writer(batch(("a", 5), ("b", 4), ("c", 3), ("d", 2)), 0)
-    writer(batch(("d", 4), ("", 3), (None, 9)), 1)
-    row = tables.popularity.read(spark).collect()
-    assert len(row) == 1
-    assert row[0][1:7] == ("a", "b", "d", 5, 4, 4)
+def test_partial_results_merge_over_batches(spark):
+    tables = ensure_result_tables(spark, f"flowsight_test_{uuid.uuid4().hex[:8]}", new_run_path(spark, "test_top"))
+    writer = MonitorWriter(tables, address="d", seconds=2)
+    writer(made_up_messages(spark, *"aaaaabbbbcccdd"), 0)
+    for _ in range(2):  # the second batch is delivered twice
+        writer(made_up_messages(spark, *"dd", None), 1)
+    assert [tuple(r)[1:7] for r in tables.popularity.read(spark).collect()] == [("a", "b", "d", 5, 4, 4)]
+    stats = tables.ip_tracker.read(spark).first()
+    assert (stats.n, stats.max, stats.min, stats.avg) == (4, 13, 0, 6.5) and abs(stats.std - 6.020797) < 1e-6
+    assert [r.reason for r in tables.malformed.read(spark).collect()] == ["not_json"]
+
+
+def test_compaction_changes_no_row(spark, monkeypatch):
+    """Twelve invented batches; a compaction in between, one that breaks off, and one at the end."""
+    tables = ensure_result_tables(spark, f"flowsight_test_{uuid.uuid4().hex[:8]}", new_run_path(spark, "test_compact"))
+    writer = MonitorWriter(tables, address="a", seconds=2)
+    view = lambda: normalize_rows(monitor_view(tables, spark).collect())
+
+    for batch in range(8):
+        writer(made_up_messages(spark, *"ab" * (batch + 1)), batch)
+    before, files = view(), tables.popularity.live_files(spark)
+    monkeypatch.setattr(sinks, "_path", lambda *a: (_ for _ in ()).throw(OSError("made to break off")))
+    monkeypatch.setattr(sinks, "_names", lambda spark, folder: os.listdir(folder) if os.path.isdir(folder) else [])
+    with pytest.raises(OSError):  # after the data are written, before they count
+        tables.compact(spark)
+    monkeypatch.undo()
+    assert tables.popularity.live_files(spark) == files == 8 and view() == before
+    reader = tables.popularity.read(spark)
+    tables.compact(spark)
+    assert tables.popularity.live_files(spark) == 2 and view() == before
+    assert len(reader.collect()) == 1  # planned before the compaction, read after it
+    for batch in range(8, 12):
+        writer(made_up_messages(spark, "b"), batch)
+    tables.compact(spark, last_batch=11)
+    assert tables.popularity.live_files(spark) == tables.ip_tracker.live_files(spark) == 1
+    assert [(r[1], *r[-6:]) for r in view()] == [(36, "b", "a", "", 40, 36, 0)]
+
+
+@pytest.mark.parametrize("fmt,options", [("parquet", {}), ("csv", {"header": "true"}), ("json", {"compression": "gzip"})])
+def test_export_monitor_results(spark, sf0001, fmt, options):
+    """The format changes no row, and a second delivery replaces rows of equal time."""
+    target = new_run_path(spark, "test_export")
+    got = delivery.export_monitor_results(spark, sf0001, target, fmt, **options)
+    want = ("SELECT interval_start, address1, address2, address3, value1, value2, value3 FROM (" + jobs.TRAFFIC_MONITOR_SQL + ")")
+    assert_same(got.where("value1 > 0"), want + " WHERE value1 > 0", sf0001)
+    assert got.count() == got.select("time").distinct().count() == duck_rows(f"SELECT count(*) FROM ({want})", sf0001)[0][0]
+    tracker = delivery.Store(f"{target}/ip_tracker", fmt, options)
+    stats = delivery.delivered(spark, tracker, delivery.TRACKER)
+    assert_same(stats, "SELECT interval_start, ip_address, max, min, avg::FLOAT, std::FLOAT FROM ("
+                + jobs.ARRIVAL_TRACKED_STATS_SQL + ")", sf0001)
+    again, count = stats.limit(3).collect(), stats.count()
+    delivery.deliver(spark.createDataFrame(again, delivery.TRACKER).withColumn("max", F.lit(-1.0)), tracker, delivery.TRACKER)
+    after = delivery.delivered(spark, tracker, delivery.TRACKER)
+    assert after.count() == count and {r.time for r in after.where("max = -1").collect()} == {r.time for r in again}
 
 
 def test_ensure_result_tables_is_idempotent(spark):
@@ -111,9 +163,8 @@ def test_ensure_result_tables_is_idempotent(spark):
     tables = ensure_result_tables(spark, ns, root)
     # A made-up tracker row for the test.
     tables.ip_tracker.write_batch(spark.createDataFrame(
-        [(dt.datetime(2016, 2, 23), "10.152.152.11", 1, 2.0, 2.0, 2.0, 0.0, dt.datetime(2016, 2, 23))],
-        "interval_start timestamp, ip_address string, n long, max double, min double, avg double, std double, "
-        "written_at timestamp"), 0)
+        [(dt.datetime(2016, 2, 23), "10.152.152.11", 1, 1, 2.0, 0.0, 2.0, 2.0, dt.datetime(2016, 2, 23))],
+        tables.ip_tracker.schema_ddl.removesuffix(", batch_id BIGINT")), 0)
     ensure_result_tables(spark, ns, root)
     assert tables.ip_tracker.read(spark).count() == 1
     names = {r.tableName for r in spark.sql(f"SHOW TABLES IN {ns}").collect()}
