@@ -3,12 +3,18 @@
 1. Texts with the same words are one node, however many copies there are.
 2. MinHash values in bands group nodes into buckets; nodes that share a bucket
    belong to one pool (a connected component), found without listing pairs.
-3. Pools are cut into blocks of bounded size, and every pair of blocks is one
-   unit of work.  There the MinHash values of all pairs are compared a few at a
-   time.  With m of n values equal and a uniform prior, the similarity has a
-   beta posterior; a pair goes once the posterior probability of reaching the
-   threshold is below ``TOLERANCE``.  The rest are compared exactly.
-4. A unit returns per node how many documents it is linked to and one link that
+3. MinHash values of pairs are compared a few at a time.  With m of n values
+   equal and a uniform prior, the similarity has a beta posterior; a pair goes
+   once the posterior probability of reaching the threshold is below
+   ``TOLERANCE``.
+4. Texts that share boilerplate, but are not alike, chain up into huge pools.  A
+   pool larger than one block is therefore split first: within each of its
+   buckets, short signatures (one byte a value) are compared as above, and only
+   nodes joined by surviving pairs stay in one pool.  No text is moved for that.
+5. Pools are cut into blocks of bounded size, and every pair of blocks is one
+   unit of work.  There pairs are pruned on fresh MinHash values, and the rest
+   are compared exactly.
+6. A unit returns per node how many documents it is linked to and one link that
    holds its class together, never the pairs, so a group of n near copies gives
    about n rows.
 
@@ -20,6 +26,7 @@ without words is similar to nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -27,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm.graphs import connected_components, sorted_groups, without, written
+from flowsight.llm.graphs import connected_components, merged, sorted_groups, without, written
 from flowsight.llm.words import ALPHANUMERIC, Words, mix, slices, _power_table
 from flowsight.session import table_path
 
@@ -36,6 +43,8 @@ SHINGLE, THRESHOLD = 5, 0.8
 BANDS, BAND_ROWS = 25, 4
 TOLERANCE, STEP, VALUES = 1e-6, 16, 64
 BLOCK_TEXTS, BLOCK_BYTES = 512, 8 << 20
+#: Signatures compared with one another at a time, and nodes tried as the centre of a dense bucket.
+BLOCK_SIGNATURES, CENTRES = 2048, 8
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS + VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -63,7 +72,7 @@ def _minima(values: np.ndarray, first: np.ndarray, factors: np.ndarray) -> np.nd
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: a 128-bit key of its word sequence, and its buckets."""
+    """Per text: a 128-bit key of its word sequence, its buckets, and the last byte of its MinHash values."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = Words(part.column("text"), ALPHANUMERIC, lower=True)
@@ -76,8 +85,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, first = _shingles(words)
             filled = np.flatnonzero(first[1:] > first[:-1])
             buckets = np.zeros((len(filled), BANDS), np.uint64)
+            signatures = np.full(len(words.counts), None, object)
             if len(filled):
                 minima = _minima(values, first[filled], _FACTORS[:BANDS * BAND_ROWS])
+                signatures[filled] = [row.tobytes() for row in minima.astype(np.uint8)]
                 for band in range(BANDS):
                     total = np.full(len(filled), band, np.uint64)
                     for column in minima[:, band * BAND_ROWS:(band + 1) * BAND_ROWS].T:
@@ -89,10 +100,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), keys,
                  pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                                          pa.array(buckets.ravel().view(np.int64)))],
-                names=["doc_id", "text_key", "node", "buckets"])
+                                          pa.array(buckets.ravel().view(np.int64))), pa.array(signatures, pa.binary())],
+                names=["doc_id", "text_key", "node", "buckets", "signature"])
 
 
+@lru_cache
 def fewest_matches(n: int, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> int:
     """The least number of equal values among ``n`` that keeps a pair.
 
@@ -137,6 +149,85 @@ def similar_pairs(values: np.ndarray, first: np.ndarray, left: np.ndarray, right
     return x[found], y[found]
 
 
+def _survivors(signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``left`` and ``right`` that may reach the threshold, judged a few values at a time."""
+    equal = np.zeros((len(left), len(right)), np.uint8)
+    for j in range(STEP):
+        equal += signatures[left, j][:, None] == signatures[right, j]
+    x, y = np.nonzero(equal >= fewest_matches(STEP))
+    matches, x, y = equal[x, y].astype(np.int16), left[x], right[y]
+    for begin in range(STEP, signatures.shape[1], STEP):
+        end = min(begin + STEP, signatures.shape[1])
+        matches = matches + (signatures[x, begin:end] == signatures[y, begin:end]).sum(axis=1)
+        keep = matches >= fewest_matches(end)
+        matches, x, y = matches[keep], x[keep], y[keep]
+    return x, y
+
+
+def _classes(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` nodes the least node that the pairs (x, y) connect it to."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        np.minimum.at(root, x, root[y])
+        np.minimum.at(root, y, root[x])
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
+def joined_nodes(signatures: np.ndarray) -> np.ndarray:
+    """For each signature the least one that surviving pairs connect it to.
+
+    Pairs inside a class that is already connected need no comparison.  A few
+    nodes tried as centres find the class of a bucket full of near copies, so
+    that only the others are compared with all.
+    """
+    n = len(signatures)
+    every = np.arange(n)
+    x, y = _survivors(signatures, np.unique(np.linspace(0, n - 1, CENTRES).astype(np.int64)), every)
+    root = _classes(x, y, n)
+    others = np.flatnonzero(root != np.bincount(root).argmax())
+    found = [(root, every)]
+    for begin in range(0, len(others), STEP * STEP):
+        x, y = _survivors(signatures, others[begin:begin + STEP * STEP], every)
+        found.append((x, y))
+    return _classes(*(np.concatenate(side) for side in zip(*found)), n)
+
+
+def _join_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bucket, or pair of blocks of a large one: every node with the least it is joined to."""
+    def links() -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "unit"):
+            nodes = group.column("node").combine_chunks()
+            if len(nodes) > 1:
+                raw = b"".join(group.column("signature").to_pylist())
+                root = joined_nodes(np.frombuffer(raw, np.uint8).reshape(len(nodes), -1))
+                linked = np.flatnonzero(root != np.arange(len(nodes)))
+                yield pa.RecordBatch.from_arrays([nodes.take(linked), nodes.take(root[linked])], names=["a", "b"])
+    return merged(links())
+
+
+def _split_pools(pools: DataFrame, placed: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pools larger than a block, split into nodes that surviving pairs connect; nodes left alone go.
+
+    ``pools`` has node and component, ``placed`` node and bucket, ``signatures`` node and signature.
+    """
+    large = pools.groupBy("component").count().where(F.col("count") > BLOCK_TEXTS).select("component")
+    members = written(pools.join(large, "component").join(signatures, "node").select("node", "signature"), "near-duplicates")
+    inside = written(placed.join(members, "node"), "near-duplicates")
+    sizes = inside.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("blocks"),
+                                         F.count("*").alias("n")).where("n > 1")
+    units = (inside.join(sizes, "bucket")
+             .withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
+                     "node", "signature"))
+    links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_join_signatures, "a binary, b binary")
+    return pools.join(large, "component", "left_anti").select("node", "component").unionByName(
+        connected_components(links))
+
+
 def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each unit: per node its links and the least node it hangs on."""
     for group in sorted_groups(batches, "unit"):
@@ -154,14 +245,7 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(x):
             continue
         links = np.bincount(x, copies[y], len(nodes)) + np.bincount(y, copies[x], len(nodes))
-        root = np.arange(len(nodes))
-        while True:  # the least text of each class, as nodes are sorted
-            before = root.copy()
-            np.minimum.at(root, x, root[y])
-            np.minimum.at(root, y, root[x])
-            root = root[root]
-            if (root == before).all():
-                break
+        root = _classes(x, y, len(nodes))  # the least text of each class, as nodes are sorted
         linked = np.flatnonzero(links)
         yield pa.RecordBatch.from_arrays(
             [pa.array(nodes[linked], pa.binary()), pa.array(nodes[root[linked]], pa.binary()),
@@ -179,13 +263,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = written(texts.mapInArrow(
-        _sketches, f"doc_id {id_type}, text_key bigint, node binary, buckets array<bigint>"), "near-duplicates")
+        _sketches, f"doc_id {id_type}, text_key bigint, node binary, buckets array<bigint>, signature binary"), "near-duplicates")
     nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("row"), F.count("*").alias("copies"))
+        F.min(F.struct("doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
     placed = sketches.select("node", F.explode("buckets").alias("bucket")).distinct()
     leaders = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     pools = written(connected_components(
         placed.join(leaders, "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b"))), "near-duplicates")
+    pools = written(_split_pools(pools, placed, nodes.select("node", "signature")), "near-duplicates")
     members = pools.join(nodes, "node").select(
         "node", "component", "copies", F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"))
     members = members.join(texts, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))

@@ -67,6 +67,20 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_texts_that_share_boilerplate_are_not_pooled():
+    """Signatures of texts that are 0.4 alike, and of two groups that are 0.9 alike."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 256, (3, nd.BANDS * nd.BAND_ROWS), dtype=np.uint8)
+    def drawn(of, similarity, n):
+        fresh = rng.integers(0, 256, (n, base.shape[1]), dtype=np.uint8)
+        return np.where(rng.random(fresh.shape) < similarity, base[of], fresh)
+    signatures = np.concatenate([drawn(0, 0.63, 1500), drawn(1, 0.95, 600), drawn(2, 0.95, 50)])
+    root = nd.joined_nodes(signatures)
+    assert len(set(root[:1500])) > 1450  # a pair in 10,000 survives by chance
+    assert set(root[1500:2100]) == {1500}
+    assert len(set(root[2100:])) == 1
+
+
 def test_one_of_each_class_stays(spark):
     rows = made_up_rows()[:80]
     frame = spark.createDataFrame([(d, t, "n") for d, t in rows], "doc_id long, text string, node string")
