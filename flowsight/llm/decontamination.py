@@ -5,7 +5,8 @@ characters.  Of every ``span - gram + 1`` consecutive word grams, the one with
 the least hash is kept as a fingerprint, on both sides.  Two texts that share
 ``span`` consecutive words therefore share a fingerprint inside them.  The
 fingerprints are joined on their hash, and each hit is extended word by word
-to both sides, which also discards hash collisions.
+to both sides, which also discards hash collisions.  A passage that many
+benchmark items share is compared once and then stands for all of them.
 
 A benchmark item shorter than ``span`` words counts as found where all its
 words occur in a row; its one fingerprint is the whole item.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowsight.llm.graphs import without
+from flowsight.llm.graphs import without, written
 from flowsight.llm.words import ALPHANUMERIC, Words, lowest, slices
 from flowsight.session import table_path
 
@@ -107,8 +108,6 @@ def _sieve(items: DataFrame) -> np.ndarray:
 @F.udf(T.StructType().add("begin", "integer").add("end", "integer"), useArrow=True)
 def _extended(at, before, length, context, item_before, item_context, span):
     """The word positions a hit covers once extended to both sides, or null if fewer than ``span``."""
-    if context is None or item_context is None:
-        return None
     a, b = context.split(" "), item_context.split(" ")
     if a[before:before + length] != b[item_before:item_before + length]:
         return None
@@ -134,23 +133,23 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, span: int = SPAN,
     marks = (_fingerprints(items, "item string", span, gram, list(range(1, span)), None, items=True)
              .select("item", F.explode("marks").alias("m"))
              .select("item", "m.hash", F.col("m.before").alias("item_before"), F.col("m.length").alias("item_length"),
-                     F.col("m.whole").alias("item_whole"), F.col("m.context").alias("item_context")).distinct())
+                     F.col("m.whole").alias("item_whole"), F.col("m.context").alias("item_context"))
+             .groupBy("hash", "item_before", "item_length", "item_whole", "item_context")
+             .agg(F.collect_set("item").alias("items")))
     short = [r.item_length for r in marks.where("item_whole").select("item_length").distinct().collect()]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    read = (_fingerprints(texts, f"doc_id {id_type}, text_key bigint", span, gram, short, _sieve(marks), items=False)
-            .select("doc_id", "text_key", "n_words", F.explode_outer("marks").alias("m"))
-            .select("doc_id", "text_key", "n_words", "m.*")
-            # documents without a mark are spread over the join's partitions
-            .withColumn("hash", F.coalesce("hash", F.xxhash64("doc_id", "text_key"))))
+    read = written(_fingerprints(texts, f"doc_id {id_type}, text_key bigint", span, gram, short, _sieve(marks), items=False),
+                   "decontamination")
     needed = F.when(F.col("whole"), F.col("length")).otherwise(F.lit(span))
-    hit = F.when((F.col("length") == F.col("item_length")) & (F.col("whole") == F.col("item_whole")),
-                 _extended("at", "before", "length", "context", "item_before", "item_context", needed))
-    hits = (read.join(marks, "hash", "left")
-            .select("doc_id", "text_key", "n_words", "item", hit.alias("hit")))
-    return (hits.groupBy("doc_id", "text_key")
+    met = (read.select("doc_id", "text_key", F.explode("marks").alias("m")).select("doc_id", "text_key", "m.*")
+           .join(marks, "hash").where("length = item_length AND whole = item_whole"))
+    hits = met.select("doc_id", "text_key", "items", _extended(
+        "at", "before", "length", "context", "item_before", "item_context", needed).alias("hit")).where("hit IS NOT NULL")
+    every = read.select("doc_id", "text_key", "n_words").unionByName(hits, allowMissingColumns=True)
+    return (every.groupBy("doc_id", "text_key")
             .agg(F.max("n_words").alias("n_words"), F.collect_set("hit").alias("hits"),
-                 F.collect_set(F.when(F.col("hit").isNotNull(), F.col("item"))).alias("items"))
+                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
             .select("doc_id", "text_key", "n_words",
                     F.expr("size(array_distinct(flatten(transform(hits, h -> sequence(h.begin, h.end - 1)))))")
                     .cast("long").alias("n_hit"),

@@ -111,7 +111,10 @@ def crossover(taker: list[list[int]], giver: list[list[int]], lengths: list[int]
 
 
 def evolve(lengths: list[int], elites: list[list[int]], seed: int, capacity: int = CAPACITY) -> list[int]:
-    """The bin of each piece in the best packing found from the given ones and new ones."""
+    """The bin of each piece in the best packing found from the given ones and new ones.
+
+    A packing with no more bins than any packing needs ends the search at once.
+    """
     rng = np.random.default_rng(seed)
     least = max(-(-sum(lengths) // capacity), sum(2 * n > capacity for n in lengths))
     population = []
@@ -120,7 +123,7 @@ def evolve(lengths: list[int], elites: list[list[int]], seed: int, capacity: int
         for i, b in enumerate(elite):
             bins[b].append(i)
         population.append(bins)
-    while len(population) < POPULATION:
+    while len(population) < POPULATION and not any(len(held) <= least for held in population):
         bins = []
         if population or elites:  # a random part is packed first, the rest around it
             best_fit(np.flatnonzero(rng.random(len(lengths)) < 0.3).tolist(), lengths, bins, capacity)
@@ -130,7 +133,7 @@ def evolve(lengths: list[int], elites: list[list[int]], seed: int, capacity: int
     rank = lambda bins: fitness(bins, lengths, capacity)
     population.sort(key=rank, reverse=True)
     for _ in range(CHILDREN):
-        if len(population[0]) <= least:
+        if len(population[0]) <= least or len(population) < 2:
             break
         a, b = rng.choice(len(population), 2, replace=False)
         population.append(crossover(population[a], population[b], lengths, capacity, rng))

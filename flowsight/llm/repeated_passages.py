@@ -7,7 +7,8 @@ fully, so they travel as one packed string (a super-k-mer), and equal windows
 always meet in the bucket of their minimizer, where sorting counts them exactly.
 
 A minimizer that occurs once in the corpus cannot belong to a repeated window;
-its strings are never made.  The strings of a very frequent minimizer are dealt
+its strings are never made.  A string holds a bounded number of windows.
+The strings of a very frequent minimizer are dealt
 over several buckets.  Each of these settles the windows that it holds twice and
 passes on one digest per distinct window, so what meets in the second step is
 bounded by the number of buckets, not of copies.
@@ -30,6 +31,8 @@ from flowsight.session import table_path
 
 WINDOW, GRAM = 35, 8
 BUCKET = 200
+#: Windows of one packed string at most: as many as can share a gram that occurs once.
+LONGEST = WINDOW - GRAM + 1
 
 _RUNS = "array<struct<minimizer: bigint, start: int, windows: int, again: boolean>>"
 _RUN_TYPE = pa.list_(pa.struct([("minimizer", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
@@ -50,6 +53,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stops = np.flatnonzero(inside & ~np.append(inside[1:], False)) + 1
             ends = np.minimum(np.append(begins[1:], len(at)), stops[np.searchsorted(stops, begins, side="right")]
                               if len(stops) else 0)[:len(begins)]
+            pieces = -(-(ends - begins) // LONGEST)  # a text that repeats itself is one run, however long
+            place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            begins = np.repeat(begins, pieces) + place * LONGEST
+            ends = np.minimum(begins + LONGEST, np.repeat(ends, pieces))
             text = words.text[begins]
             runs = pa.StructArray.from_arrays(
                 [pa.array(least[begins].view(np.int64)), pa.array((begins - words.first[text]).astype(np.int32)),

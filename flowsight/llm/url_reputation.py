@@ -8,6 +8,9 @@ priors are is estimated from the counts of the same level (empirical Bayes): the
 more alike its members are, the stronger.  A host is blocked only if even the
 upper bound of its posterior stays below the share of good pages asked for.
 
+Outcomes come from a table of judged urls (reviewers, a content filter, complaints)
+or, without one, from the pages that the rules decide.
+
 Everything runs as DataFrame expressions; the driver sees four numbers a level.
 """
 
@@ -16,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.llm.graphs import written
 from flowsight.session import table_path
 
 #: (host and path, verdict); a rule fits its host and all subdomains.
@@ -86,7 +90,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     outcome isn't known; hosts that have only those are judged by what stands
     above them.  Without any known outcome every host has a mean of one half.
     """
-    hosts = outcomes.groupBy("host").agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n"))
+    hosts = written(outcomes.groupBy("host").agg(
+        F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n")), "reputation")
     hosts = hosts.withColumn("labels", _suffix_labels(F.col("host"))).withColumns({
         "domain": F.expr("if(labels > 0, substring_index(host, '.', -(labels + 1)), host)"),
         "suffix": F.expr("if(labels > 0, substring_index(host, '.', -labels), '')")})
@@ -101,18 +106,21 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return hosts.select("host", "n", "mean", (F.col("mean") + DEVIATIONS * error).alias("upper"))
 
 
-def judge_pages(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: list[tuple[str, str]] = RULES, outcomes: DataFrame | None = None) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``): host, path, rule, verdict, good_share.
 
-    Pages that a rule decides are the known outcomes that reputations are
-    learned from.  A null url, or one without ``://``, has an empty host, which
+    ``outcomes`` has a ``url`` and ``good`` (1 or 0, null counts for nothing) per
+    judged page, of these pages or others.  Without it, pages that a rule decides
+    are the known outcomes that reputations are learned from.  A null url, or one without ``://``, has an empty host, which
     is a host like others.  Repeated rows count and are returned each.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     read = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     read = read.select("*", rule.alias("rule"), verdict.alias("ruled"))
-    known = read.select("host", F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "allow").cast("int")).alias("good"))
+    known = read.select("host", F.lit(None).cast("int").alias("good")).distinct().unionByName(
+        outcomes.select(url_host(F.col("url")).alias("host"), F.col("good").cast("int").alias("good"))
+    ) if outcomes is not None else read.select("host", F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "allow").cast("int")).alias("good"))
     return read.join(host_reputation(known), "host").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("upper") < LEAST_GOOD, "block").otherwise("allow")).alias("verdict"),

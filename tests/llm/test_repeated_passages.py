@@ -29,7 +29,7 @@ def made_up_rows():
     near = list(copy)
     near[45] = "Changed"
     loop = text(7)
-    rows += [(200, " ".join(near)), (201, " ".join(loop * 20)), (202, " ".join(text(34))), (203, "same " * 36),
+    rows += [(200, " ".join(near)), (201, " ".join(loop * 20)), (202, " ".join(text(34))), (203, "same " * 36), (208, "again " * 5000),
              (204, None), (205, " \t "), (206, "\x1c".join(text(50))), (207, " ".join(text(30_000))),
              (None, " ".join(common)), (100, "\n".join(copy)), (0, " ".join(common[3:50] + text(9)))]
     return rows
@@ -63,3 +63,12 @@ def test_texts_of_one_window_in_shared_buckets(spark, monkeypatch):
 def test_single_text_without_a_window(spark, text):
     got = rp.remove_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [str(tuple(r)) for r in got] == brute_force([(1, text)])
+
+
+def test_a_text_that_repeats_itself_is_cut():
+    """Made-up text of one word: strings stay short, and cover every window once."""
+    batch = rp.pa.RecordBatch.from_arrays([[1], [2], ["word " * 10_000]], names=["doc_id", "text_key", "text"])
+    (out,) = rp._runs(iter([batch]))
+    runs = out.column("runs")[0].as_py()
+    assert max(r["windows"] for r in runs) <= rp.LONGEST
+    assert [w for r in runs for w in range(r["start"], r["start"] + r["windows"])] == list(range(10_000 - rp.WINDOW + 1))

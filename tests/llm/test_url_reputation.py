@@ -36,3 +36,14 @@ def test_reputation_shrinks(spark):
     assert got["new.bad.com"].upper < 0.5 < got["new.good.com"].mean
     assert got["new.good.com"].mean > got["once.good.com"].mean > got["h1.bad.com"].mean
     assert 0.3 < got["far.co.uk"].mean < 0.7 and got["h1.bad.com"].n == 5
+
+
+def test_judged_urls_decide_pages_without_a_rule(spark):
+    """Invented hosts: complaints about one of them block its other pages, and those of its new subdomain."""
+    pages = spark.createDataFrame(
+        [(1, "http://a.spam.net/x"), (2, "http://new.spam.net/"), (3, "http://fine.net/"), (4, "http://spam.org/")], "page_id long, url string")
+    judged = [("http://a.spam.net/%d" % i, 0) for i in range(60)] + [("http://b.spam.net/%d" % i, 0) for i in range(60)]
+    judged += [("http://h%d.fine.net/" % i, 1) for i in range(200)] + [("http://fine.net/", None), (None, 1)]
+    outcomes = spark.createDataFrame(judged, "url string, good int")
+    got = {r.page_id: r.verdict for r in ur.judge_pages(pages, outcomes=outcomes).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow"}
