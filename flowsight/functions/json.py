@@ -9,6 +9,8 @@ read from the variant, which a fixed-schema ``from_json`` cannot tell apart
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ ABSENT, NULL, INTEGER, NUMBER, STRING, BOOLEAN, OBJECT, ARRAY = (
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-_END = "~end"
+# A mark that no message can hold by design or by chance: drawn anew in every process.
+_END = uuid.uuid4().hex
 
 
 def enclosed_json(value: str) -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flowsight.functions.labels import tunnel_label
 from flowsight.models.features import PREPARED, preparation_sql, usable_condition
-from flowsight.models.metrics import evaluation_row
+from flowsight.models.metrics import auc_hard_expr, confusion_counts, evaluation_row
 from flowsight.schema import FEATURES
 from flowsight.session import work_path
 
@@ -34,6 +36,8 @@ TRAIN_FRACTION = 0.8
 # each, about 300 MB per partition): enough work per task to outweigh the
 # per-iteration scheduling of each partition.
 ROWS_PER_TRAINING_PARTITION = 500_000
+#: Candidate settings fitted at the same time.
+AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -59,12 +63,13 @@ def build_pipeline(params: TrainingParams = TrainingParams()) -> Pipeline:
     return Pipeline(stages=[prepare, assemble, classifier])
 
 
-def with_split(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
+def with_split(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, folds: int = 0) -> DataFrame:
     """Usable flows with ``part`` 'train' or 'test', drawn independently per row with ``seed``.
 
     For flows read from files the draw is a hash of the seed and the row's place
     in its file, so it doesn't depend on how the files are cut into partitions.
-    Other flows draw from ``rand(seed)``, which does.
+    Other flows draw from ``rand(seed)``, which does.  With ``folds``, training
+    rows are also dealt over that many equal parts, numbered in column ``fold``.
     """
     try:
         place = flows.select(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index").alias("draw"), "*")
@@ -72,6 +77,8 @@ def with_split(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN
     except AnalysisException:
         placed = flows.withColumn("draw", F.rand(seed))
     part = F.when(F.col("draw") < fraction, "train").otherwise("test")
+    if folds:
+        placed = placed.withColumn("fold", F.when(F.col("draw") < fraction, F.floor(F.col("draw") / fraction * folds).cast("int")))
     return placed.where(usable_condition()).withColumn("part", part).drop("draw")
 
 
@@ -100,10 +107,53 @@ def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int
     if n_train == 0:
         split.unpersist()
         raise ValueError("no usable flows to train on: every flow has a null or non-finite feature")
-    partitions = max(1, math.ceil(n_train / ROWS_PER_TRAINING_PARTITION))
+    return fit(train_rows, params, n_train), split
+
+
+def fit(rows: DataFrame, params: TrainingParams, n: int) -> PipelineModel:
+    """Fit preparation and classifier on ``n`` labelled rows, in partitions worth a task each."""
     # coalesce never adds partitions, so large inputs keep their parallelism.
-    model = build_pipeline(params).fit(train_rows.coalesce(partitions))
-    return model, split
+    return build_pipeline(params).fit(rows.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))))
+
+
+def tune(flows: DataFrame, candidates: list[TrainingParams], seed: int = SPLIT_SEED,
+         folds: int = 3) -> tuple[PipelineModel, list[tuple[TrainingParams, float | None, bool, float | None]]]:
+    """Choose among candidate settings by cross-validation; the model of the best, and how each one did.
+
+    Every training row is predicted once per candidate, by a model fitted on the
+    other folds, preparation included; the candidate with the highest mean of
+    both classes' hit rates wins, the stronger regularization among equals.  The
+    winner is fitted again on all training rows and only then meets the held-out
+    rows.  Returns per candidate: settings, score, chosen, score on held-out rows.
+    """
+    split = labelled(with_split(flows, seed, folds=folds).select(*FEATURES, "label1", "part", "fold")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        training = split.where(F.col("part") == "train")
+        sizes = {r["fold"]: r["count"] for r in training.groupBy("fold").count().collect()}
+        n = sum(sizes.values())
+        if len(sizes) < 2:
+            raise ValueError("too few usable flows to compare settings on")
+
+        def score(params: TrainingParams) -> float | None:
+            judged = [fit(training.where(F.col("fold") != k), params, n - sizes[k])
+                      .transform(training.where(F.col("fold") == k)).select("label", "prediction") for k in sizes]
+            return hit_rate(reduce(DataFrame.unionAll, judged))
+
+        with ThreadPool(AT_ONCE) as pool:  # a fit is many short jobs, which leave executors idle in between
+            scores = pool.map(score, candidates)
+        best = max(range(len(candidates)), key=lambda i: (
+            -1.0 if scores[i] is None else scores[i], candidates[i].reg_param, candidates[i].elastic_net_param))
+        model = fit(training, candidates[best], n)
+        final = hit_rate(model.transform(split.where(F.col("part") == "test")))
+    finally:
+        split.unpersist()
+    return model, [(p, s, i == best, final if i == best else None) for i, (p, s) in enumerate(zip(candidates, scores))]
+
+
+def hit_rate(scored: DataFrame) -> float | None:
+    """Mean of both classes' shares predicted correctly; None when a class is absent."""
+    return confusion_counts(scored).select(auc_hard_expr().alias("rate")).first()["rate"]
 
 
 def probability_of_tunnel(scored: DataFrame) -> DataFrame:
@@ -128,18 +178,6 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fit_label_indexer(flows: DataFrame) -> "StringIndexerModel":
-    """Fit a label indexer once on usable flows: most frequent tunnel label first.
-
-    The fitted model is saved and reused; refitting it per batch would let
-    the index of a label change whenever a batch's majority differs.
-    """
-    from pyspark.ml.feature import StringIndexer
-
-    usable = flows.where(usable_condition()).select(tunnel_label("label1").cast("string").alias("label_text"))
-    return StringIndexer(inputCol="label_text", outputCol="label_index", stringOrderType="frequencyDesc").fit(usable)
-
-
 def coefficients(model: PipelineModel) -> tuple[float, list[float]]:
     lr = model.stages[-1]
     return float(lr.intercept), [float(x) for x in lr.coefficients.toArray()]

@@ -24,10 +24,3 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     if n <= max_rows:
         return F.broadcast(small), True
     return small, False
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension when its size allows."""
-    side, _ = bounded_broadcast(dim, max_rows)
-    return facts.join(side, on, how)

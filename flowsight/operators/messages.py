@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowsight.functions import json as J
 from flowsight.schema import RAW_FEATURES, RAW_MEASURE
 
-PARSED = "_msg"
+PARSED, FEATURES_READ = "_msg", "_features"
 REASON_NOT_JSON = "not_json"
 REASON_MISSING_FIELD = "missing_field"
 
@@ -89,10 +90,22 @@ def quarantine(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "arrival_ts", "value", reason().alias("reason")))
 
 
-def feature_array(dtype: str = "double") -> Column:
-    """The 76 features of a parsed message in model order; null where absent or not a number."""
-    v = parsed()
-    return F.array(*[J.json_number(v, raw, dtype) for raw in RAW_FEATURES])
+#: Declared types of the model's features in a message.
+FEATURE_SCHEMA = T.StructType([T.StructField(raw, T.DoubleType()) for raw in RAW_FEATURES])
+
+
+def with_features(read: DataFrame) -> DataFrame:
+    """Add ``_features``: all 76 features of a message, read in one typed parse of its ``value``.
+
+    The parser takes only JSON numbers for numbers; any other value gives null.
+    """
+    typed = F.from_json("value", FEATURE_SCHEMA, {"allowNonNumericNumbers": "false"})
+    return read.select("*", F.inline(F.array(F.struct(typed.alias(FEATURES_READ)))))
+
+
+def feature_array() -> Column:
+    """The 76 features of ``with_features`` in model order; null where absent or not a number."""
+    return F.array(*[F.col(FEATURES_READ).getField(raw) for raw in RAW_FEATURES])
 
 
 def measure_kind() -> Column:

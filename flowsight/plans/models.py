@@ -6,17 +6,19 @@ the training jobs fit, save and reload the full ``PipelineModel``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsight.functions.dates import utc_day
 from flowsight.functions.labels import tunnel_label
+from flowsight.functions.numbers import is_finite
 from flowsight.models import training as TR
 from flowsight.models.features import assemble_features as _assemble, feature_values, usable_condition
 from flowsight.models.linear import DEFAULT_MODEL, LinearModel, prediction_from_probability
 from flowsight.models.metrics import evaluation_row
+from flowsight.operators.messages import classify, evaluated_once, feature_array, with_features
 from flowsight.schema import FEATURES, RATE_TEXT_FEATURES
-from flowsight.sources.tables import read_flow_records
+from flowsight.sources.tables import read_flow_messages, read_flow_records
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +100,66 @@ def train_tunnel_classifier(spark: SparkSession, data_dir: str, model_path: str
     return spark.createDataFrame(rows, metrics.schema)
 
 
+#: Regularization and mixing compared by default: the deployed pair, weaker and stronger ones, and no selection of features.
+CANDIDATES = [(0.02, 0.8), (0.002, 0.8), (0.02, 0.0)]
+
+
+def tune_tunnel_classifier(spark: SparkSession, data_dir: str, candidates: list[tuple[float, float]] = CANDIDATES,
+                           model_path: str | None = None) -> DataFrame:
+    """Compare settings of the tunnel classifier, save the best one's model, and report how each did.
+
+    ``candidates`` are pairs of regularization and elastic-net mixing; repeated
+    pairs count once.  The model replaces an earlier one at ``model_path``.
+    """
+    params = [TR.TrainingParams(reg_param=r, elastic_net_param=m) for r, m in dict.fromkeys(candidates)]
+    model, results = TR.tune(read_flow_records(spark, data_dir), params)
+    TR.save(model, model_path or TR.default_model_path(spark, data_dir) + "-tuned")
+    return spark.createDataFrame(
+        [(p.reg_param, p.elastic_net_param, score, chosen, final) for p, score, chosen, final in results],
+        "reg double, mixing double, auc_hard double, chosen boolean, test_auc_hard double")
+
+
+def tunnel_share_drift(spark: SparkSession, data_dir: str, model: LinearModel = DEFAULT_MODEL) -> DataFrame:
+    """Per UTC day, the share of tunnelled flows by label next to the share a fixed model predicts.
+
+    Labels that drift while predictions stay point at labelling, both together
+    at the traffic, predictions alone at the model.  The model's share covers
+    the day's usable flows, and so does ``scored_tunnel_share`` beside it.
+    """
+    flows = read_flow_records(spark, data_dir).where(F.col("ts").isNotNull())
+    read = evaluated_once(flows, [utc_day("ts").alias("day"), tunnel_label("label1").alias("label"),
+                                  usable_condition().alias("usable"), model.probability(feature_values()).alias("p")])
+    usable = F.col("usable")
+    return (read.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("label").alias("tunnel_share"), F.count_if(usable).alias("n_scored"),
+        F.avg(F.when(usable, F.col("label"))).alias("scored_tunnel_share"),
+        F.avg(F.when(usable, prediction_from_probability(F.col("p")))).alias("predicted_share")))
+
+
+def feature_moments(rows: DataFrame, features: Column, side: str) -> DataFrame:
+    """Per position in an array of features: count, mean and deviation of its finite values as 32-bit floats.
+
+    Each task merges its rows into 76 running moments, so only those are shuffled.
+    """
+    values = rows.select(F.posexplode(features).alias("position", "x")).select("position", F.col("x").cast("float").alias("x"))
+    x = F.col("x").cast("double")
+    return (values.where(is_finite("x")).groupBy("position")
+            .agg(F.count("x").alias(f"n_{side}"), F.avg(x).alias(f"mean_{side}"), F.stddev_pop(x).alias(f"std_{side}")))
+
+
+def feature_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature, how far live traffic has moved from the landed flows, in landed deviations.
+
+    Missing, unreadable and non-finite values are left out one by one.
+    """
+    live = with_features(classify(read_flow_messages(spark, data_dir)).where(F.col("_good")))
+    names = spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string")
+    both = (names.join(feature_moments(read_flow_records(spark, data_dir), F.array(*feature_values()), "landed"), "position", "left")
+            .join(feature_moments(live, feature_array(), "live"), "position", "left").fillna(0, ["n_landed", "n_live"]))
+    shift = F.when(F.col("std_landed") > 0, (F.col("mean_live") - F.col("mean_landed")) / F.col("std_landed"))
+    return both.select("feature", "n_landed", "mean_landed", "std_landed", "n_live", "mean_live", "std_live", shift.alias("shift"))
+
+
 def ensure_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
     """Path of the saved classifier for ``data_dir``, training and saving one first if none exists."""
     path = model_path or TR.default_model_path(spark, data_dir)
@@ -183,6 +245,18 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n,
 FROM predicted WHERE ts IS NOT NULL GROUP BY 1
 """
 
+TUNNEL_SHARE_DRIFT_SQL = f"""
+WITH read AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day, CASE WHEN label1 IN ('VPN', 'Tor') THEN 1.0 ELSE 0.0 END AS label,
+         {_DUCK_USABLE} AS usable,
+         CASE WHEN {_DUCK_USABLE} THEN CASE WHEN 1.0 / (1.0 + exp(-({DEFAULT_MODEL.margin_sql(_DUCK_FEATURES)}))) > 0.5
+              THEN 1.0 ELSE 0.0 END END AS prediction
+  FROM flow_records WHERE ts IS NOT NULL)
+SELECT day, count(*) AS n, avg(label) AS tunnel_share, count(*) FILTER (WHERE usable) AS n_scored,
+       avg(label) FILTER (WHERE usable) AS scored_tunnel_share, avg(prediction) AS predicted_share
+FROM read GROUP BY day
+"""
+
 EVALUATE_FIXED_MODEL_SQL = _DUCK_SCORED + """
 , ranked AS (
   SELECT label, prediction,

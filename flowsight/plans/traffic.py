@@ -308,15 +308,16 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
             .select("label1", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-def approx_top_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k heaviest senders with their flow counts, in one pass over the flow table.
+def approx_top_sources(spark: SparkSession, data_dir: str, k: int = 10, tracked: int = 50_000) -> DataFrame:
+    """The k heaviest senders with estimated flow counts, in one pass over the flow table.
 
-    Counting with Spark's partial aggregation already bounds the shuffle to one
-    row per sender per task, and a hot sender is combined on the map side, so
-    the counts are exact (the estimate error is zero) at the cost of one small
-    shuffle; the top k are then picked with a per-task ``TakeOrderedAndProject``.
+    Every task keeps a frequent-items sketch of at most ``tracked`` senders, and
+    the sketches are merged, so memory and shuffle stay fixed however many
+    senders there are.  An estimate is off by a few rows in ``tracked`` at most
+    (under 0.01% of the table by default), and exact while the senders fit.
     """
-    counts = count_by_key(read_flow_records(spark, data_dir).select("src_ip"), ["src_ip"], "n_est")
+    heaviest = read_flow_records(spark, data_dir).agg(F.expr(f"approx_top_k(src_ip, {int(k)}, {int(tracked)})").alias("top"))
+    counts = heaviest.select(F.inline("top")).toDF("src_ip", "n_est")
     return top_k(counts, "src_ip", k, count="n_est").select(F.col("rank").cast("int"), "src_ip", "n_est")
 
 

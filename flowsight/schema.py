@@ -67,7 +67,6 @@ TUNNEL_CLASSES: tuple[str, ...] = ("VPN", "Tor")
 # Capture field -> table column.  'Timestamp' becomes the timestamp column ts.
 RAW_TO_COLUMN: dict[str, str] = {raw: normalize_name(raw) for raw in RAW_CAPTURE_FIELDS}
 RAW_TO_COLUMN["Timestamp"] = "ts"
-COLUMN_TO_RAW: dict[str, str] = {v: k for k, v in RAW_TO_COLUMN.items()}
 
 
 def _flow_field(name: str) -> T.StructField:

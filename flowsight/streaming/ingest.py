@@ -26,11 +26,11 @@ from flowsight.streaming.runner import run_available
 def typed_flows(classified: DataFrame) -> DataFrame:
     """Good messages as typed flow rows with the 76 features as doubles."""
     v = M.parsed()
-    return classified.where(F.col("_good")).select(
+    return M.with_features(classified.where(F.col("_good"))).select(
         "partition", "offset", "arrival_ts",
         J.json_string(v, "Src IP").alias("src_ip"), J.json_string(v, "Dst IP").alias("dst_ip"),
         F.timestamp_seconds(J.json_integer(v, "Timestamp")).alias("ts"),
-        M.feature_array("double").alias("features"),
+        M.feature_array().alias("features"),
         J.json_string(v, "Label1").alias("label1"), J.json_string(v, "Label2").alias("label2"))
 
 

@@ -3,8 +3,8 @@
 A message is scored when it is a JSON object whose 76 feature fields are all
 present as finite JSON numbers; its label is 1 when 'Label1' is exactly 'VPN'
 or 'Tor' (absent counts as 0).  The saved classifier is loaded once when the
-job starts and applied to every batch: its preparation stage parses the features, so no label indexer or preprocessing is refitted
-per batch.  Messages that cannot be scored are skipped without failing the
+job starts and applied to every batch: its preparation stage parses the
+features, so no label indexer or preprocessing is refitted per batch.  Messages that cannot be scored are skipped without failing the
 batch, and an interval with nothing scorable produces no accuracy row.
 """
 
@@ -25,6 +25,7 @@ from flowsight.operators import messages as M
 from flowsight.operators.intervals import interval_start
 from flowsight.schema import DEFAULT_INTERVAL_SECONDS, FEATURES, RATE_TEXT_FEATURES, RAW_FEATURES
 from flowsight.sources.messages import read_topic_table_stream
+from flowsight.sources.tables import read_flow_messages
 from flowsight.streaming.jobs import new_run, run_keyed
 from flowsight.streaming.runner import run_file_sink, start_foreach_batch
 from flowsight.streaming.sinks import SumTable
@@ -36,12 +37,10 @@ def message_features(messages: DataFrame) -> DataFrame:
     Adds ``x`` (array of the 76 JSON numbers) and ``label``; keeps partition,
     offset and arrival_ts.
     """
-    c = M.with_parsed(messages)
-    v = M.parsed()
     cols = [F.col("partition"), F.col("offset"), F.col("arrival_ts"), M.is_object().alias("_object"),
-            F.array(*[J.json_number(v, raw, "double") for raw in RAW_FEATURES]).alias("x"),
-            tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label")]
-    return (M.evaluated_once(c, cols)
+            M.feature_array().alias("x"),
+            tunnel_label(J.json_string(M.parsed(), "Label1")).cast("double").alias("label")]
+    return (M.evaluated_once(M.with_features(M.with_parsed(messages)), cols)
             .where(F.col("_object") & all_finite(F.col("x"), len(RAW_FEATURES))).drop("_object"))
 
 
@@ -68,24 +67,20 @@ def score_messages(messages: DataFrame, model: LinearModel = DEFAULT_MODEL) -> D
 
 
 def message_flow_rows(messages: DataFrame) -> DataFrame:
-    """Scorable messages shaped like flow records, for a saved classifier.
+    """Messages that are JSON objects shaped like flow records, for a saved classifier.
 
     Float features arrive as 32-bit floats and the two rate features as the
-    text of their JSON number, exactly the column types the model was trained
-    on; the label comes from 'Label1'.
+    text of their number, exactly the column types the model was trained on;
+    the label comes from 'Label1'.  ``src_ip`` is null and ``well_formed``
+    false where the message lacks what every flow must have.
     """
-    c = M.with_parsed(messages)
-    v = M.parsed()
-    cols = []
-    for raw, name in zip(RAW_FEATURES, FEATURES):
-        if name in RATE_TEXT_FEATURES:
-            cols.append(F.when(J.is_numeric_kind(J.json_kind(v, raw)),
-                               F.variant_get(v, J.field_path(raw), "string")).alias(name))
-        else:
-            cols.append(J.json_number(v, raw, "float").alias(name))
-    rows = M.evaluated_once(c, [F.col("partition"), F.col("offset"), F.col("arrival_ts"),
-                                M.is_object().alias("_object"), *cols,
-                                tunnel_label(J.json_string(v, "Label1")).cast("double").alias("label")])
+    read = M.with_features(M.with_parsed(messages))
+    cols = [F.col(M.FEATURES_READ).getField(raw).cast("string" if name in RATE_TEXT_FEATURES else "float").alias(name)
+            for raw, name in zip(RAW_FEATURES, FEATURES)]
+    rows = M.evaluated_once(read, [F.col("partition"), F.col("offset"), F.col("arrival_ts"),
+                                   M.is_object().alias("_object"), M.is_well_formed().alias("well_formed"), *cols,
+                                   J.json_string(M.parsed(), "Src IP").alias("src_ip"),
+                                   tunnel_label(J.json_string(M.parsed(), "Label1")).cast("double").alias("label")])
     return rows.where(F.col("_object")).drop("_object")
 
 
@@ -191,6 +186,20 @@ def stream_classification_accuracy(spark: SparkSession, data_dir: str, model_pat
     return classification_accuracy(spark, read_topic_table_stream(spark, data_dir), model, seconds)
 
 
+def tunnel_users(messages: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per sender with scored messages: n, n_tunnel (taken for VPN or Tor) and their share.  No label is read."""
+    scored = model.transform(message_flow_rows(messages).where("well_formed").drop("label"))
+    return (scored.groupBy("src_ip").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1).alias("n_tunnel"))
+            .withColumn("share", F.col("n_tunnel") / F.col("n")))
+
+
+def tunnel_users_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The senders of the live topic, and how many of their flows the saved classifier takes for tunnelled."""
+    from flowsight.plans.models import ensure_model
+
+    return tunnel_users(read_flow_messages(spark, data_dir), TR.load(ensure_model(spark, data_dir, model_path)))
+
+
 def train_and_monitor(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Train the classifier on the landed flows, save it, then track its accuracy on the topic."""
     from flowsight.plans.models import train_tunnel_classifier

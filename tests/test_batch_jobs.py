@@ -129,6 +129,11 @@ def test_approximate_summaries(spark, sf001):
     exact_counts = dict(duck_rows("SELECT src_ip, count(*) FROM flow_records GROUP BY 1", sf001))
     assert top[0].src_ip == "10.152.152.11" and len(top) == 10
     assert all(r.n_est == exact_counts[r.src_ip] for r in top)
+    # fewer senders tracked than there are: estimates within a few table shares of 1/tracked
+    total, tracked = sum(exact_counts.values()), 128
+    assert tracked < len(exact_counts)
+    rough = traffic.approx_top_sources(spark, sf001, tracked=tracked).collect()
+    assert all(abs(r.n_est - exact_counts[r.src_ip]) <= 4 * total / tracked for r in rough)
 
 
 def test_train_test_split_is_seeded(spark, sf001):

@@ -153,8 +153,19 @@ def test_fill_intervals(spark):
 
 def test_text_after_the_object_is_not_json(spark):
     good = '{"Src IP": "10.0.0.1", "Timestamp": 5}'
-    values = [good, " " + good + "\n", good + " trailing", good + '{"x":1}', good + "}", good + ',"~end"', f"[{good}]", "", None]
+    values = [good, " " + good + "\n", good + " trailing", good + '{"x":1}', good + "}", good + ',"~end"', f"[{good}]", "", None, good + ',"~end"]']
     rows = [(0, i, None, v) for i, v in enumerate(values)]
     messages = spark.createDataFrame(rows, "partition int, offset bigint, arrival_ts timestamp, value string")
     assert {r.offset for r in M.decode_flow_messages(messages).collect()} == {0, 1}
-    assert {(r.offset, r.reason) for r in M.quarantine(messages).collect()} == {(i, "not_json") for i in range(2, 9)}
+    assert {(r.offset, r.reason) for r in M.quarantine(messages).collect()} == {(i, "not_json") for i in range(2, 10)}
+
+
+def test_features_are_json_numbers_only(spark):
+    from flowsight.operators import messages as M
+    from flowsight.schema import RAW_FEATURES
+
+    values = ["1", "-2.5e3", '"12"', '"NaN"', "null", "true", "[1]", "1e999"]
+    texts = ['{"%s": %s, "%s": 7, "other": 1}' % (RAW_FEATURES[0].replace("/", "\\/"), v, RAW_FEATURES[1]) for v in values] + ["{}"]
+    rows = M.with_features(spark.createDataFrame([(t,) for t in texts], "value string")).select(M.feature_array().alias("x")).collect()
+    assert [r.x[0] for r in rows] == [1.0, -2500.0, None, None, None, None, None, float("inf"), None]
+    assert [r.x[1] for r in rows] == [7.0] * len(values) + [None] and all(len(r.x) == 76 for r in rows)

@@ -1,7 +1,9 @@
 """Training, saving and reloading the classifier; metric definitions on hand-made scores."""
 
+import json
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from flowsight.models import training as TR
 from flowsight.models.linear import DEFAULT_MODEL, LinearModel
 from flowsight.models.metrics import evaluation_row
 from flowsight.plans import models
-from flowsight.schema import FEATURES
-from flowsight.sources.tables import read_flow_records
+from flowsight.schema import FEATURES, RAW_FEATURES
+from flowsight.sources.tables import read_flow_messages, read_flow_records
+from flowsight.streaming import scoring
+from helpers import assert_same
 
 
 def test_metric_definitions(spark):
@@ -110,3 +114,68 @@ def test_split_does_not_depend_on_partitions(spark, sf001):
     whole = split("1g")
     assert whole == split("100k")
     assert 0.7 < sum("train" in r for r in whole) / len(whole) < 0.9
+
+
+def test_tuning_reports_and_saves_the_chosen_setting(spark, sf0001):
+    path = tempfile.mkdtemp(prefix="flowsight-tuned-", dir="/tmp")
+    rows = models.tune_tunnel_classifier(spark, sf0001, [(0.02, 0.8), (0.5, 1.0), (0.02, 0.8)], path).collect()
+    assert [(r.reg, r.mixing) for r in rows] == [(0.02, 0.8), (0.5, 1.0)]
+    (chosen,) = [r for r in rows if r.chosen]
+    assert chosen.auc_hard == max(r.auc_hard for r in rows) and chosen.test_auc_hard is not None
+    assert all(r.test_auc_hard is None for r in rows if not r.chosen)
+    saved = TR.load(path)
+    assert saved.stages[-1].getRegParam() == chosen.reg
+    test = TR.labelled(TR.with_split(read_flow_records(spark, sf0001))).where("part = 'test'")
+    assert TR.hit_rate(saved.transform(test)) == pytest.approx(chosen.test_auc_hard)
+
+
+def test_folds_cover_the_training_part_only(spark, sf0001):
+    split = TR.with_split(read_flow_records(spark, sf0001), folds=3)
+    parts = {(r.part, r.fold) for r in split.select("part", "fold").distinct().collect()}
+    assert parts == {("train", 0), ("train", 1), ("train", 2), ("test", None)}
+
+
+def test_feature_shift_equals_plain_python(spark, sf0001):
+    """Moments of both sides computed row by row, with messages read by Python's JSON parser."""
+    landed = [r.features for r in read_flow_records(spark, sf0001).select(
+        F.array(*models.feature_values()).alias("features")).collect()]
+    live = []
+    for r in spark.read.parquet(f"{sf0001}/flow_messages.parquet").select("value").collect():
+        try:
+            m = json.loads(r.value)
+        except (TypeError, ValueError):
+            continue
+        if isinstance(m, dict) and isinstance(m.get("Src IP"), str) and type(m.get("Timestamp")) is int:
+            live.append([m.get(f) if type(m.get(f)) in (int, float) else None for f in RAW_FEATURES])
+
+    def moments(rows, i):
+        x = np.array([r[i] for r in rows if r[i] is not None], np.float32).astype(float)
+        x = x[np.isfinite(x)]
+        return (len(x), x.mean(), x.std()) if len(x) else (0, None, None)
+
+    got = {r.feature: r for r in models.feature_shift_report(spark, sf0001).collect()}
+    assert len(got) == 76
+    for i, name in enumerate(FEATURES):
+        r = got[name]
+        for side, rows in (("landed", landed), ("live", live)):
+            assert (r[f"n_{side}"], r[f"mean_{side}"], r[f"std_{side}"]) == pytest.approx(moments(rows, i), rel=1e-6, abs=1e-9), name
+        if r.std_landed:
+            assert r.shift == pytest.approx((r.mean_live - r.mean_landed) / r.std_landed)
+        else:
+            assert r.shift is None
+
+
+def test_tunnel_share_drift_equals_sql(spark, sf0001):
+    assert_same(models.tunnel_share_drift(spark, sf0001), models.TUNNEL_SHARE_DRIFT_SQL, sf0001)
+
+
+def test_tunnel_users_need_no_labels(spark, sf0001):
+    model, split = TR.train(read_flow_records(spark, sf0001))
+    split.unpersist()
+    messages = read_flow_messages(spark, sf0001)
+    hidden = messages.withColumn("value", F.regexp_replace("value", '"Label1"', '"Other"'))
+    users = sorted(scoring.tunnel_users(messages, model).collect())
+    assert users == sorted(scoring.tunnel_users(hidden, model).collect())
+    assert len({u.src_ip for u in users}) == len(users)
+    scorable = scoring.message_features(messages).count()
+    assert sum(u.n for u in users) == scorable and all(u.share == u.n_tunnel / u.n for u in users)
