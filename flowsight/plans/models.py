@@ -6,6 +6,12 @@ the training jobs fit, save and reload the full ``PipelineModel``.
 
 from __future__ import annotations
 
+from itertools import combinations
+
+from pyspark import StorageLevel
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,12 +166,39 @@ def feature_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("feature", "n_landed", "mean_landed", "std_landed", "n_live", "mean_live", "std_live", shift.alias("shift"))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of model features, and of each feature with the tunnel label.
+
+    Over usable flows; null where a feature has a single value.  Features are
+    standardized first, so very small ones count as much as large ones.  Only
+    the matrix of 77 x 77 figures reaches the Spark driver.
+    """
+    names = [*FEATURES, "label"]
+    values = F.array_append(F.col("features").cast("array<double>"), F.col("label").cast("double"))
+    rows = assemble_features(spark, data_dir).select(array_to_vector(values).alias("values")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        matrix = None
+        if rows.count() > 1:
+            scaler = StandardScaler(withMean=True, withStd=True, inputCol="values", outputCol="scaled").fit(rows)
+            matrix = Correlation.corr(scaler.transform(rows), "scaled").first()[0].toArray()
+            matrix[scaler.std.toArray() == 0, :] = matrix[:, scaler.std.toArray() == 0] = float("nan")
+    finally:
+        rows.unpersist()
+    pairs = [(names[i], names[j], None if matrix is None or matrix[i, j] != matrix[i, j] else float(matrix[i, j]))
+             for i, j in combinations(range(len(names)), 2)]
+    return spark.createDataFrame(pairs, "first string, second string, r double")
+
+
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model lies at ``path``."""
+    metadata = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/metadata")
+    return metadata.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(metadata)
+
+
 def ensure_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
     """Path of the saved classifier for ``data_dir``, training and saving one first if none exists."""
     path = model_path or TR.default_model_path(spark, data_dir)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if not model_exists(spark, path):
         model, split = TR.train(read_flow_records(spark, data_dir))
         split.unpersist()
         TR.save(model, path)

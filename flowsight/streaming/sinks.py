@@ -99,11 +99,18 @@ class ResultTable:
         newest = max(marks, default=None)
         return (int(newest.split("-")[0]), f"{self._merged}/{newest}") if newest else (-1, None)
 
+    def _batches(self, spark: SparkSession) -> list[int]:
+        """The numbers of all batches written so far, in order."""
+        return sorted(int(n.split("=")[1]) for n in _names(spark, self.location) if n.startswith(BATCH + "="))
+
+    def next_batch(self, spark: SparkSession) -> int:
+        """A free batch number, for tables that are filled by single loads instead of a stream."""
+        return max(self._batches(spark), default=-1) + 1
+
     def live_folders(self, spark: SparkSession, before_batch: int | None = None) -> list[str]:
         """The folders that hold the table's rows now: the newest merge and the batches after it."""
         done, merged = self._newest_merge(spark)
-        batches = [int(n.split("=")[1]) for n in _names(spark, self.location) if n.startswith(BATCH + "=")]
-        live = [b for b in sorted(batches) if b > done and (before_batch is None or b < before_batch)]
+        live = [b for b in self._batches(spark) if b > done and (before_batch is None or b < before_batch)]
         return [merged] * bool(merged) + [f"{self.location.rstrip('/')}/{BATCH}={b}" for b in live]
 
     def live_files(self, spark: SparkSession) -> int:
@@ -129,7 +136,7 @@ class ResultTable:
         newest, since a stream repeats at most its newest batch after a failure.
         """
         done, _ = self._newest_merge(spark)
-        batches = sorted(int(n.split("=")[1]) for n in _names(spark, self.location) if n.startswith(BATCH + "="))
+        batches = self._batches(spark)
         last = last_batch if last_batch is not None else max(batches[:-1], default=-1)
         last = max((b for b in batches if b <= last), default=-1)
         if last <= done:
