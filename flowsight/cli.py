@@ -19,7 +19,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsight.models import training
-from flowsight.plans import messages, models, quality, traffic
+from flowsight.plans import applications, history, messages, models, promotion, quality, senders, traffic
 from flowsight.schema import DEFAULT_ADDRESS, DEFAULT_CATEGORY, DEFAULT_END, DEFAULT_START
 from flowsight.session import build_session, work_path
 from flowsight.sources.capture_csv import land_flow_records
@@ -28,7 +28,7 @@ from flowsight.streaming import scoring
 from flowsight.streaming.monitor import start_monitor
 from flowsight.streaming.sinks import monitor_tables
 
-JOB_MODULES = (traffic, quality, messages, models)
+JOB_MODULES = (traffic, senders, quality, messages, history, models, applications, promotion)
 
 
 def _job(name: str):
