@@ -208,14 +208,25 @@ def _join_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     return merged(links())
 
 
-def _split_pools(pools: DataFrame, placed: DataFrame, signatures: DataFrame) -> DataFrame:
+def _through_least(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes: each node ``a`` and all its ``b`` hang on the least of these.
+
+    In a group of near copies every bucket has another least node, but all of
+    these are few.  A node has at most one ``b`` for each block of its buckets.
+    """
+    ends = links.groupBy("a").agg(F.collect_set("b").alias("ends"))
+    return written(ends.select(F.explode(F.array_append("ends", F.col("a"))).alias("a"), F.array_min("ends").alias("b"))
+                   .distinct(), "near-duplicates")
+
+
+def _split_pools(pools: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pools larger than a block, split into nodes that surviving pairs connect; nodes left alone go.
 
-    ``pools`` has node and component, ``placed`` node and bucket, ``signatures`` node and signature.
+    ``pools`` has node and component, ``nodes`` node, signature and buckets.
     """
     large = pools.groupBy("component").count().where(F.col("count") > BLOCK_TEXTS).select("component")
-    members = written(pools.join(large, "component").join(signatures, "node").select("node", "signature"), "near-duplicates")
-    inside = written(placed.join(members, "node"), "near-duplicates")
+    members = written(pools.join(large, "component").join(nodes, "node").select("node", "signature", "buckets"), "near-duplicates")
+    inside = members.select("node", "signature", F.explode("buckets").alias("bucket"))
     sizes = inside.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("blocks"),
                                          F.count("*").alias("n")).where("n > 1")
     units = (inside.join(sizes, "bucket")
@@ -225,7 +236,7 @@ def _split_pools(pools: DataFrame, placed: DataFrame, signatures: DataFrame) ->
                      "node", "signature"))
     links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_join_signatures, "a binary, b binary")
     return pools.join(large, "component", "left_anti").select("node", "component").unionByName(
-        connected_components(links))
+        connected_components(_through_least(links)))
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,13 +275,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = written(texts.mapInArrow(
         _sketches, f"doc_id {id_type}, text_key bigint, node binary, buckets array<bigint>, signature binary"), "near-duplicates")
-    nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
-    placed = sketches.select("node", F.explode("buckets").alias("bucket")).distinct()
+    nodes = written(sketches.where("node IS NOT NULL").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("row"), F.count("*").alias("copies"),
+        F.min("signature").alias("signature"), F.min("buckets").alias("buckets")), "near-duplicates")
+    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    pools = written(connected_components(
-        placed.join(leaders, "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b"))), "near-duplicates")
-    pools = written(_split_pools(pools, placed, nodes.select("node", "signature")), "near-duplicates")
+    pools = written(connected_components(_through_least(
+        placed.join(leaders, "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b")))), "near-duplicates")
+    pools = written(_split_pools(pools, nodes), "near-duplicates")
     members = pools.join(nodes, "node").select(
         "node", "component", "copies", F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"))
     members = members.join(texts, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))

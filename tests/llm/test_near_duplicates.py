@@ -81,6 +81,22 @@ def test_texts_that_share_boilerplate_are_not_pooled():
     assert len(set(root[2100:])) == 1
 
 
+def test_large_groups_need_few_links(spark, monkeypatch):
+    """Made-up near copies, which share buckets with different ones of each other: about a link each, not one per bucket."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(w if rng.random() > 0.01 else f"x{rng.random()}" for w in base)) for i in range(300)]
+    counts = []
+    def counted(edges):
+        counts.append(edges.where("a <> b").distinct().count())
+        return connected_components(edges)
+    monkeypatch.setattr(nd, "connected_components", counted)
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", 64)
+    classes = nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.class_id, r.n_links) for r in classes.collect()} == brute_force(rows)
+    assert max(counts[:2]) < 2 * len(rows)
+
+
 def test_one_of_each_class_stays(spark):
     rows = made_up_rows()[:80]
     frame = spark.createDataFrame([(d, t, "n") for d, t in rows], "doc_id long, text string, node string")
