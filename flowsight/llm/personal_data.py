@@ -5,13 +5,13 @@ that always count.  Loose generators propose more: e-mail addresses spelled out,
 phone numbers without a country code, numbers grouped in unusual ways.  Gradient
 boosted trees judge these by their format and the words around them.
 
-The model learns from the corpus itself, on a bounded sample of documents:
-proposals that a strict pattern confirms are positive, those that fail a check are
-negative.  For spelled-out addresses, found ones are spelled out as positive
+The model learns from the corpus itself, from every proposal in every document:
+those that a strict pattern confirms are positive, those that fail a check are
+negative.  Proposals with the same features become one row that weighs as many.  For spelled-out addresses, found ones are spelled out as positive
 examples, and sentences with an "at" are the negative ones.  On a part kept from
 learning, a threshold per kind is calibrated so that nearly all confirmed
 proposals above it are right; a kind for which none is, adds nothing.  The trees
-become one SQL expression, so the texts are read once and nothing is shuffled.
+become one SQL expression, so the texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.graphs import written
-from flowsight.llm.words import hash_limit
 from flowsight.session import table_path
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -44,8 +43,8 @@ LOOSE = {
 #: Words that announce each kind, in the 40 characters before.
 CUES = {"email": "mail|contact|write to", "ip": r"\bip\b|host|server|address", "card": "card|visa|credit|payment",
         "phone": "phone|tel|call|mobile|fax"}
-#: Documents and, of their proposals, examples to learn from; how sure the calibrated threshold must be.
-DOCUMENTS, SAMPLE, PRECISION, ROUNDS = 50_000, 20_000, 0.98, 10
+#: How sure the calibrated threshold must be, and the number of trees.
+PRECISION, ROUNDS = 0.98, 10
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 FEATURES = {
@@ -132,11 +131,10 @@ def _tree_sql(node, names: list[str]) -> str:
             f"{_tree_sql(node.leftChild(), names)}, {_tree_sql(node.rightChild(), names)})")
 
 
-def learn_proposals(docs: DataFrame) -> tuple[str, dict[str, float]]:
-    """Fit the trees on a bounded sample: SQL of the score, and per kind the least score that counts.
+def judged_examples(docs: DataFrame) -> DataFrame:
+    """All proposals in ``docs`` that a strict pattern or check decides, by kind, label and features, with their count ``n``.
 
-    The SQL refers to the features by name.  Without both confirmed and failed
-    proposals there is nothing to learn, and no kind gets a threshold.
+    About a quarter of the values is ``kept`` from learning.
     """
     # proposals that are neither confirmed nor failed are written in ways the strict patterns don't know
     judged = """confirmed OR (free AND (kind IN ('ip', 'card') OR (kind = 'phone' AND startswith(value, '+'))
@@ -144,29 +142,32 @@ def learn_proposals(docs: DataFrame) -> tuple[str, dict[str, float]]:
     spelled = """if(x.kind = 'email' AND x.confirmed, array(x, named_struct('start', x.start, 'rank', x.rank, 'end', x.end, 'kind', x.kind,
         'value', if(x.start % 2 = 0, replace(replace(x.value, '@', ' at '), '.', ' dot '), replace(replace(x.value, '@', ' (at) '), '.', ' (dot) ')),
         'before', x.before, 'after', x.after, 'confirmed', true, 'free', false)), array(x))"""
-    docs = docs.select("text", F.xxhash64("text").alias("h"))
-    docs = docs.where(F.col("h") <= hash_limit(DOCUMENTS / max(1, docs.count()))).select("text")
     # an outer explode: Spark would copy the filter of an inner one, with all patterns in it, to every proposal
-    found = written(proposals(docs).select(F.explode_outer("loose").alias("x")).select(F.explode_outer(F.expr(spelled)).alias("x"))
-                    .select("x.*").where(judged)
-                    .selectExpr("kind", "cast(confirmed AS double) AS label", "xxhash64(value, before) AS h",
-                                *[f"cast({sql} AS double) AS {name}" for name, sql in FEATURES.items()]), "personal-data")
-    counts = {r.label: r["count"] for r in found.groupBy("label").count().collect()}
-    if len(counts) < 2:
+    return (proposals(docs.select("text")).select(F.explode_outer("loose").alias("x")).select(F.explode_outer(F.expr(spelled)).alias("x"))
+            .select("x.*").where(judged)
+            .selectExpr("kind", "cast(confirmed AS double) AS label", "pmod(shiftright(xxhash64(value, before), 20), 4) = 0 AS kept",
+                        *[f"cast({sql} AS double) AS {name}" for name, sql in FEATURES.items()])
+            .groupBy("kind", "label", "kept", *FEATURES).agg(F.count("*").alias("n")))
+
+
+def learn_proposals(docs: DataFrame) -> tuple[str, dict[str, float]]:
+    """Fit the trees on all judged proposals: SQL of the score, and per kind the least score that counts.
+
+    Confirmed and failed proposals weigh the same in all.  The SQL refers to the
+    features by name.  Without both of them there is nothing to learn, and no kind
+    gets a threshold.
+    """
+    found = written(judged_examples(docs), "personal-data")
+    totals = {r.label: r.n for r in found.where("NOT kept").groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    if len(totals) < 2:
         return "0.0", {}
-    share = F.when(F.col("label") == 1, min(1.0, SAMPLE / 2 / counts[1.0])).otherwise(min(1.0, SAMPLE / 2 / counts[0.0]))
-    sample = found.where(F.pmod("h", F.lit(1 << 20)) < share * (1 << 20))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample).select(
-        "kind", "label", "features", (F.pmod(F.shiftright("h", 20), F.lit(4)) == 0).alias("kept")).persist()
-    try:
-        if rows.where("NOT kept").select("label").distinct().count() < 2:
-            return "0.0", {}
-        model = GBTClassifier(maxIter=ROUNDS, maxDepth=3, seed=1).fit(rows.where("NOT kept"))
-        scored = model.transform(rows.where("kept")).select(
-            "kind", "label", F.round(vector_to_array("probability")[1], 2).alias("score"))
-        table = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
-    finally:
-        rows.unpersist()
+    share = F.when(F.col("label") == 1, sum(totals.values()) / 2 / totals[1.0]).otherwise(sum(totals.values()) / 2 / totals[0.0])
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found).select(
+        "kind", "label", "kept", "n", (F.col("n") * share).alias("weight"), "features")
+    model = GBTClassifier(maxIter=ROUNDS, maxDepth=3, seed=1, weightCol="weight").fit(rows.where("NOT kept"))
+    scored = model.transform(rows.where("kept")).select(
+        "kind", "label", "n", F.round(vector_to_array("probability")[1], 2).alias("score"))
+    table = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect()
     limits = {}
     for kind in KINDS:
         right = n = 0.0

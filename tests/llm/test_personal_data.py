@@ -68,3 +68,11 @@ def test_spelled_out_addresses_but_no_prose(spark):
     added = {r.doc_id: [s.value for s in r.spans if s not in r.base] for r in pd_.find_personal_data(docs).collect()}
     assert added[2000] == ["jane at example dot org"] and added[2001] == ["jo.doe (at) example (dot) com"]
     assert not any(found for doc_id, found in added.items() if doc_id < 2000)
+
+
+def test_every_proposal_is_learnt_from(spark):
+    """Invented addresses, each confirmed as written and spelled out, over more documents than a sample would hold."""
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('mail a', id, '@b.example') AS text")
+    examples = pd_.judged_examples(docs)
+    assert {r.label: r["sum(n)"] for r in examples.groupBy("label").sum("n").collect()} == {1.0: 120_000}
+    assert examples.count() < 100
