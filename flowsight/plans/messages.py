@@ -154,10 +154,12 @@ def fill_idle_intervals(spark: SparkSession, data_dir: str, seconds: int = DEFAU
 def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every flow record as one keyless JSON message to a folder of text files, and return them.
 
-    The fields have the raw capture names.
+    The fields have the raw capture names.  The files are compressed, as the names
+    repeat in every message, and small enough to be read side by side.
     """
     path = new_run_path(spark, "published")
-    publish_messages(flow_message_values(read_flow_records(spark, data_dir)), path, "text")
+    publish_messages(flow_message_values(read_flow_records(spark, data_dir)), path, "text",
+                     compression="gzip", maxRecordsPerFile="200000")
     return spark.read.text(path)
 
 

@@ -105,6 +105,11 @@ def test_publish_flow_messages_law(spark, sf001):
     assert "Flow Bytes/s" in first and "Timestamp" in first and len(first) == 85
 
 
+def test_published_files_are_compressed(spark, sf001):
+    published = messages.publish_flow_messages(spark, sf001)
+    assert all(name.endswith(".txt.gz") for name in published.inputFiles())
+
+
 def test_approximate_summaries(spark, sf001):
     approx = {r.day: r.approx_sources for r in traffic.approx_distinct_sources_per_day(spark, sf001).collect()}
     exact = dict(duck_rows("SELECT CAST(timezone('UTC', ts) AS DATE), count(DISTINCT src_ip) FROM flow_records "
