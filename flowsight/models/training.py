@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -28,16 +27,17 @@ from flowsight.functions.labels import tunnel_label
 from flowsight.models.features import PREPARED, preparation_sql, usable_condition
 from flowsight.models.metrics import auc_hard_expr, confusion_counts, evaluation_row
 from flowsight.schema import FEATURES
-from flowsight.session import work_path
+from flowsight.session import new_run_path, work_path
 
 SPLIT_SEED = 1337
 TRAIN_FRACTION = 0.8
-# Training rows per partition of the optimizer's cached instances (76 floats
-# each, about 300 MB per partition): enough work per task to outweigh the
-# per-iteration scheduling of each partition.
-ROWS_PER_TRAINING_PARTITION = 500_000
-#: Candidate settings fitted at the same time.
-AT_ONCE = 4
+# Training rows per partition of the optimizer's cached instances (76 doubles
+# each, about 60 MB per partition): enough work per task to outweigh the
+# per-iteration scheduling of each partition, and partitions for all cores.
+ROWS_PER_TRAINING_PARTITION = 100_000
+#: Candidate settings fitted at the same time, and up to how many rows: more rows keep all
+#: executors busy on their own, and fill the memory.
+AT_ONCE, ROWS_AT_ONCE = 4, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -92,20 +92,31 @@ def default_model_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "models", f"tunnel_classifier-{tag}")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as files in the shared folder, computed once for the fits and evaluations that read them.
+
+    They aren't cached: the optimizer caches its own form of them, and memory
+    must hold that.  Files are small, so a task's share doesn't grow with the
+    files that the rows came from.
+    """
+    path = new_run_path(rows.sparkSession, "training_rows")
+    rows.write.option("maxRecordsPerFile", ROWS_PER_TRAINING_PARTITION).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int = SPLIT_SEED,
           fraction: float = TRAIN_FRACTION) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training part; return the model and the (labelled) split flows.
 
     Only the 76 features and the label are kept, so the scan reads just those
-    columns; the split rows are persisted (memory, spilling to disk) so the
-    fit and the hold-out evaluation read the source once.
+    columns; the split rows are stored so the fit and the hold-out evaluation
+    read the source once.
     """
     needed = with_split(flows, seed, fraction).select(*FEATURES, "label1", "part")
-    split = labelled(needed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = stored(labelled(needed))
     train_rows = split.where(F.col("part") == "train")
     n_train = train_rows.count()
     if n_train == 0:
-        split.unpersist()
         raise ValueError("no usable flows to train on: every flow has a null or non-finite feature")
     return fit(train_rows, params, n_train), split
 
@@ -126,28 +137,25 @@ def tune(flows: DataFrame, candidates: list[TrainingParams], seed: int = SPLIT_S
     winner is fitted again on all training rows and only then meets the held-out
     rows.  Returns per candidate: settings, score, chosen, score on held-out rows.
     """
-    split = labelled(with_split(flows, seed, folds=folds).select(*FEATURES, "label1", "part", "fold")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        training = split.where(F.col("part") == "train")
-        sizes = {r["fold"]: r["count"] for r in training.groupBy("fold").count().collect()}
-        n = sum(sizes.values())
-        if len(sizes) < 2:
-            raise ValueError("too few usable flows to compare settings on")
-
-        def score(params: TrainingParams) -> float | None:
-            judged = [fit(training.where(F.col("fold") != k), params, n - sizes[k])
-                      .transform(training.where(F.col("fold") == k)).select("label", "prediction") for k in sizes]
-            return hit_rate(reduce(DataFrame.unionAll, judged))
-
-        with ThreadPool(AT_ONCE) as pool:  # a fit is many short jobs, which leave executors idle in between
-            scores = pool.map(score, candidates)
-        best = max(range(len(candidates)), key=lambda i: (
-            -1.0 if scores[i] is None else scores[i], candidates[i].reg_param, candidates[i].elastic_net_param))
-        model = fit(training, candidates[best], n)
-        final = hit_rate(model.transform(split.where(F.col("part") == "test")))
-    finally:
-        split.unpersist()
+    split = stored(labelled(with_split(flows, seed, folds=folds).select(*FEATURES, "label1", "part", "fold")))
+    training = split.where(F.col("part") == "train")
+    sizes = {r["fold"]: r["count"] for r in training.groupBy("fold").count().collect()}
+    n = sum(sizes.values())
+    if len(sizes) < 2:
+        raise ValueError("too few usable flows to compare settings on")
+
+    def score(params: TrainingParams) -> float | None:
+        judged = [fit(training.where(F.col("fold") != k), params, n - sizes[k])
+                  .transform(training.where(F.col("fold") == k)).select("label", "prediction") for k in sizes]
+        return hit_rate(reduce(DataFrame.unionAll, judged))
+
+    # a fit on few rows is many short jobs, which leave executors idle in between
+    with ThreadPool(AT_ONCE if n <= ROWS_AT_ONCE else 1) as pool:
+        scores = pool.map(score, candidates)
+    best = max(range(len(candidates)), key=lambda i: (
+        -1.0 if scores[i] is None else scores[i], candidates[i].reg_param, candidates[i].elastic_net_param))
+    model = fit(training, candidates[best], n)
+    final = hit_rate(model.transform(split.where(F.col("part") == "test")))
     return model, [(p, s, i == best, final if i == best else None) for i, (p, s) in enumerate(zip(candidates, scores))]
 
 

@@ -98,6 +98,11 @@ def test_training_without_usable_flows_says_so(spark):
         TR.train(flows)
 
 
+def test_training_leaves_memory_to_the_optimizer(spark, sf0001):
+    _, split = TR.train(read_flow_records(spark, sf0001), TR.TrainingParams(max_iter=1))
+    assert not split.storageLevel.useMemory and split.inputFiles()
+
+
 def test_split_does_not_depend_on_partitions(spark, sf001):
     from flowsight.models.training import with_split
     from flowsight.sources.tables import read_flow_records
