@@ -6,7 +6,6 @@ meet them for the first time.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +56,12 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, model_path: str | No
 
     columns = [*FEATURES, "label1"]
     landed = read_flow_records(spark, data_dir).where(usable_condition()).select(*columns)
-    rows = TR.labelled(landed.unionByName(older.select(*columns))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n, n_older, n_newest = rows.count(), older.count(), newest.count()
-        if model_path is None and n > n_older:
-            train_tunnel_classifier(spark, data_dir, path)
-        current = TR.hit_rate(TR.load(path).transform(newest)) if (has_current := model_exists(spark, path)) else None
-        candidate = TR.fit(rows, TR.TrainingParams(), n) if n else None
-    finally:
-        rows.unpersist()
+    rows = TR.stored(TR.labelled(landed.unionByName(older.select(*columns))))
+    n, n_older, n_newest = rows.count(), older.count(), newest.count()
+    if model_path is None and n > n_older:
+        train_tunnel_classifier(spark, data_dir, path)
+    current = TR.hit_rate(TR.load(path).transform(newest)) if (has_current := model_exists(spark, path)) else None
+    candidate = TR.fit(rows, TR.TrainingParams(), n) if n else None
     score = TR.hit_rate(candidate.transform(newest)) if candidate else None
     better = candidate is not None and (not has_current or (score or 0.0) > (current or 0.0))
     if better:
