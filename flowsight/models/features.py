@@ -33,11 +33,12 @@ def feature_values() -> list[Column]:
 
 
 def usable_condition() -> Column:
-    """True when all 76 features of a flow row are finite."""
-    cond = F.lit(True)
-    for c in FEATURES:
-        cond = cond & is_finite(feature_value(c))
-    return cond
+    """True when all 76 features of a flow row are finite.
+
+    One test over an array: 76 conditions side by side generate a method too
+    large for the JVM to compile, which then runs many times slower.
+    """
+    return F.forall(F.array(*feature_values()), is_finite)
 
 
 def assemble_features(flows: DataFrame) -> DataFrame:
@@ -70,12 +71,12 @@ def preparation_sql() -> str:
     """SQL of the saved preparation stage: parse features to float, keep usable rows.
 
     Works on raw flow rows whether or not they carry labels, so a reloaded
-    model scores unlabelled flows the same way.
+    model scores unlabelled flows the same way.  The features are parsed behind a
+    one-row generator, so neither the test nor the assembler parses them again.
     """
-    cols = []
+    values = []
     for c in FEATURES:
         expr = _rate_sql(c) if c in RATE_TEXT_FEATURES else f"CAST({c} AS FLOAT)"
-        cols.append(f"{expr} AS {PREPARED_PREFIX}{c}")
-    inner = f"SELECT *, {', '.join(cols)} FROM __THIS__"
-    cond = " AND ".join(_finite_sql(p) for p in PREPARED)
-    return f"SELECT * FROM ({inner}) prepared WHERE {cond}"
+        values.append(f"'{PREPARED_PREFIX}{c}', {expr}")
+    inner = f"SELECT *, inline(array(named_struct({', '.join(values)}))) FROM __THIS__"
+    return f"SELECT * FROM ({inner}) prepared WHERE forall(array({', '.join(PREPARED)}), x -> {_finite_sql('x')})"

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -53,14 +53,18 @@ class TrainingParams:
     tol: float = 1e-6
 
 
+def preparation() -> list[Transformer]:
+    """The steps that every saved model starts with: parse the features, keep usable flows, assemble ``features``."""
+    return [SQLTransformer(statement=preparation_sql()),
+            VectorAssembler(inputCols=list(PREPARED), outputCol="features", handleInvalid="error")]
+
+
 def build_pipeline(params: TrainingParams = TrainingParams()) -> Pipeline:
-    prepare = SQLTransformer(statement=preparation_sql())
-    assemble = VectorAssembler(inputCols=list(PREPARED), outputCol="features", handleInvalid="error")
     classifier = LogisticRegression(
         featuresCol="features", labelCol="label", family="binomial", maxIter=params.max_iter,
         regParam=params.reg_param, elasticNetParam=params.elastic_net_param, threshold=params.threshold,
         standardization=params.standardization, fitIntercept=params.fit_intercept, tol=params.tol)
-    return Pipeline(stages=[prepare, assemble, classifier])
+    return Pipeline(stages=[*preparation(), classifier])
 
 
 def with_split(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, folds: int = 0) -> DataFrame:
@@ -92,6 +96,13 @@ def default_model_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "models", f"tunnel_classifier-{tag}")
 
 
+def prepared(flows: DataFrame) -> DataFrame:
+    """Usable flows after the steps of ``preparation``: one vector ``features`` instead of 76 columns."""
+    for step in preparation():
+        flows = step.transform(flows)
+    return flows.drop(*FEATURES, *PREPARED)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as files in the shared folder, computed once for the fits and evaluations that read them.
 
@@ -106,14 +117,14 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int = SPLIT_SEED,
           fraction: float = TRAIN_FRACTION) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training part; return the model and the (labelled) split flows.
+    """Fit on the training part; return the model and the (labelled, prepared) split flows.
 
     Only the 76 features and the label are kept, so the scan reads just those
-    columns; the split rows are stored so the fit and the hold-out evaluation
-    read the source once.
+    columns; the split rows are stored prepared, so the fit and the hold-out
+    evaluation read the source and parse its features once.
     """
     needed = with_split(flows, seed, fraction).select(*FEATURES, "label1", "part")
-    split = stored(labelled(needed))
+    split = stored(prepared(labelled(needed)))
     train_rows = split.where(F.col("part") == "train")
     n_train = train_rows.count()
     if n_train == 0:
@@ -122,9 +133,20 @@ def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int
 
 
 def fit(rows: DataFrame, params: TrainingParams, n: int) -> PipelineModel:
-    """Fit preparation and classifier on ``n`` labelled rows, in partitions worth a task each."""
+    """Fit the classifier on ``n`` labelled, prepared rows, in partitions worth a task each.
+
+    The optimizer reads its rows more than once before it caches them, so they
+    come prepared.  The model holds the preparation all the same, and takes raw flows.
+    """
+    *steps, classifier = build_pipeline(params).getStages()
     # coalesce never adds partitions, so large inputs keep their parallelism.
-    return build_pipeline(params).fit(rows.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))))
+    fitted = classifier.fit(rows.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))))
+    return PipelineModel([*steps, fitted])
+
+
+def predicted(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Prepared rows with the predictions of the model's classifier."""
+    return model.stages[-1].transform(rows)
 
 
 def tune(flows: DataFrame, candidates: list[TrainingParams], seed: int = SPLIT_SEED,
@@ -132,12 +154,12 @@ def tune(flows: DataFrame, candidates: list[TrainingParams], seed: int = SPLIT_S
     """Choose among candidate settings by cross-validation; the model of the best, and how each one did.
 
     Every training row is predicted once per candidate, by a model fitted on the
-    other folds, preparation included; the candidate with the highest mean of
+    other folds; preparation learns nothing from rows and is done once for all fits.  The candidate with the highest mean of
     both classes' hit rates wins, the stronger regularization among equals.  The
     winner is fitted again on all training rows and only then meets the held-out
     rows.  Returns per candidate: settings, score, chosen, score on held-out rows.
     """
-    split = stored(labelled(with_split(flows, seed, folds=folds).select(*FEATURES, "label1", "part", "fold")))
+    split = stored(prepared(labelled(with_split(flows, seed, folds=folds).select(*FEATURES, "label1", "part", "fold"))))
     training = split.where(F.col("part") == "train")
     sizes = {r["fold"]: r["count"] for r in training.groupBy("fold").count().collect()}
     n = sum(sizes.values())
@@ -145,8 +167,8 @@ def tune(flows: DataFrame, candidates: list[TrainingParams], seed: int = SPLIT_S
         raise ValueError("too few usable flows to compare settings on")
 
     def score(params: TrainingParams) -> float | None:
-        judged = [fit(training.where(F.col("fold") != k), params, n - sizes[k])
-                  .transform(training.where(F.col("fold") == k)).select("label", "prediction") for k in sizes]
+        judged = [predicted(fit(training.where(F.col("fold") != k), params, n - sizes[k]),
+                            training.where(F.col("fold") == k)).select("label", "prediction") for k in sizes]
         return hit_rate(reduce(DataFrame.unionAll, judged))
 
     # a fit on few rows is many short jobs, which leave executors idle in between
@@ -155,7 +177,7 @@ def tune(flows: DataFrame, candidates: list[TrainingParams], seed: int = SPLIT_S
     best = max(range(len(candidates)), key=lambda i: (
         -1.0 if scores[i] is None else scores[i], candidates[i].reg_param, candidates[i].elastic_net_param))
     model = fit(training, candidates[best], n)
-    final = hit_rate(model.transform(split.where(F.col("part") == "test")))
+    final = hit_rate(predicted(model, split.where(F.col("part") == "test")))
     return model, [(p, s, i == best, final if i == best else None) for i, (p, s) in enumerate(zip(candidates, scores))]
 
 
@@ -169,8 +191,8 @@ def probability_of_tunnel(scored: DataFrame) -> DataFrame:
 
 
 def hold_out_metrics(model: PipelineModel, split: DataFrame) -> DataFrame:
-    """One row on the hold-out part: n_train, n_test, auc_hard, auc, accuracy."""
-    test = probability_of_tunnel(model.transform(split.where(F.col("part") == "test")))
+    """One row on the hold-out part of prepared rows: n_train, n_test, auc_hard, auc, accuracy."""
+    test = probability_of_tunnel(predicted(model, split.where(F.col("part") == "test")))
     metrics = evaluation_row(test, "p_tunnel")
     n_train = split.where(F.col("part") == "train").count()
     return metrics.select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),

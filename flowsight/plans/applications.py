@@ -11,13 +11,12 @@ import math
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.models import training as TR
-from flowsight.models.features import PREPARED, preparation_sql
 from flowsight.schema import FEATURES
 from flowsight.session import new_run_path
 from flowsight.sources.tables import read_flow_records
@@ -35,30 +34,30 @@ def learn_applications(flows: DataFrame, reg_param: float = 0.001, max_iter: int
     Returns the model with its feature preparation, and per category its
     held-out flows and the share of them named correctly.
     """
-    known = (TR.with_split(flows.withColumn("category", category()).where(F.col("category").isNotNull()))
-             .select(*FEATURES, "category", "part").persist(StorageLevel.MEMORY_AND_DISK))
+    known = TR.prepared(TR.with_split(flows.withColumn("category", category()).where(F.col("category").isNotNull()))
+                        .select(*FEATURES, "category", "part")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         training = known.where(F.col("part") == "train")
         n = training.count()
         if n == 0:
             raise ValueError("no usable flow with a category to learn from")
-        model = Pipeline(stages=[
-            SQLTransformer(statement=preparation_sql()), VectorAssembler(inputCols=list(PREPARED), outputCol="features"),
+        learned = Pipeline(stages=[
             StringIndexer(inputCol="category", outputCol="label"),
             LogisticRegression(family="multinomial", regParam=reg_param, maxIter=max_iter),
         ]).fit(training.coalesce(math.ceil(n / TR.ROWS_PER_TRAINING_PARTITION)))
         held_out = known.where(F.col("part") == "test").withColumnRenamed("category", "actual")
-        report = name_applications(model, held_out).groupBy("actual").agg(
+        report = name_applications(learned, held_out).groupBy("actual").agg(
             F.count(F.lit(1)).alias("n"), F.avg((F.col("application") == F.col("actual")).cast("double")).alias("accuracy"))
         rows = report.collect()  # one per category
     finally:
         known.unpersist()
+    model = PipelineModel([*TR.preparation(), *learned.stages])
     return model, flows.sparkSession.createDataFrame(rows, report.schema).withColumnRenamed("actual", "category")
 
 
 def name_applications(model: PipelineModel, flows: DataFrame) -> DataFrame:
     """Usable flows with the likeliest ``application`` and its ``probability``; they need no label."""
-    names = F.array(*[F.lit(name) for name in model.stages[2].labels])
+    names = F.array(*[F.lit(name) for name in model.stages[-2].labels])
     scored = model.transform(flows)
     place = F.col("prediction").cast("int")
     return scored.withColumn("application", F.get(names, place)).withColumn(

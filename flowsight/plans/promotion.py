@@ -56,7 +56,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, model_path: str | No
 
     columns = [*FEATURES, "label1"]
     landed = read_flow_records(spark, data_dir).where(usable_condition()).select(*columns)
-    rows = TR.stored(TR.labelled(landed.unionByName(older.select(*columns))))
+    rows = TR.stored(TR.prepared(TR.labelled(landed.unionByName(older.select(*columns)))))
     n, n_older, n_newest = rows.count(), older.count(), newest.count()
     if model_path is None and n > n_older:
         train_tunnel_classifier(spark, data_dir, path)

@@ -103,6 +103,15 @@ def test_training_leaves_memory_to_the_optimizer(spark, sf0001):
     assert not split.storageLevel.useMemory and split.inputFiles()
 
 
+def test_features_are_parsed_once_for_all_fits(spark, sf0001):
+    flows = read_flow_records(spark, sf0001)
+    model, split = TR.train(flows, TR.TrainingParams(max_iter=1))
+    assert set(split.columns) == {"features", "label", "label1", "part"}
+    raw, prepared = model.transform(flows), TR.predicted(model, split)
+    assert sorted(r.probability[1] for r in raw.select("probability").collect()) == sorted(
+        r.probability[1] for r in prepared.select("probability").collect())
+
+
 def test_split_does_not_depend_on_partitions(spark, sf001):
     from flowsight.models.training import with_split
     from flowsight.sources.tables import read_flow_records
