@@ -68,7 +68,12 @@ def build_pipeline(params: TrainingParams = TrainingParams()) -> Pipeline:
 
 
 def with_split(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, folds: int = 0) -> DataFrame:
-    """Usable flows with ``part`` 'train' or 'test', drawn independently per row with ``seed``.
+    """Usable flows with ``part`` 'train' or 'test', as ``with_part`` draws it."""
+    return with_part(flows, seed, fraction, folds).where(usable_condition())
+
+
+def with_part(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, folds: int = 0) -> DataFrame:
+    """All flows with ``part`` 'train' or 'test', drawn independently per row with ``seed``.
 
     For flows read from files the draw is a hash of the seed and the row's place
     in its file, so it doesn't depend on how the files are cut into partitions.
@@ -83,7 +88,7 @@ def with_split(flows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN
     part = F.when(F.col("draw") < fraction, "train").otherwise("test")
     if folds:
         placed = placed.withColumn("fold", F.when(F.col("draw") < fraction, F.floor(F.col("draw") / fraction * folds).cast("int")))
-    return placed.where(usable_condition()).withColumn("part", part).drop("draw")
+    return placed.withColumn("part", part).drop("draw")
 
 
 def labelled(flows: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def train(flows: DataFrame, params: TrainingParams = TrainingParams(), seed: int
     columns; the split rows are stored prepared, so the fit and the hold-out
     evaluation read the source and parse its features once.
     """
-    needed = with_split(flows, seed, fraction).select(*FEATURES, "label1", "part")
+    needed = with_part(flows, seed, fraction).select(*FEATURES, "label1", "part")
     split = stored(prepared(labelled(needed)))
     train_rows = split.where(F.col("part") == "train")
     n_train = train_rows.count()
@@ -159,7 +164,7 @@ def tune(flows: DataFrame, candidates: list[TrainingParams], seed: int = SPLIT_S
     winner is fitted again on all training rows and only then meets the held-out
     rows.  Returns per candidate: settings, score, chosen, score on held-out rows.
     """
-    split = stored(prepared(labelled(with_split(flows, seed, folds=folds).select(*FEATURES, "label1", "part", "fold"))))
+    split = stored(prepared(labelled(with_part(flows, seed, folds=folds).select(*FEATURES, "label1", "part", "fold"))))
     training = split.where(F.col("part") == "train")
     sizes = {r["fold"]: r["count"] for r in training.groupBy("fold").count().collect()}
     n = sum(sizes.values())

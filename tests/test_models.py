@@ -112,6 +112,14 @@ def test_features_are_parsed_once_for_all_fits(spark, sf0001):
         r.probability[1] for r in prepared.select("probability").collect())
 
 
+def test_preparation_alone_drops_unusable_flows(spark, sf001):
+    flows = read_flow_records(spark, sf001)
+    drawn = TR.with_part(flows)
+    assert drawn.count() == flows.count()
+    counts = [sorted(x.groupBy("part").count().collect()) for x in (TR.prepared(drawn), TR.with_split(flows))]
+    assert counts[0] == counts[1]
+
+
 def test_split_does_not_depend_on_partitions(spark, sf001):
     from flowsight.models.training import with_split
     from flowsight.sources.tables import read_flow_records
